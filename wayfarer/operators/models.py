@@ -31,12 +31,12 @@ from wayfarer.operators.sequence import top_k_per_group
 
 # Context levels of the recommender with their mixing weights.
 LEVELS: list[tuple[str, tuple[str, ...], float]] = [
-    ("dest_market", ("srchDestinationId", "hotelCountry", "hotelMarket"), 1.0),
-    ("dest", ("srchDestinationId",), 0.6),
-    ("market", ("hotelMarket",), 0.2),
+    ("dest_market", ("srchDestinationId", "hotelCountry", "hotelMarket"), 0.3),
+    ("dest", ("srchDestinationId",), 1.0),
+    ("market", ("hotelMarket",), 0.1),
 ]
 BOOKING_WEIGHT = 1.0
-SEARCH_WEIGHT = 0.25
+SEARCH_WEIGHT = 1.0
 CONTEXT = ["srchDestinationId", "hotelCountry", "hotelMarket"]
 K = 5
 

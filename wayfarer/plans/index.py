@@ -76,10 +76,14 @@ def write_to_server(docs: DataFrame, index: str, nodes: str, id_column: str | No
 
 def read_index(spark: SparkSession, root: str) -> DataFrame:
     """Documents of an index folder: one per id, and every document without an id."""
-    stored = spark.read.schema(STORED_SCHEMA).json(f"{root.rstrip('/')}/{DOCS}")
-    with_id = stored.filter(F.col("_id").isNotNull()).groupBy("_id").agg(
-        F.max_by(F.struct(*[f.name for f in DOCUMENT_SCHEMA.fields]), F.col("_id")).alias("d")
-    ).select(F.col("_id").alias("id"), "d.*")
+    fields = [f.name for f in DOCUMENT_SCHEMA.fields]
+    stored = spark.read.schema(STORED_SCHEMA).json(f"{root.rstrip('/')}/{DOCS}").select("_id", *fields)
+    with_id = (
+        stored.filter(F.col("_id").isNotNull())
+        .groupBy("_id")
+        .agg(F.any_value(F.struct(*fields)).alias("d"))
+        .select(F.col("_id").alias("id"), "d.*")
+    )
     without = stored.filter(F.col("_id").isNull()).withColumnRenamed("_id", "id")
     return with_id.unionByName(without)
 

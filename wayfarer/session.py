@@ -70,14 +70,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     stream = fs.open(p)
     try:
-        chunks = []
-        buf = bytearray(65536)
-        while True:
-            n = stream.read(buf)
-            if n <= 0:
-                break
-            chunks.append(bytes(buf[:n]))
-        return b"".join(chunks).decode("utf-8")
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
 
