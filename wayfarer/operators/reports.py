@@ -18,7 +18,6 @@ from wayfarer.functions.schema import DISTANCE, EVENT_COLUMNS, bitwise_event_key
 from wayfarer.functions.time import monday_on_or_before, utc_date, utc_hour
 from wayfarer.operators.sequence import top_k_per_group
 
-_ONE = F.lit(1)
 
 
 def _bookings() -> Column:
@@ -27,7 +26,7 @@ def _bookings() -> Column:
 
 def events_per_hour(events: DataFrame) -> DataFrame:
     """Events per UTC hour of ``dateTime``; hours without events have no row."""
-    return events.groupBy(utc_hour(F.col("dateTime")).alias("hour")).agg(F.count(_ONE).alias("events"))
+    return events.groupBy(utc_hour(F.col("dateTime")).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
 
 
 def events_per_hour_for_day(events: DataFrame, day: dt.date | str) -> DataFrame:
@@ -63,7 +62,7 @@ def current_hour_count(events: DataFrame, as_of: dt.datetime | str) -> DataFrame
     as_of = as_of.astimezone(dt.timezone.utc)
     hour = as_of.replace(minute=0, second=0, microsecond=0)
     kept = events.filter((F.col("dateTime") >= F.lit(hour)) & (F.col("dateTime") <= F.lit(as_of)))
-    return kept.agg(F.count(_ONE).alias("events")).select(
+    return kept.agg(F.count(F.lit(1)).alias("events")).select(
         F.lit(hour).cast("timestamp").alias("hour_start"), "events"
     )
 
@@ -71,7 +70,7 @@ def current_hour_count(events: DataFrame, as_of: dt.datetime | str) -> DataFrame
 def hourly_counts_by_type(events: DataFrame) -> DataFrame:
     """Hourly events split into bookings and searches, mobile and package."""
     return events.groupBy(utc_hour(F.col("dateTime")).alias("hour")).agg(
-        F.count(_ONE).alias("events"),
+        F.count(F.lit(1)).alias("events"),
         _bookings(),
         F.count_if(~F.col("isBooking")).alias("searches"),
         F.count_if(F.col("isMobile")).alias("mobile"),
@@ -82,7 +81,7 @@ def hourly_counts_by_type(events: DataFrame) -> DataFrame:
 def daily_site_summary(events: DataFrame) -> DataFrame:
     """Per UTC day and site: events, bookings, distinct users and booking rate."""
     return events.groupBy(utc_date(F.col("dateTime")).alias("day"), "siteName").agg(
-        F.count(_ONE).alias("events"),
+        F.count(F.lit(1)).alias("events"),
         _bookings(),
         F.count_distinct("userId").alias("users"),
     ).withColumn("booking_rate", F.col("bookings") / F.col("events"))
@@ -91,19 +90,19 @@ def daily_site_summary(events: DataFrame) -> DataFrame:
 def booking_conversion_by_channel(events: DataFrame) -> DataFrame:
     """Share of events that are bookings per channel and device."""
     return events.groupBy("channel", "isMobile").agg(
-        F.count(_ONE).alias("events"), _bookings()
+        F.count(F.lit(1)).alias("events"), _bookings()
     ).withColumn("conversion", F.col("bookings") / F.col("events"))
 
 
 def user_activity_summary(events: DataFrame) -> DataFrame:
     """Per user: events, bookings, distinct destinations, first and last seen, mobile share."""
     return events.groupBy("userId").agg(
-        F.count(_ONE).alias("events"),
+        F.count(F.lit(1)).alias("events"),
         _bookings(),
         F.count_distinct("srchDestinationId").alias("destinations"),
         F.min("dateTime").alias("first_seen"),
         F.max("dateTime").alias("last_seen"),
-        (F.count_if(F.col("isMobile")) / F.count(_ONE)).alias("mobile_share"),
+        (F.count_if(F.col("isMobile")) / F.count(F.lit(1))).alias("mobile_share"),
     )
 
 
@@ -112,8 +111,8 @@ def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
 
     The total is a scalar subquery, planned as its own small aggregate.
     """
-    total = events.select(F.count(_ONE)).scalar()
-    per_user = events.groupBy("userId").agg(F.count(_ONE).alias("events"))
+    total = events.select(F.count(F.lit(1))).scalar()
+    per_user = events.groupBy("userId").agg(F.count(F.lit(1)).alias("events"))
     return per_user.filter(F.col("events") >= F.lit(share) * total).select(
         "userId", "events", (F.col("events") / total).alias("share")
     )
@@ -122,7 +121,7 @@ def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
 def top_destinations_per_day(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` destinations with most events on each UTC day, ties by smaller id."""
     per = events.groupBy(utc_date(F.col("dateTime")).alias("day"), "srchDestinationId").agg(
-        F.count(_ONE).alias("events"), _bookings()
+        F.count(F.lit(1)).alias("events"), _bookings()
     )
     ranked = top_k_per_group(
         per,
@@ -137,7 +136,7 @@ def top_destinations_per_day(events: DataFrame, k: int = 10) -> DataFrame:
 def hotel_cluster_popularity(events: DataFrame, k: int = 5) -> DataFrame:
     """Per destination, the ``k`` hotel clusters with most events, ties by smaller cluster."""
     per = events.groupBy("srchDestinationId", "hotelCluster").agg(
-        F.count(_ONE).alias("events"), _bookings()
+        F.count(F.lit(1)).alias("events"), _bookings()
     )
     ranked = top_k_per_group(
         per,
@@ -157,7 +156,7 @@ def destination_demand_by_checkin_week(events: DataFrame) -> DataFrame:
     nights = F.datediff("srchCo", "srchCi")
     booked = F.col("isBooking") & (F.col("srchRmCnt") > 0) & (nights > 0)
     return events.groupBy("srchDestinationId", monday_on_or_before(F.col("srchCi")).alias("week")).agg(
-        F.count(_ONE).alias("events"),
+        F.count(F.lit(1)).alias("events"),
         _bookings(),
         F.coalesce(
             F.sum(F.when(booked, F.col("srchRmCnt").cast("bigint") * nights)), F.lit(0)
@@ -168,7 +167,7 @@ def destination_demand_by_checkin_week(events: DataFrame) -> DataFrame:
 def stay_length_distribution(events: DataFrame) -> DataFrame:
     """Events and bookings per requested stay length in nights (may be zero or negative)."""
     return events.groupBy(F.datediff("srchCo", "srchCi").alias("nights")).agg(
-        F.count(_ONE).alias("events"), _bookings()
+        F.count(F.lit(1)).alias("events"), _bookings()
     )
 
 
@@ -196,7 +195,7 @@ def invalid_search_report(events: DataFrame) -> DataFrame:
 
 def duplicate_events_report(events: DataFrame) -> DataFrame:
     """Events present two or more times with all 24 fields bitwise equal, with copies."""
-    grouped = events.groupBy(*bitwise_event_key()).agg(F.count(_ONE).alias("copies"))
+    grouped = events.groupBy(*bitwise_event_key()).agg(F.count(F.lit(1)).alias("copies"))
     return restore_negative_zero(grouped.filter(F.col("copies") > 1)).select(*EVENT_COLUMNS, "copies")
 
 
@@ -212,7 +211,7 @@ def approx_distinct_users_per_hour(events: DataFrame, rsd: float = 0.01) -> Data
     many users an hour has; ``rsd`` sets the relative standard deviation.
     """
     per = events.groupBy(utc_hour(F.col("dateTime")).alias("hour")).agg(
-        F.count(_ONE).alias("events"),
+        F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("userId", rsd).alias("users"),
     )
     return per.withColumn("users", F.least(F.col("users"), F.col("events")))
@@ -227,7 +226,7 @@ def distance_quantiles_approx(events: DataFrame, accuracy: int = 10_000) -> Data
     d = F.col(DISTANCE)
     finite = events.filter(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))))
     per = finite.groupBy("hotelContinent").agg(
-        F.count(_ONE).alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.percentile_approx(d + F.lit(0.0).cast("float"), [0.5, 0.9], accuracy).alias("_q"),
     )
     return per.select(

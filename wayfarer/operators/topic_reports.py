@@ -9,7 +9,6 @@ from wayfarer.functions.avro import decode_events
 from wayfarer.functions.time import utc_hour, utc_window
 from wayfarer.operators.sequence import offset_gaps
 
-_ONE = F.lit(1)
 LATE_MS = 3_600_000
 
 
@@ -17,7 +16,7 @@ def partition_payload_stats(records: DataFrame) -> DataFrame:
     """Per (topic, partition): records, null values, payload bytes, lengths and time range."""
     length = F.length("value")
     return records.groupBy("topic", "partition").agg(
-        F.count(_ONE).alias("records"),
+        F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.coalesce(F.sum(length), F.lit(0)).cast("bigint").alias("payload_bytes"),
         F.min(length).alias("min_len"),
@@ -45,7 +44,7 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
     """
     present = records.filter(F.col("value").isNotNull() & (F.length("value") > 0))
     grouped = present.groupBy("topic", "value").agg(
-        F.count(_ONE).alias("copies"),
+        F.count(F.lit(1)).alias("copies"),
         _first_record(),
         F.count_distinct("partition").cast("int").alias("partitions"),
     )
@@ -88,7 +87,7 @@ def lag_columns(decoded: DataFrame) -> DataFrame:
 
 def lag_aggregates():
     return [
-        F.count(_ONE).alias("records"),
+        F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lag") > LATE_MS).alias("late"),
         F.count_if(F.col("lag") < -LATE_MS).alias("early"),
         F.max("lag").alias("max_lag_ms"),
@@ -108,7 +107,7 @@ def throughput_per_interval(records: DataFrame, interval_seconds: int = 1) -> Da
     Throughput is rounded half up to two decimals.
     """
     start = utc_window(F.col("timestamp"), interval_seconds)
-    per = records.groupBy(start.alias("window_start")).agg(F.count(_ONE).alias("records"))
+    per = records.groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("records"))
     return per.select(
         "window_start",
         (F.col("window_start") + F.make_interval(secs=F.lit(interval_seconds))).alias("window_end"),

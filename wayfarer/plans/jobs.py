@@ -131,7 +131,11 @@ def sessionize_user_events(spark, tables_dir, gap_minutes: int = 30):
 
 
 def legacy_vs_archive_overlap(spark, tables_dir):
-    legacy = schema.from_text_dates(_legacy(spark, tables_dir)).dropna()
+    typed = schema.from_text_dates(_legacy(spark, tables_dir))
+    complete = F.lit(True)
+    for c in schema.EVENT_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    legacy = typed.filter(complete)
     return reports.archive_overlap(_events(spark, tables_dir), legacy)
 
 
@@ -519,5 +523,295 @@ def rate_limited_stream(spark, tables_dir, batches: int = 4, interval: str = "2
 
 
 # DuckDB statements of the exact results of some jobs, over views named after
-# the tables. They serve as independent checks of the Spark plans.
-REFERENCE_SQL: dict[str, str] = {}
+# the tables. They serve as independent checks of the Spark plans. Timestamps
+# are naive UTC.
+
+_HOUR = "date_trunc('hour', dateTime AT TIME ZONE 'UTC')"
+_DAY = "CAST(dateTime AT TIME ZONE 'UTC' AS DATE)"
+_EVENT_LIST = ", ".join(schema.EVENT_COLUMNS)
+_NEGZERO = "(origDestinationDistance = 0 AND CAST(origDestinationDistance AS VARCHAR) LIKE '-%')"
+_NAIVE = {"dateTime": "dateTime AT TIME ZONE 'UTC' AS dateTime"}
+_EVENT_SELECT = ", ".join(_NAIVE.get(c, c) for c in schema.EVENT_COLUMNS)
+
+EVENTS_PER_HOUR_SQL = f"""
+SELECT {_HOUR} AS hour, count(*) AS events FROM hotel_events GROUP BY 1
+"""
+
+EVENTS_PER_HOUR_FOR_DAY_SQL = f"""
+WITH hours AS (
+  SELECT TIMESTAMP '2026-03-04 00:00:00' + INTERVAL (h) HOUR AS hour FROM range(24) t(h)
+), counts AS (
+  SELECT {_HOUR} AS hour, count(*) AS events FROM hotel_events GROUP BY 1
+)
+SELECT hours.hour, coalesce(counts.events, 0) AS events FROM hours LEFT JOIN counts USING (hour)
+"""
+
+CURRENT_HOUR_COUNT_SQL = """
+SELECT TIMESTAMP '2026-03-05 14:00:00' AS hour_start, count(*) AS events FROM hotel_events
+WHERE dateTime >= TIMESTAMPTZ '2026-03-05 14:00:00+00' AND dateTime <= TIMESTAMPTZ '2026-03-05 14:25:00+00'
+"""
+
+HOURLY_COUNTS_BY_TYPE_SQL = f"""
+SELECT {_HOUR} AS hour, count(*) AS events,
+       count(*) FILTER (WHERE isBooking) AS bookings, count(*) FILTER (WHERE NOT isBooking) AS searches,
+       count(*) FILTER (WHERE isMobile) AS mobile, count(*) FILTER (WHERE isPackage) AS package
+FROM hotel_events GROUP BY 1
+"""
+
+DAILY_SITE_SUMMARY_SQL = f"""
+SELECT {_DAY} AS day, siteName, count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings,
+       count(DISTINCT userId) AS users, count(*) FILTER (WHERE isBooking) / count(*) AS booking_rate
+FROM hotel_events GROUP BY 1, 2
+"""
+
+BOOKING_CONVERSION_BY_CHANNEL_SQL = """
+SELECT channel, isMobile, count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings,
+       count(*) FILTER (WHERE isBooking) / count(*) AS conversion
+FROM hotel_events GROUP BY 1, 2
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = """
+SELECT userId, count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings,
+       count(DISTINCT srchDestinationId) AS destinations,
+       min(dateTime) AT TIME ZONE 'UTC' AS first_seen, max(dateTime) AT TIME ZONE 'UTC' AS last_seen,
+       count(*) FILTER (WHERE isMobile) / count(*) AS mobile_share
+FROM hotel_events GROUP BY 1
+"""
+
+HEAVY_USERS_SQL = """
+SELECT userId, count(*) AS events, count(*) / (SELECT count(*) FROM hotel_events) AS share
+FROM hotel_events GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM hotel_events)
+"""
+
+TOP_DESTINATIONS_PER_DAY_SQL = f"""
+WITH per AS (
+  SELECT {_DAY} AS day, srchDestinationId, count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings
+  FROM hotel_events GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY events DESC, srchDestinationId) AS rank FROM per
+)
+SELECT day, CAST(rank AS INT) AS rank, srchDestinationId, events, bookings FROM ranked WHERE rank <= 10
+"""
+
+HOTEL_CLUSTER_POPULARITY_SQL = """
+WITH per AS (
+  SELECT srchDestinationId, hotelCluster, count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings
+  FROM hotel_events GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY srchDestinationId ORDER BY events DESC, hotelCluster) AS rank FROM per
+)
+SELECT srchDestinationId, CAST(rank AS INT) AS rank, hotelCluster, events, bookings FROM ranked WHERE rank <= 5
+"""
+
+DESTINATION_DEMAND_BY_CHECKIN_WEEK_SQL = """
+SELECT srchDestinationId, CAST(srchCi - CAST(isodow(srchCi) - 1 AS INT) AS DATE) AS week,
+       count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings,
+       coalesce(sum(CASE WHEN isBooking AND srchRmCnt > 0 AND srchCo - srchCi > 0
+                         THEN CAST(srchRmCnt AS BIGINT) * (srchCo - srchCi) END), 0) AS room_nights
+FROM hotel_events GROUP BY 1, 2
+"""
+
+STAY_LENGTH_DISTRIBUTION_SQL = """
+SELECT CAST(srchCo - srchCi AS INT) AS nights, count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings
+FROM hotel_events GROUP BY 1
+"""
+
+INVALID_SEARCH_REPORT_SQL = f"""
+SELECT 'checkout_not_after_checkin' AS kind, count(*) FILTER (WHERE srchCo <= srchCi) AS events FROM hotel_events
+UNION ALL SELECT 'checkin_before_event', count(*) FILTER (WHERE srchCi < {_DAY}) FROM hotel_events
+UNION ALL SELECT 'no_adults', count(*) FILTER (WHERE srchAdultsCnt <= 0) FROM hotel_events
+UNION ALL SELECT 'negative_count', count(*) FILTER (
+  WHERE srchAdultsCnt < 0 OR srchChildrenCnt < 0 OR srchRmCnt < 0 OR cnt < 0) FROM hotel_events
+UNION ALL SELECT 'no_rooms', count(*) FILTER (WHERE srchRmCnt <= 0) FROM hotel_events
+UNION ALL SELECT 'unknown_destination', count(*) FILTER (WHERE srchDestinationId <= 0) FROM hotel_events
+UNION ALL SELECT 'distance_not_finite', count(*) FILTER (WHERE NOT isfinite(origDestinationDistance)) FROM hotel_events
+"""
+
+DUPLICATE_EVENTS_REPORT_SQL = f"""
+SELECT {_EVENT_SELECT}, count(*) AS copies FROM hotel_events
+GROUP BY {_EVENT_LIST}, {_NEGZERO} HAVING count(*) > 1
+"""
+
+DEDUP_EVENTS_SQL = f"""
+SELECT {_EVENT_SELECT} FROM hotel_events GROUP BY {_EVENT_LIST}, {_NEGZERO}
+"""
+
+SESSIONIZE_USER_EVENTS_SQL = """
+WITH r AS (
+  SELECT userId, dateTime AS t, isBooking, srchDestinationId,
+         lag(dateTime) OVER (PARTITION BY userId ORDER BY dateTime) AS p
+  FROM hotel_events
+), s AS (
+  SELECT *, sum(CASE WHEN p IS NULL OR t - p > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY userId ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid
+  FROM r
+)
+SELECT userId, min(t) AT TIME ZONE 'UTC' AS session_start, max(t) AT TIME ZONE 'UTC' AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings,
+       count(DISTINCT srchDestinationId) AS destinations
+FROM s GROUP BY userId, sid
+"""
+
+_LEGACY_TYPED = """
+SELECT
+  CASE WHEN regexp_full_match(trim(dateTime), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{3})?')
+       THEN try_strptime(replace(trim(dateTime), 'T', ' '), ['%Y-%m-%d %H:%M:%S.%g', '%Y-%m-%d %H:%M:%S']) END AS dateTime,
+  siteName, posaContinent, userLocationCountry, userLocationRegion, userLocationCity,
+  CAST(origDestinationDistance AS FLOAT) AS origDestinationDistance,
+  userId, isMobile, isPackage, channel,
+  CASE WHEN regexp_full_match(trim(srchCi), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(trim(srchCi), '%Y-%m-%d') AS DATE) END AS srchCi,
+  CASE WHEN regexp_full_match(trim(srchCo), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(trim(srchCo), '%Y-%m-%d') AS DATE) END AS srchCo,
+  srchAdultsCnt, srchChildrenCnt, srchRmCnt, srchDestinationId, srchDestinationTypeId, isBooking, cnt,
+  hotelContinent, hotelCountry, hotelMarket, hotelCluster
+FROM legacy_events
+"""
+
+TEXT_DATE_IMPORT_SQL = _LEGACY_TYPED
+
+LEGACY_VS_ARCHIVE_OVERLAP_SQL = f"""
+WITH legacy AS (
+  SELECT * FROM ({_LEGACY_TYPED}) WHERE {" AND ".join(c + " IS NOT NULL" for c in schema.EVENT_COLUMNS)}
+), tagged AS (
+  SELECT {_EVENT_SELECT}, {_NEGZERO} AS nz, true AS a, false AS l FROM hotel_events
+  UNION ALL
+  SELECT {_EVENT_LIST}, {_NEGZERO}, false, true FROM legacy
+), keyed AS (
+  SELECT bool_or(a) AS a, bool_or(l) AS l FROM tagged GROUP BY {_EVENT_LIST}, nz
+)
+SELECT 'only_archive' AS status, count(*) FILTER (WHERE a AND NOT l) AS events FROM keyed
+UNION ALL SELECT 'only_legacy', count(*) FILTER (WHERE l AND NOT a) FROM keyed
+UNION ALL SELECT 'both', count(*) FILTER (WHERE a AND l) FROM keyed
+"""
+
+TYPED_EVENTS_SQL = f"SELECT {_EVENT_SELECT} FROM hotel_events"
+
+SNAKE_CASE_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{_NAIVE.get(c, c).split(' AS ')[0]} AS {schema.SNAKE_CASE[c]}" for c in schema.EVENT_COLUMNS
+) + " FROM hotel_events"
+
+TEXT_DATE_EXPORT_SQL = "SELECT " + ", ".join(
+    {
+        "dateTime": "strftime(dateTime AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g') AS dateTime",
+        "srchCi": "strftime(srchCi, '%Y-%m-%d') AS srchCi",
+        "srchCo": "strftime(srchCo, '%Y-%m-%d') AS srchCo",
+        "origDestinationDistance": "CAST(origDestinationDistance AS DOUBLE) AS origDestinationDistance",
+    }.get(c, c)
+    for c in schema.EVENT_COLUMNS
+) + " FROM hotel_events"
+
+INDEX_DOCUMENTS_SQL = "SELECT " + ", ".join(
+    {
+        "dateTime": "epoch_ms(dateTime) AS dateTime",
+        "srchCi": "CAST(srchCi - DATE '1970-01-01' AS BIGINT) * 86400000 AS srchCi",
+        "srchCo": "CAST(srchCo - DATE '1970-01-01' AS BIGINT) * 86400000 AS srchCo",
+        "origDestinationDistance": "origDestinationDistance",
+        "isMobile": "isMobile", "isPackage": "isPackage", "isBooking": "isBooking",
+    }.get(c, f"CAST({c} AS BIGINT) AS {c}")
+    for c in schema.EVENT_COLUMNS
+) + " FROM hotel_events"
+
+ARCHIVE_PARTITIONED_BY_DAY_SQL = f"SELECT {_EVENT_SELECT}, {_DAY} AS eventDate FROM hotel_events"
+
+TOPIC_BATCH_SCAN_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp AT TIME ZONE 'UTC' AS timestamp, timestampType
+FROM topic_messages WHERE topic = 'hotel-events'
+"""
+
+TOPIC_STARTING_OFFSETS_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp AT TIME ZONE 'UTC' AS timestamp, timestampType
+FROM topic_messages WHERE topic = 'hotel-events' AND NOT (partition = 0 AND "offset" < 100)
+"""
+
+TOPIC_END_OFFSETS_SQL = """
+SELECT topic, partition, min("offset") AS first_offset, max("offset") + 1 AS end_offset, count(*) AS records
+FROM topic_messages GROUP BY 1, 2
+"""
+
+TOPIC_CONSUMER_LAG_SQL = """
+WITH per AS (
+  SELECT partition, min("offset") AS first_offset, max("offset") + 1 AS end_offset,
+         CASE partition WHEN 0 THEN 100 WHEN 1 THEN 2000 END AS saved
+  FROM topic_messages WHERE topic = 'hotel-events' GROUP BY 1
+), pos AS (SELECT partition, coalesce(saved, first_offset) AS position, end_offset FROM per)
+SELECT pos.partition, position, end_offset, greatest(end_offset - position, 0) AS lag,
+       (SELECT count(*) FROM topic_messages t
+        WHERE t.topic = 'hotel-events' AND t.partition = pos.partition AND t."offset" >= pos.position) AS pending
+FROM pos
+"""
+
+PARTITION_PAYLOAD_STATS_SQL = """
+SELECT topic, partition, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       coalesce(sum(octet_length(value)), 0) AS payload_bytes,
+       CAST(min(octet_length(value)) AS INT) AS min_len, CAST(max(octet_length(value)) AS INT) AS max_len,
+       min(timestamp) AT TIME ZONE 'UTC' AS first_ts, max(timestamp) AT TIME ZONE 'UTC' AS last_ts,
+       coalesce(sum(octet_length(value)), 0) / count(*) AS avg_bytes
+FROM topic_messages GROUP BY 1, 2
+"""
+
+OFFSET_GAP_CHECK_SQL = """
+WITH d AS (SELECT topic, partition, "offset", count(*) AS n FROM topic_messages GROUP BY 1, 2, 3),
+g AS (SELECT *, lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS nx FROM d)
+SELECT topic, partition, 'gap' AS kind, "offset" + 1 AS from_offset, nx - 1 AS to_offset, nx - "offset" - 1 AS count
+FROM g WHERE nx > "offset" + 1
+UNION ALL
+SELECT topic, partition, 'repeat', "offset", "offset", n FROM d WHERE n > 1
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT topic, lower(hex(value)) AS value_hex, count(*) AS copies,
+       arg_min(partition, (timestamp, partition, "offset")) AS first_partition,
+       arg_min("offset", (timestamp, partition, "offset")) AS first_offset,
+       CAST(count(DISTINCT partition) AS INT) AS partitions
+FROM topic_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY topic, value HAVING count(*) > 1
+"""
+
+PAYLOAD_PROJECTION_SQL = "SELECT value AS event FROM topic_messages WHERE topic = 'hotel-events'"
+
+THROUGHPUT_PER_INTERVAL_SQL = """
+WITH w AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(timestamp) / 1000000) AS BIGINT) * 1000000) AS window_start
+  FROM topic_messages WHERE topic = 'hotel-events'
+)
+SELECT window_start, window_start + INTERVAL 1 SECOND AS window_end, count(*) AS records,
+       round(count(*) / 1.0, 2) AS throughput
+FROM w GROUP BY 1
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "events_per_hour": EVENTS_PER_HOUR_SQL,
+    "events_per_hour_for_day": EVENTS_PER_HOUR_FOR_DAY_SQL,
+    "current_hour_count": CURRENT_HOUR_COUNT_SQL,
+    "hourly_counts_by_type": HOURLY_COUNTS_BY_TYPE_SQL,
+    "daily_site_summary": DAILY_SITE_SUMMARY_SQL,
+    "booking_conversion_by_channel": BOOKING_CONVERSION_BY_CHANNEL_SQL,
+    "user_activity_summary": USER_ACTIVITY_SUMMARY_SQL,
+    "heavy_users": HEAVY_USERS_SQL,
+    "top_destinations_per_day": TOP_DESTINATIONS_PER_DAY_SQL,
+    "hotel_cluster_popularity": HOTEL_CLUSTER_POPULARITY_SQL,
+    "destination_demand_by_checkin_week": DESTINATION_DEMAND_BY_CHECKIN_WEEK_SQL,
+    "stay_length_distribution": STAY_LENGTH_DISTRIBUTION_SQL,
+    "invalid_search_report": INVALID_SEARCH_REPORT_SQL,
+    "duplicate_events_report": DUPLICATE_EVENTS_REPORT_SQL,
+    "dedup_events": DEDUP_EVENTS_SQL,
+    "sessionize_user_events": SESSIONIZE_USER_EVENTS_SQL,
+    "text_date_import": TEXT_DATE_IMPORT_SQL,
+    "legacy_vs_archive_overlap": LEGACY_VS_ARCHIVE_OVERLAP_SQL,
+    "typed_events": TYPED_EVENTS_SQL,
+    "snake_case_columns": SNAKE_CASE_COLUMNS_SQL,
+    "text_date_export": TEXT_DATE_EXPORT_SQL,
+    "index_documents": INDEX_DOCUMENTS_SQL,
+    "archive_partitioned_by_day": ARCHIVE_PARTITIONED_BY_DAY_SQL,
+    "coalesce_partitions": TYPED_EVENTS_SQL,
+    "topic_batch_scan": TOPIC_BATCH_SCAN_SQL,
+    "topic_starting_offsets": TOPIC_STARTING_OFFSETS_SQL,
+    "topic_end_offsets": TOPIC_END_OFFSETS_SQL,
+    "topic_consumer_lag": TOPIC_CONSUMER_LAG_SQL,
+    "partition_payload_stats": PARTITION_PAYLOAD_STATS_SQL,
+    "offset_gap_check": OFFSET_GAP_CHECK_SQL,
+    "duplicate_payloads": DUPLICATE_PAYLOADS_SQL,
+    "payload_projection": PAYLOAD_PROJECTION_SQL,
+    "throughput_per_interval": THROUGHPUT_PER_INTERVAL_SQL,
+}
