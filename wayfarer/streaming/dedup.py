@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,44 +45,33 @@ def _retry_filter(window_ms: int):
             state.remove()
             return
         new = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            ts, part, off = state.get
-            old = pd.DataFrame({"ts": list(ts), "partition": list(part), "offset": list(off)})
-        else:
-            old = pd.DataFrame({"ts": [], "partition": [], "offset": []})
-        new_pos = pd.DataFrame(
-            {"ts": new["ts"].astype("int64"), "partition": new["partition"], "offset": new["offset"],
-             "_new": np.arange(len(new))}
-        )
-        old["_new"] = -1
-        allrec = pd.concat([old, new_pos], ignore_index=True).sort_values(["ts", "partition", "offset"])
-        prev_ts = allrec["ts"].shift(1)
-        retry = prev_ts.notna() & (allrec["ts"] - prev_ts <= window_ms)
-        kept_new = allrec.loc[(allrec["_new"] >= 0) & ~retry, "_new"].astype(int).to_numpy()
-        latest = int(allrec["ts"].max())
-        recent = allrec[allrec["ts"] >= latest - window_ms]
-        state.update(
-            (
-                [int(x) for x in recent["ts"]],
-                [int(x) for x in recent["partition"]],
-                [int(x) for x in recent["offset"]],
-            )
-        )
+        # Positions as plain tuples: most payloads have one or two records, so
+        # Python lists beat DataFrame operations here.
+        seen = list(zip(*state.get)) if state.exists else []
+        fresh = list(zip(new["ts"].tolist(), new["partition"].tolist(), new["offset"].tolist(), range(len(new))))
+        merged = sorted([(t, p, o, -1) for t, p, o in seen] + fresh)
+        kept = []
+        prev = None
+        for t, p, o, i in merged:
+            if i >= 0 and (prev is None or t - prev > window_ms):
+                kept.append(i)
+            prev = t
+        latest = merged[-1][0]
+        recent = [(t, p, o) for t, p, o, _ in merged if t >= latest - window_ms]
+        state.update(([r[0] for r in recent], [r[1] for r in recent], [r[2] for r in recent]))
         state.setTimeoutTimestamp(latest + window_ms)
-        out = new.iloc[np.sort(kept_new)]
-        yield out[["topic", "partition", "offset", "value"]]
+        if kept:
+            yield new.iloc[sorted(kept)][["topic", "partition", "offset", "value"]]
 
     return step
 
 
-def drop_retries(records: DataFrame, window: str = "1 hour", window_ms: int = 3_600_000,
-                 lateness: str = "2 hours") -> DataFrame:
+def drop_retries(records: DataFrame, window_ms: int = 3_600_000, lateness: str = "2 hours") -> DataFrame:
     """Records of a stream (or table) that are not retries, in append mode.
 
     ``lateness`` bounds how far record times may run behind the latest seen;
     it sets the watermark that expires state.
     """
-    del window
     prepared = records.withWatermark("timestamp", lateness).select(
         "topic", "partition", "offset", "value", "timestamp",
         (F.unix_micros("timestamp") / F.lit(1000)).cast("bigint").alias("ts"),
