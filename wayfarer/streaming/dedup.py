@@ -1,10 +1,20 @@
 """Dropping producer retries from a topic stream.
 
-A record is a retry when another record of the topic carries byte-identical
+A record is a retry when another record of the topic carries a byte-identical
 payload, a record time at most ``window`` earlier (or equal), and a smaller
-(timestamp, partition, offset). State is kept per payload and holds only the
-positions seen within ``window`` of that payload's latest record time; it
-expires once the watermark on record time passes that time plus ``window``.
+(timestamp, partition, offset). Equivalently, sorting one payload's records by
+(timestamp, partition, offset), a record is a retry when its predecessor is at
+most ``window`` older.
+
+State is keyed by a hash bucket of the payload, not by the payload itself, so
+each micro-batch calls Python once per busy bucket and works on whole pandas
+columns, instead of once per distinct payload. A bucket's state keeps the
+positions (and bytes) of records whose time is no older than the watermark
+minus ``window``: older records can no longer be the predecessor of a record
+that is still to come within ``window``. Records arriving behind the
+watermark (``lateness`` behind the latest record time) are dropped by Spark.
+Decisions are final when a payload's records arrive in time order, which is
+how producer retries arrive.
 """
 
 from __future__ import annotations
@@ -32,6 +42,7 @@ _OUT = T.StructType(
 )
 _STATE = T.StructType(
     [
+        T.StructField("value", T.ArrayType(T.BinaryType()), True),
         T.StructField("ts", T.ArrayType(T.LongType()), True),
         T.StructField("part", T.ArrayType(T.IntegerType()), True),
         T.StructField("off", T.ArrayType(T.LongType()), True),
@@ -45,38 +56,42 @@ def _retry_filter(window_ms: int):
             state.remove()
             return
         new = pd.concat(list(batches), ignore_index=True)
-        # Positions as plain tuples: most payloads have one or two records, so
-        # Python lists beat DataFrame operations here.
-        seen = list(zip(*state.get)) if state.exists else []
-        fresh = list(zip(new["ts"].tolist(), new["partition"].tolist(), new["offset"].tolist(), range(len(new))))
-        merged = sorted([(t, p, o, -1) for t, p, o in seen] + fresh)
-        kept = []
-        prev = None
-        for t, p, o, i in merged:
-            if i >= 0 and (prev is None or t - prev > window_ms):
-                kept.append(i)
-            prev = t
-        latest = merged[-1][0]
-        recent = [(t, p, o) for t, p, o, _ in merged if t >= latest - window_ms]
-        state.update(([r[0] for r in recent], [r[1] for r in recent], [r[2] for r in recent]))
-        state.setTimeoutTimestamp(latest + window_ms)
-        if kept:
-            yield new.iloc[sorted(kept)][["topic", "partition", "offset", "value"]]
+        fresh = pd.DataFrame(
+            {"value": new["value"].map(bytes), "ts": new["ts"].astype("int64"),
+             "partition": new["partition"].astype("int64"), "offset": new["offset"].astype("int64"),
+             "row": range(len(new))}
+        )
+        if state.exists:
+            v, ts, part, off = state.get
+            old = pd.DataFrame({"value": [bytes(x) for x in v], "ts": list(ts), "partition": list(part),
+                                "offset": list(off), "row": -1})
+            fresh = pd.concat([old.astype({"ts": "int64", "partition": "int64", "offset": "int64"}), fresh],
+                              ignore_index=True)
+        fresh = fresh.sort_values(["value", "ts", "partition", "offset"], kind="mergesort", ignore_index=True)
+        same = fresh["value"].eq(fresh["value"].shift(1))
+        retry = same & (fresh["ts"] - fresh["ts"].shift(1) <= window_ms)
+        kept_rows = fresh.loc[(fresh["row"] >= 0) & ~retry, "row"].to_numpy()
+        watermark = state.getCurrentWatermarkMs()
+        recent = fresh[fresh["ts"] >= watermark - window_ms]
+        state.update(
+            (recent["value"].tolist(), recent["ts"].tolist(), recent["partition"].tolist(), recent["offset"].tolist())
+        )
+        state.setTimeoutTimestamp(int(fresh["ts"].max()) + window_ms)
+        if len(kept_rows):
+            yield new.iloc[sorted(kept_rows)][["topic", "partition", "offset", "value"]]
 
     return step
 
 
-def drop_retries(records: DataFrame, window_ms: int = 3_600_000, lateness: str = "2 hours") -> DataFrame:
-    """Records of a stream (or table) that are not retries, in append mode.
-
-    ``lateness`` bounds how far record times may run behind the latest seen;
-    it sets the watermark that expires state.
-    """
+def drop_retries(records: DataFrame, window_ms: int = 3_600_000, lateness: str = "2 hours",
+                 buckets: int = 256) -> DataFrame:
+    """Records of a stream (or table) that are not retries, in append mode."""
     prepared = records.withWatermark("timestamp", lateness).select(
         "topic", "partition", "offset", "value", "timestamp",
         (F.unix_micros("timestamp") / F.lit(1000)).cast("bigint").alias("ts"),
+        F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"),
     )
-    return prepared.groupBy("value").applyInPandasWithState(
+    return prepared.groupBy("bucket").applyInPandasWithState(
         _retry_filter(window_ms),
         _OUT,
         _STATE,
