@@ -157,3 +157,78 @@ def test_retry_dedup_archive_keeps_one_per_payload(spark, sf001):
     recs = topics.topic_records(records(spark, sf001))
     kept = topic_reports.retry_dedup(recs)
     assert kept.count() == recs.select("value").distinct().count()
+
+
+def test_typed_events_names_the_null_field(spark, odd):
+    from wayfarer.functions.schema import typed_events
+
+    events = spark.read.parquet(f"{odd}/hotel_events.parquet").limit(5)
+    widened = events.withColumn("siteName", F.col("siteName").cast("bigint")).withColumn(
+        "srchCo", F.when(F.col("userId") == F.col("userId"), F.lit(None).cast("date"))
+    )
+    with pytest.raises(Exception, match="srchCo"):
+        typed_events(widened).collect()
+    assert typed_events(events.withColumn("siteName", F.col("siteName").cast("string"))).schema == \
+        typed_events(events).schema
+
+
+def test_snake_case_renames_back(spark, odd):
+    from wayfarer.functions.schema import camel_case, snake_case
+
+    events = spark.read.parquet(f"{odd}/hotel_events.parquet")
+    snake = snake_case(events)
+    assert "srch_adults_cnt" in snake.columns and "cnt" in snake.columns
+    assert camel_case(snake).columns == events.columns
+
+
+def test_bulk_lines_keep_action_and_document_together(spark, sf0001):
+    import json
+
+    from wayfarer.functions.documents import bulk_lines, index_documents
+
+    docs = index_documents(spark.read.parquet(f"{sf0001}/hotel_events.parquet"))
+    rows = bulk_lines(docs.withColumn("id", F.lit("x/0/1")), "events/event", id_column="id").limit(3).collect()
+    for r in rows:
+        action, doc = r["value"].split("\n")
+        assert json.loads(action) == {"index": {"_index": "events", "_type": "event", "_id": "x/0/1"}}
+        assert set(json.loads(doc)) == set(docs.columns)
+
+
+def test_stream_monitors_equal_batch_reports(spark, sf001, scratch):
+    recs = topics.topic_records(records(spark, sf001))
+    src = lambda: topics.read_topic_table(spark, jobs.topic_path(sf001), streaming=True)
+    monitors.throughput(src(), f"{scratch}/t", f"{scratch}/tc")
+    monitors.late_events(src(), f"{scratch}/l", f"{scratch}/lc")
+    got_t = read_latest_batch(spark, f"{scratch}/t", monitors.THROUGHPUT_SCHEMA)
+    got_l = read_latest_batch(spark, f"{scratch}/l", monitors.LAG_SCHEMA)
+    want_t = topic_reports.throughput_per_interval(recs)
+    want_l = topic_reports.event_lag_report(recs)
+    for got, want in ((got_t, want_t), (got_l, want_l)):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_quarantine_equals_batch(spark, odd, scratch):
+    src = topics.read_topic_table(spark, jobs.topic_path(odd), streaming=True)
+    stream_archive.stream_quarantine(src, f"{scratch}/a", f"{scratch}/q", f"{scratch}/c", jobs.STAGING_TOPIC)
+    stream_archive.stream_quarantine(
+        topics.read_topic_table(spark, jobs.topic_path(odd), streaming=True),
+        f"{scratch}/a", f"{scratch}/q", f"{scratch}/c", jobs.STAGING_TOPIC,
+    )
+    got = spark.read.parquet(f"{scratch}/q").select(*archive.QUARANTINE_COLUMNS)
+    recs = topics.topic_records(records(spark, odd), jobs.STAGING_TOPIC)
+    archive.archive_with_quarantine(recs, f"{scratch}/ba", f"{scratch}/bq")
+    want = spark.read.parquet(f"{scratch}/bq").select(*archive.QUARANTINE_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    good = spark.read.parquet(f"{scratch}/a").count()
+    assert good + got.count() == recs.count()
+
+
+def test_paced_publish_respects_the_limit(spark, sf0001):
+    from wayfarer.streaming import rate
+
+    work = session.new_work_dir(spark, "paced")
+    rate.run_rate_limited(spark, f"{work}/d", f"{work}/c", 1000, 300, "1 second", topic="t")
+    per_batch = sorted(tuple(r) for r in rate.batches_written(spark, f"{work}/d").collect())
+    assert [n for _, n in per_batch] == [300, 300, 300, 100]
+    written = rate.written_records(spark, f"{work}/d")
+    assert written.count() == 1000 and avro.decode_events(written).count() == 1000

@@ -347,12 +347,23 @@ def archive_replay_to_topic(spark, tables_dir, topic: str = "hotel-events-replay
 
 
 def publish_events_job(spark, tables_dir, seed: int = 42, anchor_ms: int = 1_772_755_200_123,
-                       topic: str = "hotel-events-generated", partitions: int = 3):
-    """Publish as many generated events as the archive holds to a new topic table."""
+                       topic: str = "hotel-events-generated", partitions: int = 3,
+                       per_interval: int | None = None, interval: str = "10 seconds"):
+    """Publish as many generated events as the archive holds to a new topic table.
+
+    With ``per_interval`` set, at most that many events are published per
+    ``interval``, through a paced stream; otherwise in one batch write.
+    """
     n = _events(spark, tables_dir).count()
     output = session.new_work_dir(spark, "topic")
-    publish.write_topic(publish.publish_generated(spark, n, seed, anchor_ms, topic, partitions), output)
-    return publish.read_topic_path(spark, output).select("topic", "key", "partition", "offset", "value")
+    if per_interval:
+        rate.run_rate_limited(spark, f"{output}/data", f"{output}/checkpoint", n, per_interval, interval,
+                              seed, anchor_ms, topic=topic, partitions=partitions)
+        written = rate.written_records(spark, f"{output}/data")
+    else:
+        publish.write_topic(publish.publish_generated(spark, n, seed, anchor_ms, topic, partitions), output)
+        written = publish.read_topic_path(spark, output)
+    return written.select("topic", "key", "partition", "offset", "value")
 
 
 BENCHMARK_SCHEMA = T.StructType(

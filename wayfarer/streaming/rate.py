@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfarer.functions.avro import encode_events
 from wayfarer.functions.generate import event_columns
-from wayfarer.operators.messages import address
+from wayfarer.operators.messages import address, as_topic_records
 from wayfarer.streaming.common import write_batch_once
 
 
@@ -60,7 +60,8 @@ def run_rate_limited(
 
     def sink(df: DataFrame, batch_id: int) -> None:
         if topic is not None:
-            df = address(encode_events(df, keep=["id"]).withColumnRenamed("id", "seq"), topic, partitions)
+            messages = address(encode_events(df, keep=["id"]).withColumnRenamed("id", "seq"), topic, partitions)
+            df = as_topic_records(messages, F.current_timestamp())
         rows = df.count()
         if rows:
             write_batch_once(df, output, batch_id)
@@ -90,3 +91,10 @@ def batches_written(spark: SparkSession, output: str) -> DataFrame:
     """Rows per micro-batch, from what the rate-limited stream wrote."""
     data = spark.read.parquet(output)
     return data.groupBy(F.col("batch").cast("bigint").alias("batch")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def written_records(spark: SparkSession, output: str) -> DataFrame:
+    """The topic records a rate-limited publish wrote, all batches together."""
+    from wayfarer.functions.schema import TOPIC_SCHEMA
+
+    return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(output)
