@@ -232,3 +232,19 @@ def test_paced_publish_respects_the_limit(spark, sf0001):
     assert [n for _, n in per_batch] == [300, 300, 300, 100]
     written = rate.written_records(spark, f"{work}/d")
     assert written.count() == 1000 and avro.decode_events(written).count() == 1000
+
+
+def test_stream_from_latest_skips_the_backlog_but_not_later_records(spark, sf001, scratch):
+    recs = topics.topic_records(records(spark, sf001))
+    end = F.max("offset").over(Window.partitionBy("partition")) + 1
+    tagged = recs.withColumn("_early", F.col("offset") < F.floor(end / 2))
+    tagged.filter("_early").drop("_early").write.parquet(f"{scratch}/t/part=1")
+    src = lambda: topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true")
+    snap = lambda: topics.read_topic_table(spark, f"{scratch}/t", recursiveFileLookup="true")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    first = stream_archive.stream_archive(src(), out, ckpt, starting_offsets="latest", snapshot=snap())
+    tagged.filter("not _early").drop("_early").write.parquet(f"{scratch}/t/part=2")
+    second = stream_archive.stream_archive(src(), out, ckpt, starting_offsets="latest", snapshot=snap())
+    late = tagged.filter("not _early")
+    assert first.events == 0 and second.events == late.count()
+    assert same_multiset(archive.read_archive(spark, out), avro.decode_events(late.select("value")))

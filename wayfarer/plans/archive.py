@@ -78,8 +78,9 @@ def archive_topic(
     dropped. Returns the folder and the number of events written.
     """
     chosen = topics.read_from_offsets(topics.topic_records(records, topic), starting_offsets)
-    events = decode_events(chosen.select("value"))
-    observed, obs = count_while_writing(events)
+    # Positions ride along only to name a failing record in the error.
+    events = decode_events(chosen.select("partition", "offset", "value"), keep=["partition", "offset"])
+    observed, obs = count_while_writing(events.select(*EVENT_COLUMNS))
     write_archive(observed, output, files=files)
     return ArchiveResult(output, int(obs.get.get("events", 0)))
 

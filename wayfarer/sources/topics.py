@@ -181,3 +181,38 @@ def consumer_lag(records: DataFrame, positions: Mapping[int, int]) -> DataFrame:
         F.greatest(F.col("end_offset") - position, F.lit(0)).alias("lag"),
         "pending",
     )
+
+
+def stream_start(spark: SparkSession, snapshot: DataFrame, checkpoint: str,
+                 starting: str | Mapping = "latest") -> Column | None:
+    """Filter that starts a stream over a topic table at given positions.
+
+    A Kafka source takes ``startingOffsets`` itself. A topic table has no
+    such option, so the positions are fixed once: on the first run they are
+    resolved against ``snapshot`` (a batch read of the topic; ``latest``
+    means each partition's current end) and saved beside the checkpoint;
+    restarts reuse the saved positions, so no record that arrived in between
+    is skipped. Partitions unknown at the start are read from their first
+    offset. Returns None when the stream starts at the beginning.
+    """
+    from wayfarer import session
+
+    saved_path = f"{checkpoint.rstrip('/')}/starting_offsets.json"
+    text = session.read_text(spark, saved_path)
+    if text is None:
+        spec = parse_starting_offsets(starting)
+        if spec == "earliest":
+            positions: dict[int, int] = {}
+        elif spec == "latest":
+            positions = {int(r["partition"]): int(r["end_offset"]) for r in end_offsets(snapshot).collect()}
+        else:
+            positions = {p: o for p, o in spec.items() if o != EARLIEST}
+            if any(o == LATEST for o in positions.values()):
+                ends = {int(r["partition"]): int(r["end_offset"]) for r in end_offsets(snapshot).collect()}
+                positions = {p: (ends.get(p, 0) if o == LATEST else o) for p, o in positions.items()}
+        session.write_text(spark, saved_path, json.dumps({str(p): o for p, o in positions.items()}))
+    else:
+        positions = {int(p): int(o) for p, o in json.loads(text).items()}
+    if not positions:
+        return None
+    return _range_predicate({p: (o, None) for p, o in positions.items()}) | ~F.col("partition").isin(list(positions))
