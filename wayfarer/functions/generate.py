@@ -46,12 +46,12 @@ def bits_to_float(bits: Column) -> Column:
     )
 
 
-def _jittered_millis(anchor_ms: int, h: Column) -> Column:
+def jittered_millis(anchor_ms: int, h: Column) -> Column:
     seconds = F.pmod(h, F.lit(2 * JITTER_SECONDS + 1)) - F.lit(JITTER_SECONDS)
     return F.lit(anchor_ms).cast("bigint") + seconds * F.lit(1000)
 
 
-def _utc_date_of_millis(ms: Column) -> Column:
+def utc_date_of_millis(ms: Column) -> Column:
     day_ms = F.lit(86_400_000)
     return F.date_from_unix_date(((ms - F.pmod(ms, day_ms)) / day_ms).cast("int"))
 
@@ -63,9 +63,9 @@ def event_columns(seed: int, anchor_ms: int, id_col: Column | None = None) -> li
     for i, (name, dtype) in enumerate(EVENT_FIELDS):
         h = draw(seed, i, id_col)
         if isinstance(dtype, T.TimestampType):
-            c = F.timestamp_millis(_jittered_millis(anchor_ms, h))
+            c = F.timestamp_millis(jittered_millis(anchor_ms, h))
         elif isinstance(dtype, T.DateType):
-            c = _utc_date_of_millis(_jittered_millis(anchor_ms, h))
+            c = utc_date_of_millis(jittered_millis(anchor_ms, h))
         elif isinstance(dtype, T.FloatType):
             c = bits_to_float(h)
         elif isinstance(dtype, T.BooleanType):
@@ -74,3 +74,13 @@ def event_columns(seed: int, anchor_ms: int, id_col: Column | None = None) -> li
             c = _int32(h)
         cols.append(c.alias(name))
     return cols
+
+
+def jittered_timestamp(seed: int, field: int, anchor_ms: int, id_col: Column) -> Column:
+    """The anchor plus a whole number of seconds in [-3600, 3600], drawn per id."""
+    return F.timestamp_millis(jittered_millis(anchor_ms, draw(seed, field, id_col)))
+
+
+def jittered_date(seed: int, field: int, anchor_ms: int, id_col: Column) -> Column:
+    """The UTC date of the anchor plus its own draw of whole seconds in [-3600, 3600]."""
+    return utc_date_of_millis(jittered_millis(anchor_ms, draw(seed, field, id_col)))

@@ -25,6 +25,7 @@ from wayfarer.sources import topics
 from wayfarer.streaming import archive as stream_archive
 from wayfarer.streaming import dedup, monitors, rate
 from wayfarer.streaming import index as stream_index
+from wayfarer.streaming import common as stream_common
 from wayfarer.streaming import recommend as stream_recommend
 
 STAGING_TOPIC = "hotel-events-staging"
@@ -397,6 +398,90 @@ def benchmark_archive_5m(spark, tables_dir, n: int = 5_000_000, partitions: int
     )
 
 
+# Sources and sinks on their own ----------------------------------------------
+
+
+def parquet_batch_sink(spark, tables_dir, output: str | None = None):
+    """Write the archive as a new Parquet folder (an existing folder is an error) and read it back."""
+    output = output or session.new_work_dir(spark, "sink")
+    archive.write_archive(_events(spark, tables_dir), output)
+    return archive.read_archive(spark, output)
+
+
+def topic_sink(spark, tables_dir, topic: str = "hotel-events-copy", partitions: int = 3):
+    """Publish the archive's events as keyless messages to a new topic table; return its records."""
+    output = session.new_work_dir(spark, "topic")
+    events = _events(spark, tables_dir).select(*schema.EVENT_COLUMNS)
+    publish.write_topic(message_envelope(events, topic, partitions), output)
+    return publish.read_topic_path(spark, output)
+
+
+def _archive_stream(spark, tables_dir):
+    session.use_utc(spark)
+    return (
+        spark.readStream.schema(schema.EVENT_SCHEMA)
+        .option("pathGlobFilter", "hotel_events.parquet")
+        .parquet(tables_dir)
+    )
+
+
+def topic_stream_scan(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """Follow the topic as a stream from its beginning; return every record the stream delivered."""
+    _, out, ckpt = _stream_dirs(spark, "topic-stream")
+    recs = topics.topic_records(_records(spark, tables_dir, streaming=True), topic)
+    query = recs.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+    stream_common.finish(spark, query.trigger(availableNow=True).start())
+    return spark.read.schema(schema.TOPIC_SCHEMA).parquet(out)
+
+
+def parquet_stream_sink(spark, tables_dir, query_name: str = "archive_copy"):
+    """Append a stream of events to a Parquet folder under a named query; return the folder."""
+    _, out, ckpt = _stream_dirs(spark, "stream-sink")
+    w = (
+        _archive_stream(spark, tables_dir).writeStream.format("parquet").outputMode("append")
+        .queryName(query_name).option("path", out).option("checkpointLocation", ckpt)
+    )
+    stream_common.finish(spark, w.trigger(availableNow=True).start())
+    return archive.read_archive(spark, out)
+
+
+def index_stream_sink(spark, tables_dir, index_name: str = "events/event"):
+    """Stream archived events into an index folder as documents; return the index."""
+    work, _, ckpt = _stream_dirs(spark, "index-sink")
+    root = f"{work}/index"
+    index.ensure_index(spark, root, index_name)
+    docs = documents.index_documents(_archive_stream(spark, tables_dir))
+
+    def sink(df, batch_id):
+        index.write_documents(df, root, index_name, part=f"{batch_id:012d}")
+
+    w = docs.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt)
+    stream_common.finish(spark, w.trigger(availableNow=True).start())
+    return index.read_index(spark, root).drop("id")
+
+
+def jittered_timestamps(spark, tables_dir, seed: int = 42, anchor_ms: int = 1_772_755_200_123):
+    """Event times drawn as the producer does, one per archived row."""
+    from wayfarer.functions.generate import jittered_timestamp
+
+    n = _events(spark, tables_dir).count()
+    return spark.range(n).select("id", jittered_timestamp(seed, 0, anchor_ms, F.col("id")).alias("dateTime"))
+
+
+def jittered_dates(spark, tables_dir, seed: int = 42, anchor_ms: int = 1_772_755_200_123):
+    """Check-in and check-out dates drawn separately as the producer does, one pair per archived row."""
+    from wayfarer.functions.generate import jittered_date
+
+    n = _events(spark, tables_dir).count()
+    ci = schema.EVENT_COLUMNS.index("srchCi")
+    co = schema.EVENT_COLUMNS.index("srchCo")
+    return spark.range(n).select(
+        "id",
+        jittered_date(seed, ci, anchor_ms, F.col("id")).alias("srchCi"),
+        jittered_date(seed, co, anchor_ms, F.col("id")).alias("srchCo"),
+    )
+
+
 # Models ----------------------------------------------------------------------
 
 
@@ -811,6 +896,9 @@ REFERENCE_SQL: dict[str, str] = {
     "text_date_import": TEXT_DATE_IMPORT_SQL,
     "legacy_vs_archive_overlap": LEGACY_VS_ARCHIVE_OVERLAP_SQL,
     "typed_events": TYPED_EVENTS_SQL,
+    "parquet_batch_sink": TYPED_EVENTS_SQL,
+    "parquet_stream_sink": TYPED_EVENTS_SQL,
+    "topic_stream_scan": TOPIC_BATCH_SCAN_SQL,
     "snake_case_columns": SNAKE_CASE_COLUMNS_SQL,
     "text_date_export": TEXT_DATE_EXPORT_SQL,
     "index_documents": INDEX_DOCUMENTS_SQL,
