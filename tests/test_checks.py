@@ -112,8 +112,8 @@ def test_idempotent_index_survives_a_replay(spark, sf0001):
 
     work = session.new_work_dir(spark, "replay-index")
     src = lambda: topics.read_topic_table(spark, jobs.topic_path(sf0001), streaming=True)
-    stream_index.stream_index(src(), f"{work}/i", f"{work}/c1", with_ids=True)
-    stream_index.stream_index(src(), f"{work}/i", f"{work}/c2", with_ids=True)
+    stream_index.stream_index(src(), f"{work}/i", f"{work}/c1", with_ids=True, trigger="available_now")
+    stream_index.stream_index(src(), f"{work}/i", f"{work}/c2", with_ids=True, trigger="available_now")
     docs = index.read_index(spark, f"{work}/i")
     records = topics.topic_records(topics.read_topic_table(spark, jobs.topic_path(sf0001)))
     assert docs.count() == records.count() == docs.select("id").distinct().count()

@@ -119,20 +119,20 @@ def test_stream_archive_equals_batch_and_resumes(spark, sf001, scratch):
     tagged.filter("_early").drop("_early").write.parquet(f"{scratch}/t/part=1")
     src = lambda: topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true")
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    run1 = stream_archive.stream_archive(src(), out, ckpt)
+    run1 = stream_archive.stream_archive(src(), out, ckpt, trigger="available_now")
     tagged.filter("not _early").drop("_early").write.parquet(f"{scratch}/t/part=2")
-    run2 = stream_archive.stream_archive(src(), out, ckpt)
-    run3 = stream_archive.stream_archive(src(), out, ckpt)
+    run2 = stream_archive.stream_archive(src(), out, ckpt, trigger="available_now")
+    run3 = stream_archive.stream_archive(src(), out, ckpt, trigger="available_now")
     batch = avro.decode_events(recs.select("value"))
     assert run1.events + run2.events == batch.count() and run3.events == 0
     assert same_multiset(archive.read_archive(spark, out), batch)
     with pytest.raises(ValueError):
-        stream_archive.stream_archive(src(), out, f"{scratch}/fresh")
+        stream_archive.stream_archive(src(), out, f"{scratch}/fresh", trigger="available_now")
 
 
 def test_stream_hourly_counts_equal_batch(spark, sf001, scratch):
     src = topics.read_topic_table(spark, jobs.topic_path(sf001), streaming=True)
-    monitors.hourly_counts(src, f"{scratch}/o", f"{scratch}/c")
+    monitors.hourly_counts(src, f"{scratch}/o", f"{scratch}/c", trigger="available_now")
     got = read_latest_batch(spark, f"{scratch}/o", monitors.HOURLY_SCHEMA)
     want = reports.events_per_hour(avro.decode_events(topics.topic_records(records(spark, sf001)).select("value")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -147,7 +147,7 @@ def brute_retries(spark, recs):
 
 def test_stream_dedup_matches_brute_force(spark, sf001, scratch):
     src = topics.read_topic_table(spark, jobs.topic_path(sf001), streaming=True)
-    dedup.stream_without_retries(src, f"{scratch}/o", f"{scratch}/c")
+    dedup.stream_without_retries(src, f"{scratch}/o", f"{scratch}/c", trigger="available_now")
     got = spark.read.schema(archive.INCREMENTAL_SCHEMA).parquet(f"{scratch}/o").select("topic", "partition", "offset")
     want = brute_retries(spark, topics.topic_records(records(spark, sf001)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -197,8 +197,8 @@ def test_bulk_lines_keep_action_and_document_together(spark, sf0001):
 def test_stream_monitors_equal_batch_reports(spark, sf001, scratch):
     recs = topics.topic_records(records(spark, sf001))
     src = lambda: topics.read_topic_table(spark, jobs.topic_path(sf001), streaming=True)
-    monitors.throughput(src(), f"{scratch}/t", f"{scratch}/tc")
-    monitors.late_events(src(), f"{scratch}/l", f"{scratch}/lc")
+    monitors.throughput(src(), f"{scratch}/t", f"{scratch}/tc", trigger="available_now")
+    monitors.late_events(src(), f"{scratch}/l", f"{scratch}/lc", trigger="available_now")
     got_t = read_latest_batch(spark, f"{scratch}/t", monitors.THROUGHPUT_SCHEMA)
     got_l = read_latest_batch(spark, f"{scratch}/l", monitors.LAG_SCHEMA)
     want_t = topic_reports.throughput_per_interval(recs)
@@ -209,10 +209,10 @@ def test_stream_monitors_equal_batch_reports(spark, sf001, scratch):
 
 def test_stream_quarantine_equals_batch(spark, odd, scratch):
     src = topics.read_topic_table(spark, jobs.topic_path(odd), streaming=True)
-    stream_archive.stream_quarantine(src, f"{scratch}/a", f"{scratch}/q", f"{scratch}/c", jobs.STAGING_TOPIC)
+    stream_archive.stream_quarantine(src, f"{scratch}/a", f"{scratch}/q", f"{scratch}/c", jobs.STAGING_TOPIC, trigger="available_now")
     stream_archive.stream_quarantine(
         topics.read_topic_table(spark, jobs.topic_path(odd), streaming=True),
-        f"{scratch}/a", f"{scratch}/q", f"{scratch}/c", jobs.STAGING_TOPIC,
+        f"{scratch}/a", f"{scratch}/q", f"{scratch}/c", jobs.STAGING_TOPIC, trigger="available_now"
     )
     got = spark.read.parquet(f"{scratch}/q").select(*archive.QUARANTINE_COLUMNS)
     recs = topics.topic_records(records(spark, odd), jobs.STAGING_TOPIC)
@@ -242,9 +242,9 @@ def test_stream_from_latest_skips_the_backlog_but_not_later_records(spark, sf001
     src = lambda: topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true")
     snap = lambda: topics.read_topic_table(spark, f"{scratch}/t", recursiveFileLookup="true")
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    first = stream_archive.stream_archive(src(), out, ckpt, starting_offsets="latest", snapshot=snap())
+    first = stream_archive.stream_archive(src(), out, ckpt, starting_offsets="latest", snapshot=snap(), trigger="available_now")
     tagged.filter("not _early").drop("_early").write.parquet(f"{scratch}/t/part=2")
-    second = stream_archive.stream_archive(src(), out, ckpt, starting_offsets="latest", snapshot=snap())
+    second = stream_archive.stream_archive(src(), out, ckpt, starting_offsets="latest", snapshot=snap(), trigger="available_now")
     late = tagged.filter("not _early")
     assert first.events == 0 and second.events == late.count()
     assert same_multiset(archive.read_archive(spark, out), avro.decode_events(late.select("value")))

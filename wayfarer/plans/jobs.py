@@ -536,21 +536,21 @@ def _stream_dirs(spark, name):
 def stream_archive_job(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     """Stream the topic from its beginning into a Parquet folder, then read it back."""
     _, out, ckpt = _stream_dirs(spark, "stream-archive")
-    stream_archive.stream_archive(_records(spark, tables_dir, streaming=True), out, ckpt, topic)
+    stream_archive.stream_archive(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return archive.read_archive(spark, out)
 
 
 def stream_quarantine_bad_payloads(spark, tables_dir, topic: str = STAGING_TOPIC):
     work, _, ckpt = _stream_dirs(spark, "stream-quarantine")
     stream_archive.stream_quarantine(
-        _records(spark, tables_dir, streaming=True), f"{work}/archive", f"{work}/quarantine", ckpt, topic
+        _records(spark, tables_dir, streaming=True), f"{work}/archive", f"{work}/quarantine", ckpt, topic, trigger="available_now"
     )
     return spark.read.parquet(f"{work}/quarantine").select(*archive.QUARANTINE_COLUMNS)
 
 
 def stream_events_per_hour(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     _, out, ckpt = _stream_dirs(spark, "stream-hourly")
-    monitors.hourly_counts(_records(spark, tables_dir, streaming=True), out, ckpt, topic)
+    monitors.hourly_counts(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return monitors_result(spark, out, monitors.HOURLY_SCHEMA)
 
 
@@ -562,38 +562,38 @@ def monitors_result(spark, out, schema_):
 
 def stream_events_per_hour_watermarked(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     _, out, ckpt = _stream_dirs(spark, "stream-hourly-final")
-    monitors.hourly_counts_watermarked(_records(spark, tables_dir, streaming=True), out, ckpt, topic)
+    monitors.hourly_counts_watermarked(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return spark.read.schema(monitors.HOURLY_SCHEMA).parquet(out)
 
 
 def stream_throughput_per_second(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     _, out, ckpt = _stream_dirs(spark, "stream-throughput")
-    monitors.throughput(_records(spark, tables_dir, streaming=True), out, ckpt, topic)
+    monitors.throughput(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return monitors_result(spark, out, monitors.THROUGHPUT_SCHEMA)
 
 
 def stream_late_event_monitor(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     _, out, ckpt = _stream_dirs(spark, "stream-lateness")
-    monitors.late_events(_records(spark, tables_dir, streaming=True), out, ckpt, topic)
+    monitors.late_events(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return monitors_result(spark, out, monitors.LAG_SCHEMA)
 
 
 def stream_dedup_retries(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     _, out, ckpt = _stream_dirs(spark, "stream-dedup")
-    dedup.stream_without_retries(_records(spark, tables_dir, streaming=True), out, ckpt, topic)
+    dedup.stream_without_retries(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return spark.read.schema(archive.INCREMENTAL_SCHEMA).parquet(out)
 
 
 def stream_index_job(spark, tables_dir, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event"):
     work, _, ckpt = _stream_dirs(spark, "stream-index")
-    stream_index.stream_index(_records(spark, tables_dir, streaming=True), f"{work}/index", ckpt, index_name, topic)
+    stream_index.stream_index(_records(spark, tables_dir, streaming=True), f"{work}/index", ckpt, index_name, topic, trigger="available_now")
     return index.read_index(spark, f"{work}/index").drop("id")
 
 
 def stream_index_idempotent(spark, tables_dir, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event"):
     work, _, ckpt = _stream_dirs(spark, "stream-index-ids")
     stream_index.stream_index(
-        _records(spark, tables_dir, streaming=True), f"{work}/index", ckpt, index_name, topic, with_ids=True
+        _records(spark, tables_dir, streaming=True), f"{work}/index", ckpt, index_name, topic, with_ids=True, trigger="available_now"
     )
     return index.read_index(spark, f"{work}/index")
 
@@ -604,7 +604,7 @@ def per_row_cluster_recommendations(spark, tables_dir, topic: str = topics.MAIN_
     work, out, ckpt = _stream_dirs(spark, "stream-recommend")
     models.fit_cluster_model(_events(spark, tables_dir)).save(f"{work}/model")
     model = models.ClusterModel.load(spark, f"{work}/model")
-    stream_recommend.recommend_stream(_records(spark, tables_dir, streaming=True), model, out, ckpt, topic)
+    stream_recommend.recommend_stream(_records(spark, tables_dir, streaming=True), model, out, ckpt, topic, trigger="available_now")
     return spark.read.schema(stream_recommend.RECOMMENDATION_SCHEMA).parquet(out)
 
 

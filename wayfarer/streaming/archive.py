@@ -56,7 +56,7 @@ def stream_archive(
     output: str,
     checkpoint: str,
     topic: str = topics.MAIN_TOPIC,
-    trigger: str | None = "available_now",
+    trigger: str | None = None,
     query_name: str | None = None,
     wait: bool = True,
     starting_offsets: str | dict = "earliest",
@@ -105,7 +105,7 @@ def stream_quarantine(
     quarantine_dir: str,
     checkpoint: str,
     topic: str,
-    trigger: str | None = "available_now",
+    trigger: str | None = None,
 ) -> StreamingQuery:
     """Stream a topic: decodable events to the archive, the other records
     (status, payload hex) to a quarantine. One query and one checkpoint feed

@@ -101,7 +101,7 @@ def drop_retries(records: DataFrame, window_ms: int = 3_600_000, lateness: str =
 
 
 def stream_without_retries(records: DataFrame, output: str, checkpoint: str,
-                           topic: str = topics.MAIN_TOPIC, trigger: str | None = "available_now",
+                           topic: str = topics.MAIN_TOPIC, trigger: str | None = None,
                            wait: bool = True) -> StreamingQuery:
     """Archive a topic stream without producer retries: positions plus the 24 fields."""
     kept = drop_retries(topics.topic_records(records, topic))

@@ -31,7 +31,7 @@ def stream_index(
     index: str = "events/event",
     topic: str = topics.MAIN_TOPIC,
     with_ids: bool = False,
-    trigger: str | None = "available_now",
+    trigger: str | None = None,
     wait: bool = True,
 ) -> tuple[StreamingQuery, StreamCounter]:
     """Index a topic stream: one document per record, with position ids if asked.

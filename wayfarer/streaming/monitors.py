@@ -58,7 +58,7 @@ def _start_complete(agg: DataFrame, output: str, checkpoint: str, trigger: str |
 
 
 def hourly_counts(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-                  trigger: str | None = "available_now", wait: bool = True) -> StreamingQuery:
+                  trigger: str | None = None, wait: bool = True) -> StreamingQuery:
     """Events per UTC hour of event time, updated as events (late ones too) arrive."""
     events = decode_events(topics.topic_records(records, topic).select("value"))
     agg = events.groupBy(utc_hour(F.col("dateTime")).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
@@ -67,7 +67,7 @@ def hourly_counts(records: DataFrame, output: str, checkpoint: str, topic: str =
 
 def hourly_counts_watermarked(records: DataFrame, output: str, checkpoint: str,
                               topic: str = topics.MAIN_TOPIC, delay: str = "2 hours",
-                              trigger: str | None = "available_now", wait: bool = True) -> StreamingQuery:
+                              trigger: str | None = None, wait: bool = True) -> StreamingQuery:
     """Hourly counts emitted once per hour when the watermark (``delay`` behind
     the latest event time) passes its end; events older than the watermark
     are dropped. Appends to a Parquet folder."""
@@ -91,7 +91,7 @@ def hourly_counts_watermarked(records: DataFrame, output: str, checkpoint: str,
 
 
 def throughput(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-               interval_seconds: int = 1, trigger: str | None = "available_now",
+               interval_seconds: int = 1, trigger: str | None = None,
                wait: bool = True) -> StreamingQuery:
     """Records per epoch-aligned window of record time, and records per second."""
     recs = topics.topic_records(records, topic)
@@ -106,7 +106,7 @@ def throughput(records: DataFrame, output: str, checkpoint: str, topic: str = to
 
 
 def late_events(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-                trigger: str | None = "available_now", wait: bool = True) -> StreamingQuery:
+                trigger: str | None = None, wait: bool = True) -> StreamingQuery:
     """Per UTC hour of arrival: records, late and early events, largest and smallest lag."""
     decoded = decode_events(topics.topic_records(records, topic), keep=["timestamp"])
     agg = lag_columns(decoded).groupBy("hour").agg(*lag_aggregates())

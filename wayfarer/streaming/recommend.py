@@ -40,7 +40,7 @@ def serving_tables(model: ClusterModel) -> tuple[DataFrame, DataFrame]:
 
 
 def recommend_stream(records: DataFrame, model: ClusterModel, output: str, checkpoint: str,
-                     topic: str = topics.MAIN_TOPIC, trigger: str | None = "available_now",
+                     topic: str = topics.MAIN_TOPIC, trigger: str | None = None,
                      wait: bool = True) -> StreamingQuery:
     """Five clusters for every search (not booking) event of a topic stream."""
     spark = records.sparkSession
