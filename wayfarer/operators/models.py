@@ -186,11 +186,14 @@ def propensity_features(events: DataFrame) -> DataFrame:
     )
 
 
-FEATURES = ["f_mobile", "f_package", "f_nights", "f_ahead", "f_hour", "f_weekday", "f_distance",
-            "f_no_distance"] + [f"f_{c}" for c in PROPENSITY_INPUTS]
+# Features the classifier uses: device, package, channel, party and stay.
+# Location ids and distance carried no booking signal on the archive and only
+# let the trees overfit when training data is small.
+FEATURES = ["f_mobile", "f_package", "f_channel", "f_nights", "f_ahead",
+            "f_srchAdultsCnt", "f_srchChildrenCnt", "f_srchRmCnt"]
 
 
-def fit_propensity(train: DataFrame, iterations: int = 40, depth: int = 5, seed: int = 7) -> PipelineModel:
+def fit_propensity(train: DataFrame, iterations: int = 30, depth: int = 3, seed: int = 7) -> PipelineModel:
     """Gradient-boosted trees on the search features, label ``isBooking``."""
     data = propensity_features(train).withColumn("label", F.col("isBooking").cast("double"))
     pipeline = Pipeline(
