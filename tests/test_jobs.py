@@ -248,3 +248,29 @@ def test_stream_from_latest_skips_the_backlog_but_not_later_records(spark, sf001
     late = tagged.filter("not _early")
     assert first.events == 0 and second.events == late.count()
     assert same_multiset(archive.read_archive(spark, out), avro.decode_events(late.select("value")))
+
+
+def test_failed_incremental_run_changes_nothing(spark, sf0001, scratch):
+    recs = topics.topic_records(records(spark, sf0001))
+    recs.write.parquet(f"{scratch}/t/part=1")
+    read = lambda: topics.read_topic_table(spark, f"{scratch}/t", recursiveFileLookup="true")
+    archive.archive_increment(spark, read(), f"{scratch}/a", f"{scratch}/p")
+    before = archive.read_increments(spark, f"{scratch}/a", f"{scratch}/p").count()
+    saved_before = archive._saved_positions(spark, f"{scratch}/p", topics.MAIN_TOPIC)
+    # A later record whose payload is cut short, made up for the test.
+    broken = recs.filter((F.col("partition") == 0)).orderBy(F.col("offset").desc()).limit(1).select(
+        "key", F.substring("value", 1, 3).alias("value"), "topic", "partition",
+        (F.col("offset") + 1).alias("offset"), "timestamp", "timestampType",
+    )
+    broken.write.parquet(f"{scratch}/t/part=2")
+    with pytest.raises(Exception):
+        archive.archive_increment(spark, read(), f"{scratch}/a", f"{scratch}/p")
+    assert archive.read_increments(spark, f"{scratch}/a", f"{scratch}/p").count() == before
+    assert archive._saved_positions(spark, f"{scratch}/p", topics.MAIN_TOPIC) == saved_before
+
+
+def test_coalesced_archive_has_at_most_n_files(spark, sf001, scratch):
+    events = spark.read.parquet(f"{sf001}/hotel_events.parquet").repartition(9)
+    archive.write_archive(events, f"{scratch}/c", files=2)
+    assert len(session.data_files(spark, f"{scratch}/c")) <= 2
+    assert same_multiset(archive.read_archive(spark, f"{scratch}/c"), events)
