@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer import session
 from wayfarer.functions.schema import TOPIC_COLUMNS, TOPIC_SCHEMA
 
 MAIN_TOPIC = "hotel-events"
@@ -164,9 +165,11 @@ def consumer_lag(records: DataFrame, positions: Mapping[int, int]) -> DataFrame:
     offsets and pending records are aggregated together; the positions are a
     literal map expression, bounded by the number of partitions.
     """
-    pos_map = F.create_map(*[x for p, o in positions.items() for x in (F.lit(int(p)), F.lit(int(o)))]) \
-        if positions else F.create_map().cast("map<int,bigint>")
-    saved = F.try_element_at(pos_map, F.col("partition")) if positions else F.lit(None).cast("bigint")
+    if positions:
+        pairs = [x for p, o in positions.items() for x in (F.lit(int(p)), F.lit(int(o)).cast("bigint"))]
+        saved = F.try_element_at(F.create_map(*pairs), F.col("partition"))
+    else:
+        saved = F.lit(None).cast("bigint")
     per = records.select("partition", "offset", saved.alias("saved")).groupBy("partition").agg(
         F.min("offset").alias("first_offset"),
         (F.max("offset") + 1).alias("end_offset"),
@@ -195,8 +198,6 @@ def stream_start(spark: SparkSession, snapshot: DataFrame, checkpoint: str,
     is skipped. Partitions unknown at the start are read from their first
     offset. Returns None when the stream starts at the beginning.
     """
-    from wayfarer import session
-
     saved_path = f"{checkpoint.rstrip('/')}/starting_offsets.json"
     text = session.read_text(spark, saved_path)
     if text is None:
