@@ -256,3 +256,12 @@ def archive_overlap(archive: DataFrame, legacy: DataFrame) -> DataFrame:
         F.count_if(F.col("a") & F.col("l")).alias("both"),
     )
     return wide.unpivot([], OVERLAP_STATUSES, "status", "events")
+
+
+def booking_lead_time(events: DataFrame) -> DataFrame:
+    """Events and bookings per lead time: days from the UTC event date to check-in
+    (negative when the requested check-in lies in the past)."""
+    lead = F.datediff("srchCi", utc_date(F.col("dateTime")))
+    return events.groupBy(lead.alias("lead_days")).agg(F.count(F.lit(1)).alias("events"), _bookings()).withColumn(
+        "booking_rate", F.col("bookings") / F.col("events")
+    )

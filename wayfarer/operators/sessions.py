@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfarer.functions.time import utc_date
+
 
 def sessionize(
     events: DataFrame,
@@ -76,3 +78,11 @@ def sessionize(
         F.col("bookings").cast("bigint"),
         "destinations",
     )
+
+
+def session_conversion_by_day(sessions: DataFrame) -> DataFrame:
+    """Per UTC day of session start: sessions, sessions with a booking, and their share."""
+    return sessions.groupBy(utc_date(F.col("session_start")).alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("bookings") > 0).alias("booked_sessions"),
+    ).withColumn("conversion", F.col("booked_sessions") / F.col("sessions"))

@@ -131,6 +131,15 @@ def sessionize_user_events(spark, tables_dir, gap_minutes: int = 30):
     return sessions.sessionize(_events(spark, tables_dir), gap_seconds=gap_minutes * 60)
 
 
+def booking_lead_time(spark, tables_dir):
+    return reports.booking_lead_time(_events(spark, tables_dir))
+
+
+def session_conversion_by_day(spark, tables_dir, gap_minutes: int = 30):
+    events = _events(spark, tables_dir)
+    return sessions.session_conversion_by_day(sessions.sessionize(events, gap_seconds=gap_minutes * 60))
+
+
 def legacy_vs_archive_overlap(spark, tables_dir):
     typed = schema.from_text_dates(_legacy(spark, tables_dir))
     complete = F.lit(True)
@@ -870,7 +879,23 @@ SELECT window_start, window_start + INTERVAL 1 SECOND AS window_end, count(*) AS
 FROM w GROUP BY 1
 """
 
+BOOKING_LEAD_TIME_SQL = f"""
+SELECT CAST(srchCi - {_DAY} AS INT) AS lead_days, count(*) AS events,
+       count(*) FILTER (WHERE isBooking) AS bookings, count(*) FILTER (WHERE isBooking) / count(*) AS booking_rate
+FROM hotel_events GROUP BY 1
+"""
+
+SESSION_CONVERSION_BY_DAY_SQL = f"""
+WITH sessions AS ({SESSIONIZE_USER_EVENTS_SQL})
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE bookings > 0) AS booked_sessions,
+       count(*) FILTER (WHERE bookings > 0) / count(*) AS conversion
+FROM sessions GROUP BY 1
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "booking_lead_time": BOOKING_LEAD_TIME_SQL,
+    "session_conversion_by_day": SESSION_CONVERSION_BY_DAY_SQL,
     "events_per_hour": EVENTS_PER_HOUR_SQL,
     "events_per_hour_for_day": EVENTS_PER_HOUR_FOR_DAY_SQL,
     "current_hour_count": CURRENT_HOUR_COUNT_SQL,
