@@ -12,7 +12,7 @@ from wayfarer.plans import archive, index, jobs
 from wayfarer.sources import topics
 from wayfarer.streaming import archive as stream_archive
 from wayfarer.streaming import dedup, monitors
-from wayfarer.streaming.common import read_latest_batch
+from wayfarer.streaming.common import read_latest_rows
 
 
 def same_multiset(a, b):
@@ -133,7 +133,7 @@ def test_stream_archive_equals_batch_and_resumes(spark, sf001, scratch):
 def test_stream_hourly_counts_equal_batch(spark, sf001, scratch):
     src = topics.read_topic_table(spark, jobs.topic_path(sf001), streaming=True)
     monitors.hourly_counts(src, f"{scratch}/o", f"{scratch}/c", trigger="available_now")
-    got = read_latest_batch(spark, f"{scratch}/o", monitors.HOURLY_SCHEMA)
+    got = read_latest_rows(spark, f"{scratch}/o", monitors.HOURLY_SCHEMA, ["hour"])
     want = reports.events_per_hour(avro.decode_events(topics.topic_records(records(spark, sf001)).select("value")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -199,8 +199,8 @@ def test_stream_monitors_equal_batch_reports(spark, sf001, scratch):
     src = lambda: topics.read_topic_table(spark, jobs.topic_path(sf001), streaming=True)
     monitors.throughput(src(), f"{scratch}/t", f"{scratch}/tc", trigger="available_now")
     monitors.late_events(src(), f"{scratch}/l", f"{scratch}/lc", trigger="available_now")
-    got_t = read_latest_batch(spark, f"{scratch}/t", monitors.THROUGHPUT_SCHEMA)
-    got_l = read_latest_batch(spark, f"{scratch}/l", monitors.LAG_SCHEMA)
+    got_t = read_latest_rows(spark, f"{scratch}/t", monitors.THROUGHPUT_SCHEMA, ["window_start"])
+    got_l = read_latest_rows(spark, f"{scratch}/l", monitors.LAG_SCHEMA, ["hour"])
     want_t = topic_reports.throughput_per_interval(recs)
     want_l = topic_reports.event_lag_report(recs)
     for got, want in ((got_t, want_t), (got_l, want_l)):

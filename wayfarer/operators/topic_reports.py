@@ -85,16 +85,21 @@ def lag_columns(decoded: DataFrame) -> DataFrame:
     return decoded.select(utc_hour(F.col("timestamp")).alias("hour"), lag.alias("lag"))
 
 
-def lag_aggregates():
+def lag_aggregates_of(lag) -> list:
+    """Records, late and early counts, and lag extremes, for a lag column in ms."""
     return [
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("lag") > LATE_MS).alias("late"),
-        F.count_if(F.col("lag") < -LATE_MS).alias("early"),
-        F.max("lag").alias("max_lag_ms"),
-        F.min("lag").alias("min_lag_ms"),
+        F.count_if(lag > LATE_MS).alias("late"),
+        F.count_if(lag < -LATE_MS).alias("early"),
+        F.max(lag).alias("max_lag_ms"),
+        F.min(lag).alias("min_lag_ms"),
     ]
 
 
+def lag_aggregates():
+    return lag_aggregates_of(F.col("lag"))
+
+
 def event_lag_report(records: DataFrame) -> DataFrame:
     """Delay between event time and record time per UTC hour of record time."""
     decoded = decode_events(records, keep=["timestamp"])

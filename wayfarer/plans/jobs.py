@@ -560,7 +560,7 @@ def stream_quarantine_bad_payloads(spark, tables_dir, topic: str = STAGING_TOPIC
 def stream_events_per_hour(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     _, out, ckpt = _stream_dirs(spark, "stream-hourly")
     monitors.hourly_counts(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
-    return stream_common.read_latest_batch(spark, out, monitors.HOURLY_SCHEMA)
+    return stream_common.read_latest_rows(spark, out, monitors.HOURLY_SCHEMA, ["hour"])
 
 
 def stream_events_per_hour_watermarked(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
@@ -572,13 +572,13 @@ def stream_events_per_hour_watermarked(spark, tables_dir, topic: str = topics.MA
 def stream_throughput_per_second(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     _, out, ckpt = _stream_dirs(spark, "stream-throughput")
     monitors.throughput(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
-    return stream_common.read_latest_batch(spark, out, monitors.THROUGHPUT_SCHEMA)
+    return stream_common.read_latest_rows(spark, out, monitors.THROUGHPUT_SCHEMA, ["window_start"])
 
 
 def stream_late_event_monitor(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     _, out, ckpt = _stream_dirs(spark, "stream-lateness")
     monitors.late_events(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
-    return stream_common.read_latest_batch(spark, out, monitors.LAG_SCHEMA)
+    return stream_common.read_latest_rows(spark, out, monitors.LAG_SCHEMA, ["hour"])
 
 
 def stream_dedup_retries(spark, tables_dir, topic: str = topics.MAIN_TOPIC):

@@ -92,7 +92,7 @@ def finish(spark: SparkSession, query: StreamingQuery, counter: StreamingQueryLi
             spark.streams.removeListener(counter)
 
 
-# Snapshot sink: complete-mode results written per batch -------------------
+# Per-batch sinks ------------------------------------------------------------
 
 
 def write_batch_once(df: DataFrame, path: str, batch_id: int, mode: str = "append") -> None:
@@ -105,20 +105,23 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, mode: str = "appen
     df.write.mode(mode).parquet(target)
 
 
-def read_latest_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The last committed batch of a snapshot folder (a complete-mode result)."""
-    batches = sorted(d for d in session.list_dirs(spark, path) if d.startswith("batch="))
-    for name in reversed(batches):
-        target = f"{path.rstrip('/')}/{name}"
-        if session.exists(spark, f"{target}/_SUCCESS"):
-            return spark.read.schema(schema).parquet(target)
-    return spark.createDataFrame([], schema)
-
-
 def snapshot_sink(path: str):
-    """foreachBatch function keeping each batch's complete result."""
+    """foreachBatch function keeping each batch's output (a complete result,
+    or the rows an update-mode query changed) in its own folder."""
 
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch_once(df, path, batch_id)
 
     return sink
+
+
+def read_latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current result of an update-mode query kept by :func:`snapshot_sink`:
+    for each key, the row from the latest committed batch that changed it."""
+    if not session.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
+    rows = spark.read.schema(with_batch).parquet(path)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*[f.name for f in schema.fields])

@@ -1,11 +1,14 @@
 """Live counters over a topic stream: hourly events, throughput, lateness.
 
-Counters whose late input must still update old buckets run in complete mode
-with checkpointed state; each batch's complete result is kept as a snapshot
-(:func:`wayfarer.streaming.common.snapshot_sink`). State holds one row per
-bucket (hour or second of time), so it grows with the time covered, not with
-the number of events. The watermarked variant finalises each hour once and
-keeps no state for closed hours.
+Counters run in update mode with checkpointed state: each micro-batch writes
+only the buckets it changed (:func:`wayfarer.streaming.common.snapshot_sink`),
+and a reader keeps, per bucket, the row of the latest batch
+(:func:`wayfarer.streaming.common.read_latest_rows`). State holds one row per
+bucket (hour or second), so it grows with the time covered, not with the
+number of events. Event-time hourly counts keep every hour, because events
+days late must still count; counters over record time, which is nearly in
+order, expire buckets behind a watermark. The watermarked hourly variant
+finalises each hour once and appends it.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wayfarer.functions.avro import decode_events
-from wayfarer.functions.time import utc_hour, utc_window
-from wayfarer.operators.topic_reports import lag_aggregates, lag_columns
+from wayfarer.functions.time import utc_hour
+from wayfarer.operators.topic_reports import lag_aggregates_of
 from wayfarer.sources import topics
 from wayfarer.streaming.common import finish, snapshot_sink, with_trigger
 
@@ -44,10 +47,10 @@ LAG_SCHEMA = T.StructType(
 )
 
 
-def _start_complete(agg: DataFrame, output: str, checkpoint: str, trigger: str | None,
-                    wait: bool) -> StreamingQuery:
+def _start_updates(agg: DataFrame, output: str, checkpoint: str, trigger: str | None,
+                   wait: bool) -> StreamingQuery:
     w = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .foreachBatch(snapshot_sink(output))
         .option("checkpointLocation", checkpoint)
     )
@@ -62,7 +65,7 @@ def hourly_counts(records: DataFrame, output: str, checkpoint: str, topic: str =
     """Events per UTC hour of event time, updated as events (late ones too) arrive."""
     events = decode_events(topics.topic_records(records, topic).select("value"))
     agg = events.groupBy(utc_hour(F.col("dateTime")).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
-    return _start_complete(agg, output, checkpoint, trigger, wait)
+    return _start_updates(agg, output, checkpoint, trigger, wait)
 
 
 def hourly_counts_watermarked(records: DataFrame, output: str, checkpoint: str,
@@ -91,23 +94,35 @@ def hourly_counts_watermarked(records: DataFrame, output: str, checkpoint: str,
 
 
 def throughput(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-               interval_seconds: int = 1, trigger: str | None = None,
+               interval_seconds: int = 1, lateness: str = "1 hour", trigger: str | None = None,
                wait: bool = True) -> StreamingQuery:
-    """Records per epoch-aligned window of record time, and records per second."""
-    recs = topics.topic_records(records, topic)
-    start = utc_window(F.col("timestamp"), interval_seconds)
+    """Records per epoch-aligned window of record time, and records per second.
+
+    Windows more than ``lateness`` behind the latest record time are final
+    and leave the state; records that far behind are dropped.
+    """
+    recs = topics.topic_records(records, topic).withWatermark("timestamp", lateness)
+    start = F.window("timestamp", f"{interval_seconds} seconds").start
     agg = recs.groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("records")).select(
         "window_start",
         (F.col("window_start") + F.make_interval(secs=F.lit(interval_seconds))).alias("window_end"),
         "records",
         F.round(F.col("records") / F.lit(float(interval_seconds)), 2).alias("throughput"),
     )
-    return _start_complete(agg, output, checkpoint, trigger, wait)
+    return _start_updates(agg, output, checkpoint, trigger, wait)
 
 
 def late_events(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-                trigger: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Per UTC hour of arrival: records, late and early events, largest and smallest lag."""
-    decoded = decode_events(topics.topic_records(records, topic), keep=["timestamp"])
-    agg = lag_columns(decoded).groupBy("hour").agg(*lag_aggregates())
-    return _start_complete(agg, output, checkpoint, trigger, wait)
+                lateness: str = "2 hours", trigger: str | None = None, wait: bool = True) -> StreamingQuery:
+    """Per UTC hour of arrival: records, late and early events, largest and smallest lag.
+
+    Hours of record time more than ``lateness`` behind the latest record are
+    final and leave the state.
+    """
+    recs = topics.topic_records(records, topic).withWatermark("timestamp", lateness)
+    decoded = decode_events(recs, keep=["timestamp"])
+    agg = (
+        decoded.groupBy(F.window("timestamp", "1 hour").start.alias("hour"))
+        .agg(*lag_aggregates_of(F.unix_millis("timestamp") - F.unix_millis("dateTime")))
+    )
+    return _start_updates(agg, output, checkpoint, trigger, wait)
