@@ -107,14 +107,16 @@ def read_by_day(spark: SparkSession, path: str) -> DataFrame:
 
 # Versioned archives -------------------------------------------------------
 
-CURRENT = "_CURRENT"
+POINTERS = "_versions"
 
 
 def write_version(df: DataFrame, root: str, files: int | None = None, repartition: int | None = None) -> str:
     """Write a new version folder under ``root`` and make it current.
 
-    The pointer file is replaced only after the data is committed, so a
-    reader resolving it sees either the old or the new version, whole.
+    A version becomes current when a new numbered pointer file naming it is
+    created in ``_versions``, after its data is committed. Pointer files are
+    only ever created, never overwritten, so a reader resolving the highest
+    number sees either the old or the new version, whole.
     """
     spark = df.sparkSession
     name = f"v={uuid.uuid4().hex[:16]}"
@@ -122,14 +124,18 @@ def write_version(df: DataFrame, root: str, files: int | None = None, repartitio
     if repartition is not None:
         df = df.repartition(repartition)
     write_archive(df, path, files=files)
-    session.write_text(spark, f"{root.rstrip('/')}/{CURRENT}", name)
+    pointers = session.list_files(spark, f"{root.rstrip('/')}/{POINTERS}")
+    number = max((int(p) for p in pointers), default=0) + 1
+    session.write_text(spark, f"{root.rstrip('/')}/{POINTERS}/{number:012d}", name)
     return path
 
 
 def current_version(spark: SparkSession, root: str) -> str:
-    name = session.read_text(spark, f"{root.rstrip('/')}/{CURRENT}")
-    if not name:
+    pointers = session.list_files(spark, f"{root.rstrip('/')}/{POINTERS}")
+    if not pointers:
         raise FileNotFoundError(f"{root} has no current version")
+    latest = max(pointers, key=int)
+    name = session.read_text(spark, f"{root.rstrip('/')}/{POINTERS}/{latest}")
     return f"{root.rstrip('/')}/{name.strip()}"
 
 

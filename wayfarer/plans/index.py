@@ -44,7 +44,10 @@ def ensure_index(spark: SparkSession, root: str, index: str) -> bool:
     if session.exists(spark, path):
         return False
     _, doc_type = split_index(index)
-    session.write_text(spark, path, mapping_json(doc_type))
+    try:
+        session.write_text(spark, path, mapping_json(doc_type))
+    except FileExistsError:
+        return False
     return True
 
 

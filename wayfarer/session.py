@@ -49,7 +49,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a hidden sibling, then rename."""
+    """Create a small text file atomically: write a hidden sibling, then
+    rename it into place. Fails if the file already exists, so two writers
+    racing for the same name cannot both succeed."""
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
@@ -58,10 +60,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(f"{path} already exists")
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files directly in a folder (none if it is missing)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [
+        s.getPath().getName()
+        for s in fs.listStatus(p)
+        if s.isFile() and not s.getPath().getName().startswith((".", "_"))
+    ]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
