@@ -66,5 +66,9 @@ def recommend_stream(records: DataFrame, model: ClusterModel, output: str, check
     )
     query = with_trigger(w, trigger).start()
     if wait:
-        finish(spark, query)
+        try:
+            finish(spark, query)
+        finally:
+            by_context.unpersist()
+            by_dest.unpersist()
     return query
