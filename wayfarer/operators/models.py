@@ -2,10 +2,11 @@
 
 Cluster recommender. The fitted model is a set of count tables: for each
 level of context (destination with hotel country and market, destination
-alone, hotel market alone) the weighted events per (context, cluster), with
-bookings counting more than searches. A search's score for a cluster mixes
-the cluster's share at each level; the model serves the top five, filled up
-from the overall most popular clusters. Fitting is a few aggregations, and
+alone, hotel market alone) the weighted events per (context, cluster);
+bookings and searches carry their own weights. A search's score for a
+cluster mixes the cluster's share at each level, the destination level
+weighing most; the model serves the top five, filled up from the overall
+most popular clusters. Fitting is a few aggregations, and
 recommendations are computed once per distinct context present in the
 requests, then joined to the requests - so serving a stream of searches is a
 stream-static join, with no per-event model evaluation.
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from wayfarer.functions.time import utc_date
 from wayfarer.operators.sequence import top_k_per_group
 
-# Context levels of the recommender with their mixing weights.
+# Context levels of the recommender with their mixing weights. On the archive
+# the cluster depends mostly on the destination; finer contexts only refine.
 LEVELS: list[tuple[str, tuple[str, ...], float]] = [
     ("dest_market", ("srchDestinationId", "hotelCountry", "hotelMarket"), 0.3),
     ("dest", ("srchDestinationId",), 1.0),
