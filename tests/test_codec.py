@@ -59,6 +59,7 @@ def statuses(payloads):
 
 
 def test_fault_kinds():
+    # Corrupted payloads made up for the test from the canonical datum.
     good = bytes.fromhex(GOLDEN)
     bad_bool = bytearray(good)
     bad_bool[16] = 2  # the isMobile byte of the canonical datum
@@ -70,6 +71,7 @@ def test_fault_kinds():
 
 
 def test_two_datums_decode_to_the_first():
+    # Two datums back to back, made up for the test.
     two = bytes.fromhex(GOLDEN) + encode_rows([with_field(CANONICAL, "siteName", 99)])[0].as_py()
     fields, status = avro.decode_arrays(pa.array([two]))
     assert avro.STATUS_NAMES[status[0]] == "extra_bytes" and fields["siteName"][0] == 1
@@ -128,6 +130,7 @@ def test_round_trip_is_exact(ints, ms, days, dist, flags):
 
 
 def test_spark_decode_fails_on_a_bad_payload(spark):
+    # A truncated payload between two good ones, made up for the test.
     good = bytes.fromhex(GOLDEN)
     df = spark.createDataFrame([(0, good), (1, good[:5]), (2, good)], "offset long, value binary")
     with pytest.raises(Exception, match="truncated"):
