@@ -274,3 +274,39 @@ def test_coalesced_archive_has_at_most_n_files(spark, sf001, scratch):
     archive.write_archive(events, f"{scratch}/c", files=2)
     assert len(session.data_files(spark, f"{scratch}/c")) <= 2
     assert same_multiset(archive.read_archive(spark, f"{scratch}/c"), events)
+
+
+def test_retry_state_carries_across_batches(spark, scratch):
+    import datetime as dt
+
+    # Made-up topic records: repeated payloads spread over three files, read
+    # one file per micro-batch, so decisions depend on state kept between them.
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    minutes = {
+        b"a": [0, 50, 100, 170, 230.5],
+        b"b": [10, 70, 130.0001],
+        b"c": [5],
+        b"hot": [i * 7 for i in range(40)],
+    }
+    rows = []
+    offset = 0
+    for payload, times in minutes.items():
+        for m in times:
+            rows.append((None, payload, "t", 0, offset, base + dt.timedelta(minutes=m), 0))
+            offset += 1
+    rows.sort(key=lambda r: r[5])
+    df = spark.createDataFrame(rows, topics.TOPIC_SCHEMA)
+    cut1, cut2 = base + dt.timedelta(minutes=60), base + dt.timedelta(minutes=150)
+    df.filter(F.col("timestamp") < cut1).coalesce(1).write.parquet(f"{scratch}/t/part=1")
+    df.filter((F.col("timestamp") >= cut1) & (F.col("timestamp") < cut2)).coalesce(1).write.parquet(f"{scratch}/t/part=2")
+    df.filter(F.col("timestamp") >= cut2).coalesce(1).write.parquet(f"{scratch}/t/part=3")
+    src = topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true",
+                                  maxFilesPerTrigger=1)
+    kept = dedup.drop_retries(src, buckets=4)
+    q = (kept.writeStream.format("parquet").option("path", f"{scratch}/o")
+         .option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/o").select("topic", "partition", "offset")
+    want = brute_retries(spark, df)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.count() == 7

@@ -2,19 +2,19 @@
 
 A record is a retry when another record of the topic carries a byte-identical
 payload, a record time at most ``window`` earlier (or equal), and a smaller
-(timestamp, partition, offset). Equivalently, sorting one payload's records by
-(timestamp, partition, offset), a record is a retry when its predecessor is at
-most ``window`` older.
+(timestamp, partition, offset). Each record therefore *covers* the times
+[its time, its time + window] against later copies; a record is a retry when
+a copy earlier in (timestamp, partition, offset) order covers its time.
 
 State is keyed by a hash bucket of the payload, not by the payload itself, so
 each micro-batch calls Python once per busy bucket and works on whole pandas
-columns, instead of once per distinct payload. A bucket's state keeps the
-positions (and bytes) of records whose time is no older than the watermark
-minus ``window``: older records can no longer be the predecessor of a record
-that is still to come within ``window``. Records arriving behind the
-watermark (``lateness`` behind the latest record time) are dropped by Spark.
-Decisions are final when a payload's records arrive in time order, which is
-how producer retries arrive.
+columns. Per payload the state keeps the union of the coverages seen, as
+disjoint intervals (with the position that starts each); an interval whose
+end is behind the watermark can cover nothing still to come and is dropped.
+A payload repeated without pause, however hot, holds one interval. Records
+behind the watermark (``lateness`` behind the latest record time) are dropped
+by Spark. Decisions are final when a payload's copies arrive in time order,
+as producer retries do.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ _STATE = T.StructType(
     [
         T.StructField("value", T.ArrayType(T.BinaryType()), True),
         T.StructField("ts", T.ArrayType(T.LongType()), True),
-        T.StructField("part", T.ArrayType(T.IntegerType()), True),
+        T.StructField("part", T.ArrayType(T.LongType()), True),
         T.StructField("off", T.ArrayType(T.LongType()), True),
+        T.StructField("end", T.ArrayType(T.LongType()), True),
     ]
 )
 
@@ -56,27 +57,38 @@ def _retry_filter(window_ms: int):
             state.remove()
             return
         new = pd.concat(list(batches), ignore_index=True)
-        fresh = pd.DataFrame(
+        items = pd.DataFrame(
             {"value": new["value"].map(bytes), "ts": new["ts"].astype("int64"),
              "partition": new["partition"].astype("int64"), "offset": new["offset"].astype("int64"),
-             "row": range(len(new))}
+             "end": new["ts"].astype("int64") + window_ms, "row": range(len(new))}
         )
         if state.exists:
-            v, ts, part, off = state.get
-            old = pd.DataFrame({"value": [bytes(x) for x in v], "ts": list(ts), "partition": list(part),
-                                "offset": list(off), "row": -1})
-            fresh = pd.concat([old.astype({"ts": "int64", "partition": "int64", "offset": "int64"}), fresh],
+            v, ts, part, off, end = state.get
+            held = pd.DataFrame({"value": [bytes(x) for x in v], "ts": list(ts), "partition": list(part),
+                                 "offset": list(off), "end": list(end), "row": -1})
+            items = pd.concat([held.astype({c: "int64" for c in ("ts", "partition", "offset", "end")}), items],
                               ignore_index=True)
-        fresh = fresh.sort_values(["value", "ts", "partition", "offset"], kind="mergesort", ignore_index=True)
-        same = fresh["value"].eq(fresh["value"].shift(1))
-        retry = same & (fresh["ts"] - fresh["ts"].shift(1) <= window_ms)
-        kept_rows = fresh.loc[(fresh["row"] >= 0) & ~retry, "row"].to_numpy()
-        watermark = state.getCurrentWatermarkMs()
-        recent = fresh[fresh["ts"] >= watermark - window_ms]
-        state.update(
-            (recent["value"].tolist(), recent["ts"].tolist(), recent["partition"].tolist(), recent["offset"].tolist())
+        items = items.sort_values(["value", "ts", "partition", "offset"], kind="mergesort", ignore_index=True)
+        # Furthest time covered by the copies before each item, within its payload.
+        covered = items.groupby("value", sort=False)["end"].cummax()
+        before = covered.groupby(items["value"], sort=False).shift(1)
+        retry = before.notna() & (before >= items["ts"])
+        kept_rows = items.loc[(items["row"] >= 0) & ~retry, "row"].to_numpy()
+        # Merge the coverages into disjoint intervals and drop finished ones.
+        starts = (before.isna() | (before < items["ts"])).cumsum()
+        merged = items.groupby(starts, sort=False).agg(
+            value=("value", "first"), ts=("ts", "first"), partition=("partition", "first"),
+            offset=("offset", "first"), end=("end", "max"),
         )
-        state.setTimeoutTimestamp(int(fresh["ts"].max()) + window_ms)
+        merged = merged[merged["end"] >= state.getCurrentWatermarkMs()]
+        if len(merged):
+            state.update(
+                (merged["value"].tolist(), merged["ts"].tolist(), merged["partition"].tolist(),
+                 merged["offset"].tolist(), merged["end"].tolist())
+            )
+            state.setTimeoutTimestamp(int(merged["end"].max()))
+        else:
+            state.remove()
         if len(kept_rows):
             yield new.iloc[sorted(kept_rows)][["topic", "partition", "offset", "value"]]
 
