@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from wayfarer import session
 from wayfarer.functions import avro, documents, schema
 from wayfarer.operators import models, reports, sessions, sketches, topic_reports
+from wayfarer.operators.joins import join_lookup
 from wayfarer.operators.messages import message_envelope
 from wayfarer.plans import archive, index, publish
 from wayfarer.sources import topics
@@ -507,11 +508,8 @@ def hotel_cluster_prediction(spark, tables_dir):
     model = models.ClusterModel.load(spark, model_dir)
     recs = models.recommend(model, evaluation)
     base = models.baseline_recommend(train, evaluation)
-    scored = (
-        evaluation.select(*models.CONTEXT, "hotelCluster")
-        .join(recs, models.CONTEXT, "left")
-        .join(base.withColumnRenamed("clusters", "base"), "srchDestinationId", "left")
-    )
+    scored = join_lookup(evaluation.select(*models.CONTEXT, "hotelCluster"), recs, models.CONTEXT, "left")
+    scored = join_lookup(scored, base.withColumnRenamed("clusters", "base"), "srchDestinationId", "left")
     return scored.agg(
         F.count(F.lit(1)).alias("eval_rows"),
         F.coalesce(F.avg(models.average_precision(F.col("clusters"), F.col("hotelCluster"))), F.lit(0.0)).alias(

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wayfarer.functions.avro import decode_events
+from wayfarer.operators.joins import join_lookup
 from wayfarer.operators.models import CONTEXT, ClusterModel, _popular_list, recommend
 from wayfarer.sources import topics
 from wayfarer.streaming.common import finish, with_trigger
@@ -50,13 +51,12 @@ def recommend_stream(records: DataFrame, model: ClusterModel, output: str, check
     overall = _popular_list(model.popular).first()["_fill"][:5]
     events = decode_events(topics.topic_records(records, topic), keep=["topic", "partition", "offset"])
     searches = events.filter(~F.col("isBooking"))
-    served = (
-        searches.join(by_context, CONTEXT, "left")
-        .join(by_dest, "srchDestinationId", "left")
-        .select(
-            "topic", "partition", "offset", "srchDestinationId",
-            F.coalesce("clusters", "dest_clusters", F.array(*[F.lit(int(c)) for c in overall])).alias("clusters"),
-        )
+    # Static sides are checked for size; a streaming join gets no run-time
+    # skew handling, so a hot destination is best served from a broadcast.
+    served = join_lookup(searches, by_context, CONTEXT, "left")
+    served = join_lookup(served, by_dest, "srchDestinationId", "left").select(
+        "topic", "partition", "offset", "srchDestinationId",
+        F.coalesce("clusters", "dest_clusters", F.array(*[F.lit(int(c)) for c in overall])).alias("clusters"),
     )
     w = (
         served.writeStream.format("parquet")
