@@ -32,12 +32,14 @@ def message_envelope(events: DataFrame, topic: str, partitions: int = 3,
                      keep: list[str] | tuple = ()) -> DataFrame:
     """Encode each event and address it to ``topic`` as a keyless message.
 
-    Numbering uses per-task counts (no sort, no shuffle of the rows); the
-    input must be deterministic, such as a table scan.
+    Rows are numbered before encoding: the numbering's counting pass then
+    reads no columns at all, and the codec runs once. Numbering uses
+    per-task counts (no sort, no shuffle of the rows); the input must be
+    deterministic, such as a table scan.
     """
-    encoded = encode_events(events, keep=list(keep))
-    numbered = dense_sequence(encoded)
-    return address(numbered, topic, partitions)
+    numbered = dense_sequence(events)
+    encoded = encode_events(numbered, keep=list(keep) + ["seq"])
+    return address(encoded, topic, partitions)
 
 
 def as_topic_records(messages: DataFrame, timestamp: Column | None = None) -> DataFrame:

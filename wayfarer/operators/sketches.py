@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer import session
+
 
 def _shrink(keys: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
     if len(keys) <= k:
@@ -78,11 +80,13 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     Guarantees, with ``n`` rows: every key with at least ``share * n`` rows is
     returned; none with fewer than ``share * n / 2``; each returned count is
     at least the true count and at most the true count plus ``share * n / 2``.
-    The data is read once: the totals ride along as a keyless summary row,
-    and the scalar subqueries reuse the same shuffle.
+    The data is read once: each task's summary (at most ``k + 1`` rows, the
+    totals riding along as a keyless row) is checkpointed, and the merge and
+    the totals read that small table.
     """
     k = math.ceil(2.0 / share)
     parts = df.select(F.col(column).cast("bigint").alias(column)).mapInArrow(_summarise(column, k), _SUMMARY)
+    parts = session.checkpointed(parts)
     merged = parts.groupBy("key").agg(
         F.sum("estimate").alias("estimate"), F.sum("slack").alias("slack"), F.sum("rows").alias("rows")
     )
