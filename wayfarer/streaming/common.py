@@ -95,14 +95,20 @@ def finish(spark: SparkSession, query: StreamingQuery, counter: StreamingQueryLi
 # Per-batch sinks ------------------------------------------------------------
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id: int, mode: str = "append") -> None:
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch={batch_id:012d}"
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int, mode: str = "append") -> bool:
     """Write one micro-batch to ``path/batch=<id>`` unless that batch already
-    committed (a replay after a restart), giving exactly-once output."""
+    committed (a replay after a restart), giving exactly-once output.
+    Returns whether it wrote."""
     spark = df.sparkSession
-    target = f"{path.rstrip('/')}/batch={batch_id:012d}"
+    target = batch_folder(path, batch_id)
     if session.exists(spark, f"{target}/_SUCCESS"):
-        return
+        return False
     df.write.mode(mode).parquet(target)
+    return True
 
 
 def snapshot_sink(path: str):

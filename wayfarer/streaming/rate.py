@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayfarer.functions.avro import encode_events
 from wayfarer.functions.generate import event_columns
 from wayfarer.operators.messages import address, as_topic_records
-from wayfarer.streaming.common import write_batch_once
+from wayfarer.streaming.common import batch_folder, write_batch_once
 
 
 def rate_limited_events(spark: SparkSession, n: int, per_batch: int, seed: int, anchor_ms: int,
@@ -62,10 +62,13 @@ def run_rate_limited(
         if topic is not None:
             messages = address(encode_events(df, keep=["id"]).withColumnRenamed("id", "seq"), topic, partitions)
             df = as_topic_records(messages, F.current_timestamp())
-        rows = df.count()
-        if rows:
-            write_batch_once(df, output, batch_id)
-            written["rows"] += rows
+        # Rows are counted while they are written, not in a second pass.
+        obs = Observation(f"rows-{batch_id}")
+        if write_batch_once(df.observe(obs, F.count(F.lit(1)).alias("rows")), output, batch_id):
+            rows = int(obs.get.get("rows", 0))
+        else:
+            rows = spark.read.parquet(batch_folder(output, batch_id)).count()
+        written["rows"] += rows
         if written["rows"] >= n or rows == 0:
             done.set()
 
