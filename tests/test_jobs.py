@@ -310,3 +310,17 @@ def test_retry_state_carries_across_batches(spark, scratch):
     want = brute_retries(spark, df)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == 7
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    from tests.helpers import spark_rows
+
+    names = ["events_per_hour", "daily_site_summary", "text_date_export", "text_date_import",
+             "top_destinations_per_day", "invalid_search_report", "index_documents", "booking_lead_time"]
+    utc = {n: spark_rows(getattr(jobs, n)(spark, odd)) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for n in names:
+            assert spark_rows(getattr(jobs, n)(spark, odd)) == utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -126,18 +126,37 @@ def restore_negative_zero(df: DataFrame) -> DataFrame:
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 TEXT_DATE_FORMAT = "yyyy-MM-dd"
 _TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+_TIME_SHAPE_GROUPS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{3}))?$"
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def _floor_div(c: Column, unit: int) -> Column:
+    return ((c - F.pmod(c, F.lit(unit))) / F.lit(unit)).cast("bigint")
+
+
+def utc_text(c: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSS`` of a timestamp in UTC, whatever the session time zone."""
+    from wayfarer.functions.time import MICROS_PER_DAY, utc_date
+
+    of_day = F.pmod(F.unix_micros(c), F.lit(MICROS_PER_DAY))
+    return F.format_string(
+        "%s %02d:%02d:%02d.%03d",
+        F.date_format(utc_date(c), TEXT_DATE_FORMAT),
+        _floor_div(of_day, 3_600_000_000),
+        F.pmod(_floor_div(of_day, 60_000_000), F.lit(60)),
+        F.pmod(_floor_div(of_day, 1_000_000), F.lit(60)),
+        F.pmod(_floor_div(of_day, 1_000), F.lit(1000)),
+    )
+
+
 def to_text_dates(df: DataFrame) -> DataFrame:
     """Convert typed events to the text-date variant.
 
-    ``dateTime`` becomes ``yyyy-MM-dd HH:mm:ss.SSS`` in the session time zone
-    (UTC in every job here), the stay dates ``yyyy-MM-dd`` and the float
-    distance widens exactly to double.
+    ``dateTime`` becomes ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, the stay dates
+    ``yyyy-MM-dd`` and the float distance widens exactly to double.
     """
     replace = {
-        "dateTime": F.date_format("dateTime", TEXT_TIME_FORMAT),
+        "dateTime": utc_text(F.col("dateTime")),
         "srchCi": F.date_format("srchCi", TEXT_DATE_FORMAT),
         "srchCo": F.date_format("srchCo", TEXT_DATE_FORMAT),
         DISTANCE: F.col(DISTANCE).cast("double"),
@@ -146,16 +165,23 @@ def to_text_dates(df: DataFrame) -> DataFrame:
 
 
 def parse_text_time(c: Column) -> Column:
-    """Strict parse of an event time string; null when it does not fit.
+    """Strict parse of a UTC event time string; null when it does not fit.
 
     Accepts ``yyyy-MM-dd HH:mm:ss`` with optional ``.SSS`` and a space or
-    ``T`` separator, after trimming white space. Impossible calendar days
-    give null.
+    ``T`` separator, after trimming white space. Impossible calendar days and
+    times give null. The fields are assembled in UTC, so the result does not
+    depend on the session time zone.
     """
     s = F.trim(c)
-    norm = F.regexp_replace(s, "T", " ")
-    norm = F.when(F.length(norm) == 19, F.concat(norm, F.lit(".000"))).otherwise(norm)
-    return F.when(s.rlike(_TIME_SHAPE), F.try_to_timestamp(norm, F.lit(TEXT_TIME_FORMAT)))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(s, _TIME_SHAPE_GROUPS, i).try_cast("int")
+
+    millis = F.coalesce(part(7), F.lit(0))
+    thousandths = (part(6) * F.lit(1000) + millis).cast("decimal(12,0)")
+    seconds = (thousandths / F.lit(1000).cast("decimal(4,0)")).try_cast("decimal(8,6)")
+    made = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), seconds, F.lit("UTC"))
+    return F.when(s.rlike(_TIME_SHAPE) & (part(6) < 60), made)
 
 
 def parse_text_date(c: Column) -> Column:

@@ -170,8 +170,8 @@ PROPENSITY_INPUTS = [
 
 
 def propensity_features(events: DataFrame) -> DataFrame:
-    """Numeric features of a search: its fields, stay length, days ahead, hour
-    and weekday, and the distance with a missing-value flag."""
+    """Numeric features of a search: its fields, stay length, days ahead, and
+    the distance with a missing-value flag."""
     d = F.col("origDestinationDistance")
     finite = ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
     return events.select(
@@ -180,8 +180,6 @@ def propensity_features(events: DataFrame) -> DataFrame:
         F.col("isPackage").cast("double").alias("f_package"),
         F.datediff("srchCo", "srchCi").cast("double").alias("f_nights"),
         F.datediff("srchCi", utc_date(F.col("dateTime"))).cast("double").alias("f_ahead"),
-        F.hour("dateTime").cast("double").alias("f_hour"),
-        F.dayofweek("dateTime").cast("double").alias("f_weekday"),
         F.when(finite, d.cast("double")).otherwise(F.lit(-1.0)).alias("f_distance"),
         F.when(finite, F.lit(0.0)).otherwise(F.lit(1.0)).alias("f_no_distance"),
         *[F.col(c).cast("double").alias(f"f_{c}") for c in PROPENSITY_INPUTS],

@@ -35,12 +35,10 @@ EVAL_END = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    session.use_utc(spark)
     return session.table(spark, tables_dir, "hotel_events")
 
 
 def _legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    session.use_utc(spark)
     return session.table(spark, tables_dir, "legacy_events")
 
 
@@ -49,7 +47,6 @@ def topic_path(tables_dir: str) -> str:
 
 
 def _records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
-    session.use_utc(spark)
     return topics.read_topic_table(spark, topic_path(tables_dir), streaming=streaming)
 
 
@@ -427,7 +424,6 @@ def topic_sink(spark, tables_dir, topic: str = "hotel-events-copy", partitions:
 
 
 def _archive_stream(spark, tables_dir):
-    session.use_utc(spark)
     return (
         spark.readStream.schema(schema.EVENT_SCHEMA)
         .option("pathGlobFilter", "hotel_events.parquet")

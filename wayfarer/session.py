@@ -12,11 +12,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All event times, days and hours in this package are UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
