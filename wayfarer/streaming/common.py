@@ -57,6 +57,15 @@ class StreamCounter(StreamingQueryListener):
         with self._lock:
             self._seen[int(p.batchId)] = int(row[self.column] or 0)
 
+    def add_progress(self, progress: dict) -> None:
+        """Take a batch's metric from a progress report (``query.recentProgress``)."""
+        row = (progress.get("observedMetrics") or {}).get(self.metric)
+        if row is None:
+            return
+        value = row[self.column] if not isinstance(row, dict) else row.get(self.column)
+        with self._lock:
+            self._seen.setdefault(int(progress["batchId"]), int(value or 0))
+
     def onQueryIdle(self, event) -> None:
         pass
 
@@ -81,12 +90,11 @@ def finish(spark: SparkSession, query: StreamingQuery, counter: StreamingQueryLi
     """Block until the query ends, rethrowing its failure; then drop the listener."""
     try:
         query.awaitTermination()
-        # Progress events are delivered asynchronously after the last batch.
-        if counter is not None:
-            for _ in range(50):
-                if query.lastProgress is None or int(query.lastProgress["batchId"]) in counter._seen:
-                    break
-                threading.Event().wait(0.1)
+        # Listener events arrive asynchronously; the query's own recent
+        # progress fills in any batch whose event has not arrived yet.
+        if isinstance(counter, StreamCounter):
+            for progress in query.recentProgress:
+                counter.add_progress(progress)
     finally:
         if counter is not None:
             spark.streams.removeListener(counter)
