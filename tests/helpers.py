@@ -26,7 +26,8 @@ def rows_of(records):
 
 def duckdb_rows(sql, tables_dir, tables=("hotel_events", "legacy_events", "topic_messages")):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone away from UTC: the statements must state UTC themselves.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return rows_of(con.execute(sql).fetchall())
