@@ -324,3 +324,23 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
             assert spark_rows(getattr(jobs, n)(spark, odd)) == utc[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_typed_events_reads_text_and_zoneless_times_as_utc(spark, odd):
+    from wayfarer.functions.schema import typed_events
+
+    events = spark.read.parquet(f"{odd}/hotel_events.parquet").filter(F.year("dateTime").between(1000, 9999))
+    # Written in a session five and a half hours east of UTC, so wall-clock
+    # texts and zone-less values are that much ahead of the instants.
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        text = events.withColumn("dateTime", F.date_format("dateTime", "yyyy-MM-dd HH:mm:ss.SSS"))
+        zoneless = events.withColumn("dateTime", F.col("dateTime").cast("timestamp_ntz"))
+        shifted = events.withColumn("dateTime", F.col("dateTime") + F.expr("INTERVAL 5 HOURS 30 MINUTES"))
+        assert same_multiset(typed_events(text), shifted)
+        assert same_multiset(typed_events(zoneless), shifted)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    broken = events.limit(3).withColumn("dateTime", F.lit("2026-02-30 10:00:00"))
+    with pytest.raises(Exception, match="unparseable time in event field dateTime"):
+        typed_events(broken).collect()

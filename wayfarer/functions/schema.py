@@ -65,20 +65,38 @@ def event_columns() -> list[Column]:
     return [F.col(c) for c in EVENT_COLUMNS]
 
 
+def _utc_fields_timestamp(c: Column) -> Column:
+    """A zone-less timestamp read as UTC wall-clock time (its fields, not the
+    session time zone, decide the instant)."""
+    micros = F.second(c).cast("decimal(12,0)") * F.lit(1_000_000) + F.date_format(c, "SSSSSS").cast("decimal(12,0)")
+    secs = (micros / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(8,6)")
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit("UTC"))
+
+
 def typed_events(df: DataFrame) -> DataFrame:
     """Give a table the 24 event fields in wire order and type, failing on nulls.
 
     The input may hold the fields in any order, as wider or text types, and
     with extra columns; extras are dropped. Casts run under the session's ANSI
-    setting, so a value that does not fit raises instead of changing. A null in
-    any field raises an error that names the field.
+    setting, so a value that does not fit raises instead of changing. Text
+    and zone-less times are read as UTC. A null in any field, or a text time
+    that does not parse, raises an error that names the field.
     """
     cols = []
     for name, dtype in EVENT_FIELDS:
         c = F.col(name)
+        source = df.schema[name].dataType
+        if isinstance(dtype, T.TimestampType) and isinstance(source, T.StringType):
+            typed = parse_text_time(c)
+            checked = F.when(typed.isNull(), F.raise_error(F.lit(f"unparseable time in event field {name}")))
+            value = checked.otherwise(typed)
+        elif isinstance(dtype, T.TimestampType) and isinstance(source, T.TimestampNTZType):
+            value = _utc_fields_timestamp(c)
+        else:
+            value = c.cast(dtype)
         cols.append(
             F.when(c.isNull(), F.raise_error(F.lit(f"null value in event field {name}")))
-            .otherwise(c.cast(dtype))
+            .otherwise(value)
             .alias(name)
         )
     return df.select(*cols)
