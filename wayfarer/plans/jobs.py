@@ -46,6 +46,16 @@ def topic_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/topic_messages.parquet"
 
 
+def _event_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive, checked to have the event record's names, types and order;
+    generated events take this shape."""
+    events = _events(spark, tables_dir)
+    shape = [(f.name, f.dataType) for f in events.schema.fields]
+    if shape != [(f.name, f.dataType) for f in schema.EVENT_SCHEMA.fields]:
+        raise ValueError(f"the archive does not have the event record's shape: {shape}")
+    return events
+
+
 def _records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
     return topics.read_topic_table(spark, topic_path(tables_dir), streaming=streaming)
 
@@ -211,7 +221,7 @@ def message_envelope_job(spark, tables_dir, topic: str = topics.MAIN_TOPIC, part
 
 def generate_events(spark, tables_dir, seed: int = 42, anchor_ms: int = 1_772_755_200_123):
     """As many generated events as the archive holds, shaped like its rows."""
-    n = _events(spark, tables_dir).count()
+    n = _event_shape(spark, tables_dir).count()
     return publish.generate_events(spark, n, seed, anchor_ms)
 
 
@@ -362,7 +372,7 @@ def publish_events_job(spark, tables_dir, seed: int = 42, anchor_ms: int = 1_772
     With ``per_interval`` set, at most that many events are published per
     ``interval``, through a paced stream; otherwise in one batch write.
     """
-    n = _events(spark, tables_dir).count()
+    n = _event_shape(spark, tables_dir).count()
     output = session.new_work_dir(spark, "topic")
     if per_interval:
         rate.run_rate_limited(spark, f"{output}/data", f"{output}/checkpoint", n, per_interval, interval,
@@ -391,6 +401,7 @@ BENCHMARK_SCHEMA = T.StructType(
 def benchmark_archive_5m(spark, tables_dir, n: int = 5_000_000, partitions: int = 3):
     """Publish ``n`` generated events shaped like the archive's rows to a
     3-partition topic, archive it in batch, and report counts, time and size."""
+    _event_shape(spark, tables_dir)
     run = publish.benchmark_archive(spark, session.new_work_dir(spark, "benchmark"), n, partitions)
     per = topics.end_offsets(publish.read_topic_path(spark, run.topic_path))
     return per.select(
@@ -607,7 +618,7 @@ def per_row_cluster_recommendations(spark, tables_dir, topic: str = topics.MAIN_
 
 def rate_limited_stream(spark, tables_dir, batches: int = 4, interval: str = "2 seconds", seed: int = 42):
     """Generate as many events as the archive holds in ``batches`` paced micro-batches."""
-    n = _events(spark, tables_dir).count()
+    n = _event_shape(spark, tables_dir).count()
     per_batch = max(1, -(-n // batches))
     work, out, ckpt = _stream_dirs(spark, "rate")
     rate.run_rate_limited(spark, out, ckpt, n, per_batch, interval, seed)
