@@ -21,7 +21,8 @@ DEFAULT_MAX_ROWS = 2_000_000
 def join_lookup(big: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner",
                 max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``lookup``, broadcasting ``lookup`` only when it has
-    at most ``max_rows`` rows."""
+    at most ``max_rows`` rows. Counting evaluates ``lookup``, so pass a
+    materialised table (cached or checkpointed) when it is costly to build."""
     if lookup.count() <= max_rows:
         return big.join(F.broadcast(lookup), on, how)
     return big.join(lookup, on, how)

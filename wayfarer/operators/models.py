@@ -27,6 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfarer import session
 from wayfarer.functions.time import utc_date
 from wayfarer.operators.sequence import top_k_per_group
 
@@ -64,13 +65,33 @@ def _weight() -> Column:
 
 
 def fit_cluster_model(train: DataFrame) -> ClusterModel:
-    """Weighted (context, cluster) shares at each level, and the top clusters overall."""
+    """Weighted (context, cluster) shares at each level, and the top clusters overall.
+
+    All levels come from one scan: a grouping-sets aggregation counts every
+    level (and the overall cluster popularity) at once, with partial
+    aggregation before the shuffle. The counts - one row per context and
+    cluster, far fewer than training rows - are materialised once and split
+    by level.
+    """
+    keys = sorted({k for _, level_keys, _ in LEVELS for k in level_keys})
+    sets = [list(level_keys) + ["hotelCluster"] for _, level_keys, _ in LEVELS] + [["hotelCluster"]]
+    counts = train.groupingSets(sets, *keys, "hotelCluster").agg(
+        F.sum(_weight()).alias("w"),
+        F.count(F.lit(1)).alias("events"),
+        F.grouping_id().alias("_set"),
+    )
+    counts = session.checkpointed(counts)
+    gid = {}
+    for name, level_keys, _ in LEVELS:
+        absent = [k for k in keys if k not in level_keys]
+        gid[name] = sum(1 << (len(keys) - i) for i, k in enumerate(keys) if k in absent)
     tables = {}
-    for name, keys, _ in LEVELS:
-        counts = train.groupBy(*keys, "hotelCluster").agg(F.sum(_weight()).alias("w"))
-        total = Window.partitionBy(*keys)
-        tables[name] = counts.withColumn("share", F.col("w") / F.sum("w").over(total)).drop("w")
-    popular = train.groupBy("hotelCluster").agg(F.count(F.lit(1)).alias("events"))
+    for name, level_keys, _ in LEVELS:
+        level = counts.filter(F.col("_set") == gid[name]).select(*level_keys, "hotelCluster", "w")
+        total = Window.partitionBy(*level_keys)
+        tables[name] = level.withColumn("share", F.col("w") / F.sum("w").over(total)).drop("w")
+    overall = sum(1 << (len(keys) - i) for i in range(len(keys)))
+    popular = counts.filter(F.col("_set") == overall).select("hotelCluster", "events")
     popular = top_k_per_group(
         popular.withColumn("_all", F.lit(0)), ["_all"],
         [F.col("events").desc(), F.col("hotelCluster").asc()], 2 * K, salt_buckets=1,

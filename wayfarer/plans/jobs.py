@@ -513,8 +513,10 @@ def hotel_cluster_prediction(spark, tables_dir):
     model_dir = session.new_work_dir(spark, "cluster-model")
     models.fit_cluster_model(train).save(model_dir)
     model = models.ClusterModel.load(spark, model_dir)
-    recs = models.recommend(model, evaluation)
-    base = models.baseline_recommend(train, evaluation)
+    # Both lookups are small (one row per context or destination requested);
+    # they are materialised once, then size-checked and joined.
+    recs = session.checkpointed(models.recommend(model, evaluation))
+    base = session.checkpointed(models.baseline_recommend(train, evaluation))
     scored = join_lookup(evaluation.select(*models.CONTEXT, "hotelCluster"), recs, models.CONTEXT, "left")
     scored = join_lookup(scored, base.withColumnRenamed("clusters", "base"), "srchDestinationId", "left")
     return scored.agg(
