@@ -928,6 +928,8 @@ REFERENCE_SQL: dict[str, str] = {
     "snake_case_columns": SNAKE_CASE_COLUMNS_SQL,
     "text_date_export": TEXT_DATE_EXPORT_SQL,
     "index_documents": INDEX_DOCUMENTS_SQL,
+    "archive_to_index_backfill": INDEX_DOCUMENTS_SQL,
+    "index_stream_sink": INDEX_DOCUMENTS_SQL,
     "archive_partitioned_by_day": ARCHIVE_PARTITIONED_BY_DAY_SQL,
     "coalesce_partitions": TYPED_EVENTS_SQL,
     "topic_batch_scan": TOPIC_BATCH_SCAN_SQL,
