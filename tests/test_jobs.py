@@ -153,10 +153,12 @@ def test_stream_dedup_matches_brute_force(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_retry_dedup_archive_keeps_one_per_payload(spark, sf001):
+def test_retry_dedup_archive_keeps_the_first_copy_of_each_payload(spark, sf001):
     recs = topics.topic_records(records(spark, sf001))
-    kept = topic_reports.retry_dedup(recs)
-    assert kept.count() == recs.select("value").distinct().count()
+    kept = topic_reports.retry_dedup(recs).select("topic", "partition", "offset")
+    first = F.row_number().over(Window.partitionBy("value").orderBy("timestamp", "partition", "offset"))
+    want = recs.withColumn("_n", first).filter("_n = 1").select("topic", "partition", "offset")
+    assert kept.exceptAll(want).count() == 0 and want.exceptAll(kept).count() == 0
 
 
 def test_typed_events_names_the_null_field(spark, odd):
