@@ -197,8 +197,9 @@ def archive_increment(
 ) -> ArchiveResult:
     """Archive the records after the positions saved by the last successful run.
 
-    The end offsets are fixed first (one row per partition), so records that
-    arrive during the run wait for the next one. Events are written to a new
+    Only records at or after the saved positions are read. The end offsets
+    are fixed first (one row per partition), so records that arrive during
+    the run wait for the next one. Events are written to a new
     run folder; the new positions are saved only after that write commits,
     and readers see only runs with saved positions. A failed run therefore
     leaves archive and positions as before, and a run with nothing new writes
@@ -206,6 +207,11 @@ def archive_increment(
     """
     recs = topics.topic_records(records, topic)
     saved, _ = _saved_positions(spark, positions_dir, topic)
+    # Only records at or after the saved positions are read: the offset
+    # bounds reach the scan, so row groups of earlier runs are skipped.
+    if saved:
+        newer = topics.offset_range_filter({p: (o, None) for p, o in saved.items()})
+        recs = recs.filter(newer | ~F.col("partition").isin(list(saved)))
     ends = {r["partition"]: (r["first_offset"], r["end_offset"]) for r in topics.end_offsets(recs).collect()}
     bounds = {}
     for p, (first, end) in ends.items():
@@ -214,7 +220,7 @@ def archive_increment(
             bounds[p] = (start, end)
     if not bounds:
         return ArchiveResult(archive_dir, 0)
-    batch = recs.filter(topics._range_predicate(bounds))
+    batch = recs.filter(topics.offset_range_filter(bounds))
     events = decode_events(batch, keep=POSITION_KEYS)
     observed, obs = count_while_writing(events)
     run = f"{len(_saved_positions(spark, positions_dir, topic)[1]) + 1:08d}-{uuid.uuid4().hex[:8]}"

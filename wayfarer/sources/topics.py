@@ -103,7 +103,7 @@ def end_offsets(records: DataFrame) -> DataFrame:
     )
 
 
-def _range_predicate(bounds: Mapping[int, tuple[int | None, int | None]]) -> Column | None:
+def offset_range_filter(bounds: Mapping[int, tuple[int | None, int | None]]) -> Column | None:
     """``(partition = p AND offset >= lo AND offset < hi) OR ...`` for the listed partitions."""
     clauses = []
     for p, (lo, hi) in bounds.items():
@@ -154,7 +154,7 @@ def read_from_offsets(records: DataFrame, starting: str | Mapping = "earliest")
         return records
     listed = list(bounds)
     keep_rest = ~F.col("partition").isin(listed)
-    return records.filter(_range_predicate(bounds) | keep_rest)
+    return records.filter(offset_range_filter(bounds) | keep_rest)
 
 
 def consumer_lag(records: DataFrame, positions: Mapping[int, int]) -> DataFrame:
@@ -216,4 +216,4 @@ def stream_start(spark: SparkSession, snapshot: DataFrame, checkpoint: str,
         positions = {int(p): int(o) for p, o in json.loads(text).items()}
     if not positions:
         return None
-    return _range_predicate({p: (o, None) for p, o in positions.items()}) | ~F.col("partition").isin(list(positions))
+    return offset_range_filter({p: (o, None) for p, o in positions.items()}) | ~F.col("partition").isin(list(positions))
