@@ -50,9 +50,13 @@ def publish_generated(spark: SparkSession, n: int, seed: int, anchor_ms: int, to
 
 
 def write_topic(messages: DataFrame, path: str, timestamp=None) -> None:
-    """Append messages to a topic table (Parquet with the topic record columns)."""
+    """Append messages to a topic table (Parquet with the topic record columns).
+
+    The table is partitioned by topic, so a reader of one topic lists and
+    reads only that topic's folder.
+    """
     ts = timestamp if timestamp is not None else F.current_timestamp()
-    as_topic_records(messages, ts).write.mode("append").parquet(path)
+    as_topic_records(messages, ts).write.mode("append").partitionBy("topic").parquet(path)
 
 
 def write_kafka(messages: DataFrame, brokers: str, options: dict | None = None) -> None:
@@ -62,7 +66,10 @@ def write_kafka(messages: DataFrame, brokers: str, options: dict | None = None)
 
 
 def read_topic_path(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    """A topic table written by :func:`write_topic`, in record column order."""
+    from wayfarer.functions.schema import TOPIC_COLUMNS
+
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path).select(*TOPIC_COLUMNS)
 
 
 def replay_archive(events: DataFrame, topic: str, output: str, partitions: int = 3) -> DataFrame:

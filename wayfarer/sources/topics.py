@@ -41,7 +41,8 @@ def read_topic_table(spark: SparkSession, path: str, streaming: bool = False, **
         reader = reader.option("pathGlobFilter", name)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.parquet(folder)
+    # A table partitioned by topic yields that column last; restore the order.
+    return reader.parquet(folder).select(*TOPIC_COLUMNS)
 
 
 def kafka_options(brokers: str, topic: str, starting_offsets: str = "earliest") -> dict[str, str]:
