@@ -445,6 +445,7 @@ def _archive_stream(spark, tables_dir):
 def topic_stream_scan(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
     """Follow the topic as a stream from its beginning; return every record the stream delivered."""
     _, out, ckpt = _stream_dirs(spark, "topic-stream")
+    stream_common.check_pairing(spark, out, ckpt)
     recs = topics.topic_records(_records(spark, tables_dir, streaming=True), topic)
     query = recs.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
     stream_common.finish(spark, query.trigger(availableNow=True).start())
@@ -454,6 +455,7 @@ def topic_stream_scan(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
 def parquet_stream_sink(spark, tables_dir, query_name: str = "archive_copy"):
     """Append a stream of events to a Parquet folder under a named query; return the folder."""
     _, out, ckpt = _stream_dirs(spark, "stream-sink")
+    stream_common.check_pairing(spark, out, ckpt)
     w = (
         _archive_stream(spark, tables_dir).writeStream.format("parquet").outputMode("append")
         .queryName(query_name).option("path", out).option("checkpointLocation", ckpt)

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfarer import session
 from wayfarer.functions.avro import DECODABLE, decode_events
 from wayfarer.plans.archive import QUARANTINE_COLUMNS, split_payloads
 from wayfarer.functions.schema import EVENT_COLUMNS
 from wayfarer.sources import topics
 from wayfarer.streaming.common import (
     StreamCounter,
+    check_pairing,
     finish,
     observe_count,
     run_counted,
@@ -40,17 +40,6 @@ class StreamRun:
         return self.counter.total
 
 
-def check_pairing(spark: SparkSession, output: str, checkpoint: str) -> None:
-    """Refuse an output folder with committed batches under a new checkpoint."""
-    has_output = session.exists(spark, f"{output.rstrip('/')}/_spark_metadata")
-    has_checkpoint = session.exists(spark, f"{checkpoint.rstrip('/')}/commits")
-    if has_output and not has_checkpoint:
-        raise ValueError(
-            f"{output} already holds batches of another checkpoint; resume with that "
-            "checkpoint or write to a new folder"
-        )
-
-
 def stream_archive(
     records: DataFrame,
     output: str,

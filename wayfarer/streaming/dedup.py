@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wayfarer.functions.avro import decode_events
 from wayfarer.sources import topics
-from wayfarer.streaming.common import finish, with_trigger
+from wayfarer.streaming.common import check_pairing, finish, with_trigger
 
 _OUT = T.StructType(
     [
@@ -116,6 +116,7 @@ def stream_without_retries(records: DataFrame, output: str, checkpoint: str,
                            topic: str = topics.MAIN_TOPIC, trigger: str | None = None,
                            wait: bool = True) -> StreamingQuery:
     """Archive a topic stream without producer retries: positions plus the 24 fields."""
+    check_pairing(records.sparkSession, output, checkpoint)
     kept = drop_retries(topics.topic_records(records, topic))
     events = decode_events(kept, keep=["topic", "partition", "offset"])
     w = (

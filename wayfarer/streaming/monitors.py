@@ -22,7 +22,7 @@ from wayfarer.functions.avro import decode_events
 from wayfarer.functions.time import utc_hour
 from wayfarer.operators.topic_reports import lag_aggregates_of
 from wayfarer.sources import topics
-from wayfarer.streaming.common import finish, snapshot_sink, with_trigger
+from wayfarer.streaming.common import check_pairing, finish, snapshot_sink, with_trigger
 
 HOURLY_SCHEMA = T.StructType(
     [T.StructField("hour", T.TimestampType(), True), T.StructField("events", T.LongType(), True)]
@@ -74,6 +74,7 @@ def hourly_counts_watermarked(records: DataFrame, output: str, checkpoint: str,
     """Hourly counts emitted once per hour when the watermark (``delay`` behind
     the latest event time) passes its end; events older than the watermark
     are dropped. Appends to a Parquet folder."""
+    check_pairing(records.sparkSession, output, checkpoint)
     events = decode_events(topics.topic_records(records, topic).select("value"))
     agg = (
         events.withWatermark("dateTime", delay)

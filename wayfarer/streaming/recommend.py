@@ -17,7 +17,7 @@ from wayfarer.functions.avro import decode_events
 from wayfarer.operators.joins import join_lookup
 from wayfarer.operators.models import CONTEXT, ClusterModel, _popular_list, recommend
 from wayfarer.sources import topics
-from wayfarer.streaming.common import finish, with_trigger
+from wayfarer.streaming.common import check_pairing, finish, with_trigger
 
 RECOMMENDATION_SCHEMA = T.StructType(
     [
@@ -45,6 +45,7 @@ def recommend_stream(records: DataFrame, model: ClusterModel, output: str, check
                      wait: bool = True) -> StreamingQuery:
     """Five clusters for every search (not booking) event of a topic stream."""
     spark = records.sparkSession
+    check_pairing(spark, output, checkpoint)
     by_context, by_dest = serving_tables(model)
     by_context = by_context.persist()
     by_dest = by_dest.persist()
