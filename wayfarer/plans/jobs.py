@@ -64,91 +64,113 @@ def _records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> D
 
 
 def events_per_hour(spark, tables_dir):
+    """Events per UTC hour of event time; hours without events have no row."""
     return reports.events_per_hour(_events(spark, tables_dir))
 
 
 def events_per_hour_for_day(spark, tables_dir, day: str = "2026-03-04"):
+    """The 24 hourly event counts of one UTC day, zero where none fell."""
     return reports.events_per_hour_for_day(_events(spark, tables_dir), day)
 
 
 def current_hour_count(spark, tables_dir, as_of: str = "2026-03-05T14:25:00+00:00"):
+    """Events from the start of the UTC hour holding ``as_of`` up to ``as_of``."""
     return reports.current_hour_count(_events(spark, tables_dir), as_of)
 
 
 def hourly_counts_by_type(spark, tables_dir):
+    """Hourly events split into bookings and searches, mobile and package."""
     return reports.hourly_counts_by_type(_events(spark, tables_dir))
 
 
 def daily_site_summary(spark, tables_dir):
+    """Per UTC day and site: events, bookings, distinct users and booking rate."""
     return reports.daily_site_summary(_events(spark, tables_dir))
 
 
 def booking_conversion_by_channel(spark, tables_dir):
+    """Share of events that are bookings per marketing channel and device."""
     return reports.booking_conversion_by_channel(_events(spark, tables_dir))
 
 
 def user_activity_summary(spark, tables_dir):
+    """Per user: events, bookings, destinations, first and last seen, mobile share."""
     return reports.user_activity_summary(_events(spark, tables_dir))
 
 
 def heavy_users(spark, tables_dir, share: float = 0.01):
+    """Users with at least ``share`` of all events, such as crawler accounts."""
     return reports.heavy_users(_events(spark, tables_dir), share)
 
 
 def approx_heavy_users(spark, tables_dir, share: float = 0.01):
+    """Heavy users found in one bounded-memory pass (Misra-Gries), with upper-bound counts."""
     return sketches.heavy_hitters(_events(spark, tables_dir), "userId", share)
 
 
 def top_destinations_per_day(spark, tables_dir, k: int = 10):
+    """The ``k`` most searched destinations of each UTC day."""
     return reports.top_destinations_per_day(_events(spark, tables_dir), k)
 
 
 def hotel_cluster_popularity(spark, tables_dir, k: int = 5):
+    """Per destination, the ``k`` hotel clusters with most events."""
     return reports.hotel_cluster_popularity(_events(spark, tables_dir), k)
 
 
 def destination_demand_by_checkin_week(spark, tables_dir):
+    """Searches, bookings and booked room nights per destination and check-in week."""
     return reports.destination_demand_by_checkin_week(_events(spark, tables_dir))
 
 
 def stay_length_distribution(spark, tables_dir):
+    """Events and bookings per requested stay length in nights."""
     return reports.stay_length_distribution(_events(spark, tables_dir))
 
 
 def invalid_search_report(spark, tables_dir):
+    """Events with implausible search values, counted per kind."""
     return reports.invalid_search_report(_events(spark, tables_dir))
 
 
 def duplicate_events_report(spark, tables_dir):
+    """Events present more than once with all 24 fields bitwise equal."""
     return reports.duplicate_events_report(_events(spark, tables_dir))
 
 
 def dedup_events(spark, tables_dir):
+    """The archive with exact duplicate events removed."""
     return reports.dedup_events(_events(spark, tables_dir))
 
 
 def approx_distinct_users_per_hour(spark, tables_dir):
+    """Exact events and approximate distinct users per UTC hour."""
     return reports.approx_distinct_users_per_hour(_events(spark, tables_dir))
 
 
 def distance_quantiles_approx(spark, tables_dir):
+    """Approximate median and 90th percentile of finite distances per hotel continent."""
     return reports.distance_quantiles_approx(_events(spark, tables_dir))
 
 
 def sessionize_user_events(spark, tables_dir, gap_minutes: int = 30):
+    """User sessions split by gaps of inactivity longer than ``gap_minutes``."""
     return sessions.sessionize(_events(spark, tables_dir), gap_seconds=gap_minutes * 60)
 
 
 def booking_lead_time(spark, tables_dir):
+    """Events, bookings and booking rate per day count from event date to check-in."""
     return reports.booking_lead_time(_events(spark, tables_dir))
 
 
 def session_conversion_by_day(spark, tables_dir, gap_minutes: int = 30):
+    """Sessions per UTC day of their start and the share that include a booking."""
     events = _events(spark, tables_dir)
     return sessions.session_conversion_by_day(sessions.sessionize(events, gap_seconds=gap_minutes * 60))
 
 
 def legacy_vs_archive_overlap(spark, tables_dir):
+    """Distinct events found only in the archive, only in the legacy export, or in both."""
     typed = schema.from_text_dates(_legacy(spark, tables_dir))
     complete = F.lit(True)
     for c in schema.EVENT_COLUMNS:
@@ -167,14 +189,17 @@ def typed_events(spark, tables_dir):
 
 
 def snake_case_columns(spark, tables_dir):
+    """The archive with snake-case column names."""
     return schema.snake_case(_events(spark, tables_dir))
 
 
 def text_date_export(spark, tables_dir):
+    """The archive in the text-date variant: string times and dates, double distance."""
     return schema.to_text_dates(_events(spark, tables_dir))
 
 
 def text_date_import(spark, tables_dir):
+    """The legacy export typed back to events; unparseable times and dates become null."""
     return schema.from_text_dates(_legacy(spark, tables_dir))
 
 
@@ -186,6 +211,7 @@ def index_documents(spark, tables_dir):
 
 
 def avro_encode(spark, tables_dir):
+    """Each archived event with its bare Avro datum."""
     return avro.with_payload(_events(spark, tables_dir).select(*schema.EVENT_COLUMNS))
 
 
@@ -214,6 +240,7 @@ def avro_round_trip(spark, tables_dir):
 
 
 def message_envelope_job(spark, tables_dir, topic: str = topics.MAIN_TOPIC, partitions: int = 3):
+    """Archived events encoded and addressed round-robin to a topic's partitions."""
     return message_envelope(_events(spark, tables_dir).select(*schema.EVENT_COLUMNS), topic, partitions).select(
         "topic", "key", "partition", "offset", "value"
     )
@@ -229,15 +256,18 @@ def generate_events(spark, tables_dir, seed: int = 42, anchor_ms: int = 1_772_75
 
 
 def topic_batch_scan(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """All records of one topic, every partition, the seven record columns."""
     return topics.topic_records(_records(spark, tables_dir), topic)
 
 
 def topic_starting_offsets(spark, tables_dir, topic: str = topics.MAIN_TOPIC,
                            starting: str = '{"hotel-events": {"0": 100}}'):
+    """Records of one topic from given per-partition starting offsets."""
     return topics.read_from_offsets(topics.topic_records(_records(spark, tables_dir), topic), starting)
 
 
 def topic_end_offsets(spark, tables_dir):
+    """First offset, end offset and record count per topic partition."""
     return topics.end_offsets(_records(spark, tables_dir)).select(
         "topic", "partition", "first_offset", "end_offset", "records"
     )
@@ -245,27 +275,33 @@ def topic_end_offsets(spark, tables_dir):
 
 def topic_consumer_lag(spark, tables_dir, topic: str = topics.MAIN_TOPIC,
                        positions: dict | None = None):
+    """How far saved consumer positions trail each partition's end."""
     positions = {0: 100, 1: 2000} if positions is None else positions
     return topics.consumer_lag(topics.topic_records(_records(spark, tables_dir), topic), positions)
 
 
 def partition_payload_stats(spark, tables_dir):
+    """Records, null values, payload bytes, lengths and time range per topic partition."""
     return topic_reports.partition_payload_stats(_records(spark, tables_dir))
 
 
 def offset_gap_check(spark, tables_dir):
+    """Missing offset ranges and repeated offsets per topic partition."""
     return topic_reports.offset_gap_check(_records(spark, tables_dir))
 
 
 def duplicate_payloads(spark, tables_dir):
+    """Payloads sent more than once within a topic, with where each first appeared."""
     return topic_reports.duplicate_payloads(_records(spark, tables_dir))
 
 
 def payload_projection(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """The payload bytes of one topic's records, named ``event``."""
     return topics.payload_projection(topics.topic_records(_records(spark, tables_dir), topic))
 
 
 def payload_validation(spark, tables_dir):
+    """Every record's payload classified as decodable or broken, with the fault."""
     recs = _records(spark, tables_dir)
     return recs.select(
         "topic", "partition", "offset",
@@ -275,21 +311,25 @@ def payload_validation(spark, tables_dir):
 
 
 def avro_decode(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """The main topic's payloads decoded into the 24 event fields, with record positions."""
     recs = topics.topic_records(_records(spark, tables_dir), topic)
     return avro.decode_events(recs, keep=["topic", "partition", "offset"])
 
 
 def event_lag_report(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """Delay between event time and record time per UTC hour of record time."""
     return topic_reports.event_lag_report(topics.topic_records(_records(spark, tables_dir), topic))
 
 
 def throughput_per_interval(spark, tables_dir, topic: str = topics.MAIN_TOPIC, interval_seconds: int = 1):
+    """Records per epoch-aligned window of record time and records per second."""
     return topic_reports.throughput_per_interval(
         topics.topic_records(_records(spark, tables_dir), topic), interval_seconds
     )
 
 
 def retry_dedup_archive(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """Decoded events keeping one record per distinct payload (the first copy)."""
     return topic_reports.retry_dedup(topics.topic_records(_records(spark, tables_dir), topic))
 
 
@@ -298,6 +338,7 @@ def retry_dedup_archive(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
 
 def batch_archive_job(spark, tables_dir, topic: str = topics.MAIN_TOPIC, output: str | None = None,
                       starting_offsets: str = "earliest"):
+    """Archive every record of a topic as typed events in a new Parquet folder."""
     output = output or session.new_work_dir(spark, "archive")
     archive.archive_topic(_records(spark, tables_dir), output, topic, starting_offsets)
     return archive.read_archive(spark, output)
@@ -328,6 +369,7 @@ def archive_read_back_check(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
 
 
 def quarantine_bad_payloads(spark, tables_dir, topic: str = STAGING_TOPIC):
+    """Archive decodable records and return the quarantined ones with their fault."""
     work = session.new_work_dir(spark, "quarantine")
     recs = topics.topic_records(_records(spark, tables_dir), topic)
     archive.archive_with_quarantine(recs, f"{work}/archive", f"{work}/quarantine")
@@ -335,22 +377,26 @@ def quarantine_bad_payloads(spark, tables_dir, topic: str = STAGING_TOPIC):
 
 
 def coalesce_partitions(spark, tables_dir, n: int = 2):
+    """Write the archive in at most ``n`` files without a shuffle and read it back."""
     output = session.new_work_dir(spark, "coalesced")
     archive.write_archive(_events(spark, tables_dir), output, files=n)
     return archive.read_archive(spark, output)
 
 
 def archive_partitioned_by_day(spark, tables_dir):
+    """Write the archive with one folder per UTC event date and read it back."""
     return archive.archive_by_day(_events(spark, tables_dir), session.new_work_dir(spark, "by-day"))
 
 
 def legacy_import_job(spark, tables_dir):
+    """Import the text-date export into a typed archive, quarantining rows that do not type."""
     work = session.new_work_dir(spark, "legacy")
     archive.import_legacy(_legacy(spark, tables_dir), f"{work}/archive", f"{work}/quarantine")
     return archive.read_archive(spark, f"{work}/archive")
 
 
 def archive_to_index_backfill(spark, tables_dir, index_name: str = "events/event"):
+    """Bulk-load the archive into an index folder and read the documents back."""
     root = session.new_work_dir(spark, "index")
     docs = documents.index_documents(_events(spark, tables_dir))
     index.write_documents(docs, root, index_name)
@@ -358,6 +404,7 @@ def archive_to_index_backfill(spark, tables_dir, index_name: str = "events/event
 
 
 def archive_replay_to_topic(spark, tables_dir, topic: str = "hotel-events-replay", partitions: int = 3):
+    """Re-publish the archive to a new topic table and decode it back."""
     output = session.new_work_dir(spark, "replay")
     written = publish.replay_archive(_events(spark, tables_dir), topic, output, partitions)
     decoded = avro.decode_events(written, keep=["topic", "key", "partition", "offset", "value"])
@@ -559,6 +606,7 @@ def stream_archive_job(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
 
 
 def stream_quarantine_bad_payloads(spark, tables_dir, topic: str = STAGING_TOPIC):
+    """Stream a topic, quarantining undecodable records; return the quarantine."""
     work, _, ckpt = _stream_dirs(spark, "stream-quarantine")
     stream_archive.stream_quarantine(
         _records(spark, tables_dir, streaming=True), f"{work}/archive", f"{work}/quarantine", ckpt, topic, trigger="available_now"
@@ -567,42 +615,49 @@ def stream_quarantine_bad_payloads(spark, tables_dir, topic: str = STAGING_TOPIC
 
 
 def stream_events_per_hour(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """Hourly event counts kept up to date by a stream over the topic."""
     _, out, ckpt = _stream_dirs(spark, "stream-hourly")
     monitors.hourly_counts(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return stream_common.read_latest_rows(spark, out, monitors.HOURLY_SCHEMA, ["hour"])
 
 
 def stream_events_per_hour_watermarked(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """Hourly counts finalised once per hour behind a two-hour watermark."""
     _, out, ckpt = _stream_dirs(spark, "stream-hourly-final")
     monitors.hourly_counts_watermarked(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return spark.read.schema(monitors.HOURLY_SCHEMA).parquet(out)
 
 
 def stream_throughput_per_second(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """Records per second of record time, kept by a stream."""
     _, out, ckpt = _stream_dirs(spark, "stream-throughput")
     monitors.throughput(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return stream_common.read_latest_rows(spark, out, monitors.THROUGHPUT_SCHEMA, ["window_start"])
 
 
 def stream_late_event_monitor(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """Late and early events per hour of arrival, kept by a stream."""
     _, out, ckpt = _stream_dirs(spark, "stream-lateness")
     monitors.late_events(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return stream_common.read_latest_rows(spark, out, monitors.LAG_SCHEMA, ["hour"])
 
 
 def stream_dedup_retries(spark, tables_dir, topic: str = topics.MAIN_TOPIC):
+    """Stream a topic into an archive without producer retries."""
     _, out, ckpt = _stream_dirs(spark, "stream-dedup")
     dedup.stream_without_retries(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return spark.read.schema(archive.INCREMENTAL_SCHEMA).parquet(out)
 
 
 def stream_index_job(spark, tables_dir, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event"):
+    """Stream a topic into an index folder, one document per record."""
     work, _, ckpt = _stream_dirs(spark, "stream-index")
     stream_index.stream_index(_records(spark, tables_dir, streaming=True), f"{work}/index", ckpt, index_name, topic, trigger="available_now")
     return index.read_index(spark, f"{work}/index").drop("id")
 
 
 def stream_index_idempotent(spark, tables_dir, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event"):
+    """Stream a topic into an index folder with position ids, so replays overwrite."""
     work, _, ckpt = _stream_dirs(spark, "stream-index-ids")
     stream_index.stream_index(
         _records(spark, tables_dir, streaming=True), f"{work}/index", ckpt, index_name, topic, with_ids=True, trigger="available_now"
