@@ -1,7 +1,8 @@
 """Run one job of :mod:`wayfarer.plans.jobs` from the command line.
 
-    spark-submit --py-files wayfarer.zip -m wayfarer events_per_hour /data/tables --output /reports/hourly
     python -m wayfarer --list
+    python -m wayfarer events_per_hour /data/tables --output /reports/hourly
+    spark-submit --py-files wayfarer.zip wayfarer/__main__.py events_per_hour /data/tables --output /reports/hourly
 
 The result is written as a new Parquet folder with ``--output``, or shown.
 """
