@@ -445,22 +445,25 @@ BENCHMARK_SCHEMA = T.StructType(
 )
 
 
-def benchmark_archive_5m(spark, tables_dir, n: int = 5_000_000, partitions: int = 3):
+def benchmark_archive_5m(spark, tables_dir, n: int = 5_000_000, partitions: int = 3, keep_files: bool = False):
     """Publish ``n`` generated events shaped like the archive's rows to a
-    3-partition topic, archive it in batch, and report counts, time and size."""
+    3-partition topic, archive it in batch, and report counts, time and size.
+
+    The benchmark's topic and archive (about 700 MB for 5,000,000 events) are
+    removed once measured, unless ``keep_files``.
+    """
     _event_shape(spark, tables_dir)
-    run = publish.benchmark_archive(spark, session.new_work_dir(spark, "benchmark"), n, partitions)
-    per = topics.end_offsets(publish.read_topic_path(spark, run.topic_path))
-    return per.select(
-        F.col("partition").cast("int"),
-        F.col("records").cast("bigint"),
-        F.lit(run.events_archived).cast("bigint").alias("events_archived"),
-        F.lit(run.seconds).cast("double").alias("seconds"),
-        F.lit(run.archive_bytes).cast("bigint").alias("archive_bytes"),
-        F.lit(run.archive_bytes / max(run.events_archived, 1)).cast("double").alias("bytes_per_event"),
-        F.lit(run.events_archived / run.seconds).cast("double").alias("events_per_second"),
-        F.lit(run.cores).cast("int").alias("cores"),
-    )
+    work = session.new_work_dir(spark, "benchmark")
+    run = publish.benchmark_archive(spark, work, n, partitions)
+    per = topics.end_offsets(publish.read_topic_path(spark, run.topic_path)).collect()
+    rows = [
+        (int(r["partition"]), int(r["records"]), run.events_archived, float(run.seconds), run.archive_bytes,
+         run.archive_bytes / max(run.events_archived, 1), run.events_archived / run.seconds, run.cores)
+        for r in per
+    ]
+    if not keep_files:
+        session.remove_own_folder(spark, work)
+    return spark.createDataFrame(rows, BENCHMARK_SCHEMA)
 
 
 # Sources and sinks on their own ----------------------------------------------
