@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from wayfarer.functions.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from wayfarer.operators import reports
