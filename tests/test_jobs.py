@@ -346,3 +346,16 @@ def test_typed_events_reads_text_and_zoneless_times_as_utc(spark, odd):
     broken = events.limit(3).withColumn("dateTime", F.lit("2026-02-30 10:00:00"))
     with pytest.raises(Exception, match="unparseable time in event field dateTime"):
         typed_events(broken).collect()
+
+
+def test_index_keeps_the_latest_write_per_id(spark, sf0001, scratch):
+    from wayfarer.functions.documents import index_documents
+
+    docs = index_documents(spark.read.parquet(f"{sf0001}/hotel_events.parquet")).limit(5)
+    first = docs.withColumn("id", F.monotonically_increasing_id().cast("string"))
+    rows = first.collect()
+    second = spark.createDataFrame(rows, first.schema).withColumn("cnt", F.lit(99).cast("bigint"))
+    index.write_documents(first, f"{scratch}/i", "events", id_column="id", part="000000000001")
+    index.write_documents(second, f"{scratch}/i", "events", id_column="id", part="000000000002")
+    back = index.read_index(spark, f"{scratch}/i")
+    assert back.count() == 5 and back.filter(F.col("cnt") != 99).count() == 0

@@ -78,16 +78,19 @@ def write_to_server(docs: DataFrame, index: str, nodes: str, id_column: str | No
 
 
 def read_index(spark: SparkSession, root: str) -> DataFrame:
-    """Documents of an index folder: one per id, and every document without an id."""
+    """Documents of an index folder: per id the document of the latest write
+    (parts sort in write order, as a server's overwrites would leave it), and
+    every document without an id."""
     fields = [f.name for f in DOCUMENT_SCHEMA.fields]
-    stored = spark.read.schema(STORED_SCHEMA).json(f"{root.rstrip('/')}/{DOCS}").select("_id", *fields)
+    with_part = T.StructType(STORED_SCHEMA.fields + [T.StructField("part", T.StringType(), True)])
+    stored = spark.read.schema(with_part).json(f"{root.rstrip('/')}/{DOCS}")
     with_id = (
         stored.filter(F.col("_id").isNotNull())
         .groupBy("_id")
-        .agg(F.any_value(F.struct(*fields)).alias("d"))
+        .agg(F.max_by(F.struct(*fields), F.coalesce(F.col("part"), F.lit(""))).alias("d"))
         .select(F.col("_id").alias("id"), "d.*")
     )
-    without = stored.filter(F.col("_id").isNull()).withColumnRenamed("_id", "id")
+    without = stored.filter(F.col("_id").isNull()).select(F.col("_id").alias("id"), *fields)
     return with_id.unionByName(without)
 
 
