@@ -359,3 +359,14 @@ def test_index_keeps_the_latest_write_per_id(spark, sf0001, scratch):
     index.write_documents(second, f"{scratch}/i", "events", id_column="id", part="000000000002")
     back = index.read_index(spark, f"{scratch}/i")
     assert back.count() == 5 and back.filter(F.col("cnt") != 99).count() == 0
+
+
+def test_index_stream_restart_adds_nothing(spark, sf0001, scratch):
+    from wayfarer.streaming import index as stream_index
+
+    src = lambda: topics.read_topic_table(spark, jobs.topic_path(sf0001), streaming=True)
+    _, first = stream_index.stream_index(src(), f"{scratch}/i", f"{scratch}/c", trigger="available_now")
+    _, again = stream_index.stream_index(src(), f"{scratch}/i", f"{scratch}/c", trigger="available_now")
+    total = topics.topic_records(topics.read_topic_table(spark, jobs.topic_path(sf0001))).count()
+    assert first.total == total and again.total == 0
+    assert index.read_index(spark, f"{scratch}/i").count() == total
