@@ -265,3 +265,18 @@ def booking_lead_time(events: DataFrame) -> DataFrame:
     return events.groupBy(lead.alias("lead_days")).agg(F.count(F.lit(1)).alias("events"), _bookings()).withColumn(
         "booking_rate", F.col("bookings") / F.col("events")
     )
+
+
+def destination_conversion_ranking(events: DataFrame, k: int = 10, min_events: int = 20) -> DataFrame:
+    """Per week of event date (weeks start on Monday), the ``k`` destinations
+    with the lowest share of bookings among destinations with at least
+    ``min_events`` events; ties by smaller destination id."""
+    week = monday_on_or_before(utc_date(F.col("dateTime")))
+    per = events.groupBy(week.alias("week"), "srchDestinationId").agg(
+        F.count(F.lit(1)).alias("events"), _bookings()
+    ).filter(F.col("events") >= min_events).withColumn("conversion", F.col("bookings") / F.col("events"))
+    ranked = top_k_per_group(
+        per, ["week"], [F.col("conversion").asc(), F.col("srchDestinationId").asc()], k,
+        salt_of=F.xxhash64("srchDestinationId"),
+    )
+    return ranked.select("week", F.col("rank").cast("int"), "srchDestinationId", "events", "bookings", "conversion")

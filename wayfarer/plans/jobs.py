@@ -163,6 +163,11 @@ def booking_lead_time(spark, tables_dir):
     return reports.booking_lead_time(_events(spark, tables_dir))
 
 
+def destination_conversion_ranking(spark, tables_dir, k: int = 10, min_events: int = 20):
+    """Per week, the destinations that convert searches to bookings least."""
+    return reports.destination_conversion_ranking(_events(spark, tables_dir), k, min_events)
+
+
 def session_conversion_by_day(spark, tables_dir, gap_minutes: int = 30):
     """Sessions per UTC day of their start and the share that include a booking."""
     events = _events(spark, tables_dir)
@@ -960,7 +965,22 @@ SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
 FROM sessions GROUP BY 1
 """
 
+DESTINATION_CONVERSION_RANKING_SQL = f"""
+WITH per AS (
+  SELECT CAST({_DAY} - CAST(isodow({_DAY}) - 1 AS INT) AS DATE) AS week, srchDestinationId,
+         count(*) AS events, count(*) FILTER (WHERE isBooking) AS bookings
+  FROM hotel_events GROUP BY 1, 2 HAVING count(*) >= 20
+), ranked AS (
+  SELECT *, bookings / events AS conversion,
+         row_number() OVER (PARTITION BY week ORDER BY bookings / events, srchDestinationId) AS rank
+  FROM per
+)
+SELECT week, CAST(rank AS INT) AS rank, srchDestinationId, events, bookings, conversion
+FROM ranked WHERE rank <= 10
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "destination_conversion_ranking": DESTINATION_CONVERSION_RANKING_SQL,
     "booking_lead_time": BOOKING_LEAD_TIME_SQL,
     "session_conversion_by_day": SESSION_CONVERSION_BY_DAY_SQL,
     "events_per_hour": EVENTS_PER_HOUR_SQL,
