@@ -142,7 +142,12 @@ def snapshot_sink(path: str):
 
 def read_latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """Current result of an update-mode query kept by :func:`snapshot_sink`:
-    for each key, the row from the latest committed batch that changed it."""
+    for each key, the row from the latest committed batch that changed it.
+
+    This reads every batch folder; for a stream that runs for months, write
+    the result of this function to a new folder now and then and read from
+    there plus the batches after it.
+    """
     if not session.exists(spark, path):
         return spark.createDataFrame([], schema)
     with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
