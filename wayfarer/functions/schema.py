@@ -208,14 +208,23 @@ def parse_text_date(c: Column) -> Column:
     return F.when(s.rlike(_DATE_SHAPE), F.try_to_date(s, TEXT_DATE_FORMAT))
 
 
+def text_date_columns() -> list[Column]:
+    """The 24 fields of a text-date row typed as events (unnamed expressions,
+    in field order); unparseable times and dates become null."""
+    out = []
+    for name, dtype in EVENT_FIELDS:
+        c = F.col(name)
+        if name == "dateTime":
+            out.append(parse_text_time(c))
+        elif name in ("srchCi", "srchCo"):
+            out.append(parse_text_date(c))
+        elif name == DISTANCE:
+            out.append(c.cast("float"))
+        else:
+            out.append(c.cast(dtype))
+    return out
+
+
 def from_text_dates(df: DataFrame) -> DataFrame:
     """Convert text-date rows to typed events, leaving unparseable values null."""
-    replace = {
-        "dateTime": parse_text_time(F.col("dateTime")),
-        "srchCi": parse_text_date(F.col("srchCi")),
-        "srchCo": parse_text_date(F.col("srchCo")),
-        DISTANCE: F.col(DISTANCE).cast("float"),
-    }
-    return df.select(
-        *[replace.get(c, F.col(c).cast(t)).alias(c) for c, t in EVENT_FIELDS]
-    )
+    return df.select(*[c.alias(name) for c, name in zip(text_date_columns(), EVENT_COLUMNS)])

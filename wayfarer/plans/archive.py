@@ -20,14 +20,7 @@ from pyspark.sql import types as T
 
 from wayfarer import session
 from wayfarer.functions.avro import DECODABLE, decode_events
-from wayfarer.functions.schema import (
-    DISTANCE,
-    EVENT_COLUMNS,
-    EVENT_FIELDS,
-    EVENT_SCHEMA,
-    parse_text_date,
-    parse_text_time,
-)
+from wayfarer.functions.schema import EVENT_COLUMNS, EVENT_SCHEMA, text_date_columns
 from wayfarer.functions.time import utc_date
 from wayfarer.sources import topics
 
@@ -295,26 +288,11 @@ def type_legacy(legacy: DataFrame) -> DataFrame:
     """Raw legacy columns, their typed versions (``_t_`` prefix) and the rejection reason."""
     typed = legacy.select(
         *EVENT_COLUMNS,
-        *[col.alias(f"_t_{c}") for c, col in zip(EVENT_COLUMNS, _typed_exprs())],
+        *[col.alias(f"_t_{c}") for c, col in zip(EVENT_COLUMNS, text_date_columns())],
     )
     return typed.withColumn("reason", legacy_reason())
 
 
-def _typed_exprs():
-    out = []
-    for name, dtype in EVENT_FIELDS:
-        c = F.col(name)
-        if name == "dateTime":
-            out.append(parse_text_time(c))
-        elif name in ("srchCi", "srchCo"):
-            out.append(parse_text_date(c))
-        elif name == DISTANCE:
-            out.append(c.cast("float"))
-        else:
-            out.append(c.cast(dtype))
-    return out
-
-
 def import_legacy(legacy: DataFrame, archive_dir: str, quarantine_dir: str) -> tuple[int, int]:
     """Type the text-date export into the archive; rows that cannot be typed go,
     unchanged and with the reason, to a quarantine folder."""
