@@ -183,37 +183,26 @@ def average_precision(clusters: Column, truth: Column) -> Column:
 
 # Booking propensity ---------------------------------------------------------
 
-PROPENSITY_INPUTS = [
-    "siteName", "posaContinent", "userLocationCountry", "userLocationRegion", "channel",
-    "srchAdultsCnt", "srchChildrenCnt", "srchRmCnt", "srchDestinationTypeId",
-    "hotelContinent", "hotelCountry", "hotelMarket",
-]
+# Features the classifier uses: device, package, channel, party and stay.
+# Location ids, site and distance carried no booking signal on the archive and
+# only let the trees overfit when training data is small.
+PROPENSITY_INPUTS = ["channel", "srchAdultsCnt", "srchChildrenCnt", "srchRmCnt"]
+FEATURES = ["f_mobile", "f_package", "f_nights", "f_ahead"] + [f"f_{c}" for c in PROPENSITY_INPUTS]
 
 
 def propensity_features(events: DataFrame) -> DataFrame:
-    """Numeric features of a search: its fields, stay length, days ahead, and
-    the distance with a missing-value flag."""
-    d = F.col("origDestinationDistance")
-    finite = ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
+    """Numeric features of a search: device, package, stay length in nights,
+    days from the event date to check-in, channel and party size."""
     return events.select(
         "*",
         F.col("isMobile").cast("double").alias("f_mobile"),
         F.col("isPackage").cast("double").alias("f_package"),
         F.datediff("srchCo", "srchCi").cast("double").alias("f_nights"),
         F.datediff("srchCi", utc_date(F.col("dateTime"))).cast("double").alias("f_ahead"),
-        F.when(finite, d.cast("double")).otherwise(F.lit(-1.0)).alias("f_distance"),
-        F.when(finite, F.lit(0.0)).otherwise(F.lit(1.0)).alias("f_no_distance"),
         *[F.col(c).cast("double").alias(f"f_{c}") for c in PROPENSITY_INPUTS],
     )
 
 
-# Features the classifier uses: device, package, channel, party and stay.
-# Location ids and distance carried no booking signal on the archive and only
-# let the trees overfit when training data is small.
-FEATURES = ["f_mobile", "f_package", "f_channel", "f_nights", "f_ahead",
-            "f_srchAdultsCnt", "f_srchChildrenCnt", "f_srchRmCnt"]
-
-
 def fit_propensity(train: DataFrame, iterations: int = 30, depth: int = 3, seed: int = 7) -> PipelineModel:
     """Gradient-boosted trees on the search features, label ``isBooking``."""
     data = propensity_features(train).withColumn("label", F.col("isBooking").cast("double"))
