@@ -95,7 +95,7 @@ def hourly_counts_watermarked(records: DataFrame, output: str, checkpoint: str,
 
 
 def throughput(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-               interval_seconds: int = 1, lateness: str = "1 hour", trigger: str | None = None,
+               interval_seconds: int = 1, lateness: str = "1 day", trigger: str | None = None,
                wait: bool = True) -> StreamingQuery:
     """Records per epoch-aligned window of record time, and records per second.
 
@@ -114,7 +114,7 @@ def throughput(records: DataFrame, output: str, checkpoint: str, topic: str = to
 
 
 def late_events(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-                lateness: str = "2 hours", trigger: str | None = None, wait: bool = True) -> StreamingQuery:
+                lateness: str = "1 day", trigger: str | None = None, wait: bool = True) -> StreamingQuery:
     """Per UTC hour of arrival: records, late and early events, largest and smallest lag.
 
     Hours of record time more than ``lateness`` behind the latest record are
