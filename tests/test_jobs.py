@@ -370,3 +370,20 @@ def test_index_stream_restart_adds_nothing(spark, sf0001, scratch):
     total = topics.topic_records(topics.read_topic_table(spark, jobs.topic_path(sf0001))).count()
     assert first.total == total and again.total == 0
     assert index.read_index(spark, f"{scratch}/i").count() == total
+
+
+def test_live_counters_over_several_batches_equal_batch_reports(spark, sf001, scratch):
+    recs = topics.topic_records(records(spark, sf001))
+    for i in range(3):
+        recs.filter(F.pmod(F.col("offset"), F.lit(3)) == i).coalesce(1).write.parquet(f"{scratch}/t/part={i}")
+    src = lambda: topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true",
+                                          maxFilesPerTrigger=1)
+    monitors.hourly_counts(src(), f"{scratch}/h", f"{scratch}/hc", trigger="available_now")
+    monitors.late_events(src(), f"{scratch}/l", f"{scratch}/lc", trigger="available_now")
+    assert len([d for d in session.list_dirs(spark, f"{scratch}/h") if d.startswith("batch=")]) == 3
+    got_h = read_latest_rows(spark, f"{scratch}/h", monitors.HOURLY_SCHEMA, ["hour"])
+    got_l = read_latest_rows(spark, f"{scratch}/l", monitors.LAG_SCHEMA, ["hour"])
+    want_h = reports.events_per_hour(avro.decode_events(recs.select("value")))
+    want_l = topic_reports.event_lag_report(recs)
+    for got, want in ((got_h, want_h), (got_l, want_l)):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
