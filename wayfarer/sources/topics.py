@@ -54,8 +54,12 @@ def kafka_options(brokers: str, topic: str, starting_offsets: str = "earliest")
     }
 
 
-def read_kafka(spark: SparkSession, brokers: str, topic: str, starting_offsets: str = "earliest",
+def read_kafka(spark: SparkSession, brokers: str, topic: str, starting_offsets: str | None = None,
                streaming: bool = False) -> DataFrame:
+    """Read a Kafka topic, as a table (from ``earliest`` by default) or a
+    stream (from ``latest`` by default), on a cluster with the Kafka module."""
+    if starting_offsets is None:
+        starting_offsets = "latest" if streaming else "earliest"
     reader = spark.readStream if streaming else spark.read
     return reader.format("kafka").options(**kafka_options(brokers, topic, starting_offsets)).load()
 
