@@ -182,6 +182,11 @@ def to_text_dates(df: DataFrame) -> DataFrame:
     return df.select(*[replace.get(c, F.col(c)).alias(c) for c in EVENT_COLUMNS])
 
 
+def strip_space(c: Column) -> Column:
+    """Remove leading and trailing white space of any kind (tabs, newlines too)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def parse_text_time(c: Column) -> Column:
     """Strict parse of a UTC event time string; null when it does not fit.
 
@@ -190,7 +195,7 @@ def parse_text_time(c: Column) -> Column:
     times give null. The fields are assembled in UTC, so the result does not
     depend on the session time zone.
     """
-    s = F.trim(c)
+    s = strip_space(c)
 
     def part(i: int) -> Column:
         return F.regexp_extract(s, _TIME_SHAPE_GROUPS, i).try_cast("int")
@@ -204,7 +209,7 @@ def parse_text_time(c: Column) -> Column:
 
 def parse_text_date(c: Column) -> Column:
     """Strict parse of a ``yyyy-MM-dd`` date string; null when it does not fit."""
-    s = F.trim(c)
+    s = strip_space(c)
     return F.when(s.rlike(_DATE_SHAPE), F.try_to_date(s, TEXT_DATE_FORMAT))
 
 

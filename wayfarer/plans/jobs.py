@@ -823,17 +823,17 @@ SELECT userId, min(t) AT TIME ZONE 'UTC' AS session_start, max(t) AT TIME ZONE '
 FROM s GROUP BY userId, sid
 """
 
-_LEGACY_TYPED = """
+_LEGACY_TYPED = r"""
 SELECT
-  CASE WHEN regexp_full_match(trim(dateTime), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{3})?')
-       THEN try_strptime(replace(trim(dateTime), 'T', ' '), ['%Y-%m-%d %H:%M:%S.%g', '%Y-%m-%d %H:%M:%S']) END AS dateTime,
+  CASE WHEN regexp_full_match(regexp_replace(dateTime, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{3})?')
+       THEN try_strptime(replace(regexp_replace(dateTime, '^\s+|\s+$', '', 'g'), 'T', ' '), ['%Y-%m-%d %H:%M:%S.%g', '%Y-%m-%d %H:%M:%S']) END AS dateTime,
   siteName, posaContinent, userLocationCountry, userLocationRegion, userLocationCity,
   CAST(origDestinationDistance AS FLOAT) AS origDestinationDistance,
   userId, isMobile, isPackage, channel,
-  CASE WHEN regexp_full_match(trim(srchCi), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-       THEN CAST(try_strptime(trim(srchCi), '%Y-%m-%d') AS DATE) END AS srchCi,
-  CASE WHEN regexp_full_match(trim(srchCo), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-       THEN CAST(try_strptime(trim(srchCo), '%Y-%m-%d') AS DATE) END AS srchCo,
+  CASE WHEN regexp_full_match(regexp_replace(srchCi, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(regexp_replace(srchCi, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') AS DATE) END AS srchCi,
+  CASE WHEN regexp_full_match(regexp_replace(srchCo, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(regexp_replace(srchCo, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') AS DATE) END AS srchCo,
   srchAdultsCnt, srchChildrenCnt, srchRmCnt, srchDestinationId, srchDestinationTypeId, isBooking, cnt,
   hotelContinent, hotelCountry, hotelMarket, hotelCluster
 FROM legacy_events
