@@ -205,11 +205,16 @@ def decode_events(
     fields of such rows are null and a ``status`` column tells why.
     """
     keep = list(keep)
-    src = df.select(*[F.col(k) for k in keep], F.col(column).cast("binary").alias("_payload"))
+    if column in keep and isinstance(df.schema[column].dataType, T.BinaryType):
+        # A kept payload column crosses into Python once and is decoded there.
+        src, payload = df.select(*[F.col(k) for k in keep]), column
+    else:
+        src = df.select(*[F.col(k) for k in keep], F.col(column).cast("binary").alias("_payload"))
+        payload = "_payload"
     fields = [src.schema[k] for k in keep] + [T.StructField(n, t, True) for n, t in EVENT_FIELDS]
     if permissive:
         fields.append(T.StructField("status", T.StringType(), True))
-    return src.mapInArrow(_decoder("_payload", keep, permissive), T.StructType(fields))
+    return src.mapInArrow(_decoder(payload, keep, permissive), T.StructType(fields))
 
 
 def _status_of(values: pa.Array) -> pa.Array:
