@@ -50,14 +50,35 @@ class ClusterModel:
     popular: DataFrame
 
     def save(self, path: str) -> None:
-        for name, t in self.tables.items():
-            t.write.mode("errorifexists").parquet(f"{path}/{name}")
-        self.popular.write.mode("errorifexists").parquet(f"{path}/popular")
+        """Write the model as one Parquet table, one ``level`` per count table."""
+        keys = sorted({k for _, level_keys, _ in LEVELS for k in level_keys})
+        parts = []
+        for name, level_keys, _ in LEVELS:
+            t = self.tables[name]
+            parts.append(t.select(
+                F.lit(name).alias("level"),
+                *[(F.col(k) if k in level_keys else F.lit(None).cast("int")).alias(k) for k in keys],
+                "hotelCluster", F.col("share").cast("double"),
+                F.lit(None).cast("bigint").alias("events"), F.lit(None).cast("int").alias("rank"),
+            ))
+        parts.append(self.popular.select(
+            F.lit("popular").alias("level"), *[F.lit(None).cast("int").alias(k) for k in keys],
+            "hotelCluster", F.lit(None).cast("double").alias("share"), "events", F.col("rank").cast("int"),
+        ))
+        table = parts[0]
+        for part in parts[1:]:
+            table = table.unionByName(part)
+        table.write.mode("errorifexists").partitionBy("level").parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ClusterModel":
-        tables = {name: spark.read.parquet(f"{path}/{name}") for name, _, _ in LEVELS}
-        return ClusterModel(tables, spark.read.parquet(f"{path}/popular"))
+        table = spark.read.parquet(path)
+        tables = {
+            name: table.filter(F.col("level") == name).select(*level_keys, "hotelCluster", "share")
+            for name, level_keys, _ in LEVELS
+        }
+        popular = table.filter(F.col("level") == "popular").select("hotelCluster", "events", "rank")
+        return ClusterModel(tables, popular)
 
 
 def _weight() -> Column:
