@@ -148,7 +148,7 @@ def brute_retries(spark, recs):
 def test_stream_dedup_matches_brute_force(spark, sf001, scratch):
     src = topics.read_topic_table(spark, jobs.topic_path(sf001), streaming=True)
     dedup.stream_without_retries(src, f"{scratch}/o", f"{scratch}/c", trigger="available_now")
-    got = spark.read.schema(archive.INCREMENTAL_SCHEMA).parquet(f"{scratch}/o").select("topic", "partition", "offset")
+    got = dedup.read_without_retries(spark, f"{scratch}/o").select("topic", "partition", "offset")
     want = brute_retries(spark, topics.topic_records(records(spark, sf001)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -278,7 +278,8 @@ def test_coalesced_archive_has_at_most_n_files(spark, sf001, scratch):
     assert same_multiset(archive.read_archive(spark, f"{scratch}/c"), events)
 
 
-def test_retry_state_carries_across_batches(spark, scratch):
+@pytest.mark.parametrize("arrival", ["in_time_order", "reversed"])
+def test_retry_state_carries_across_batches(spark, scratch, arrival):
     import datetime as dt
 
     # Made-up topic records: repeated payloads spread over three files, read
@@ -299,16 +300,25 @@ def test_retry_state_carries_across_batches(spark, scratch):
     rows.sort(key=lambda r: r[5])
     df = spark.createDataFrame(rows, topics.TOPIC_SCHEMA)
     cut1, cut2 = base + dt.timedelta(minutes=60), base + dt.timedelta(minutes=150)
-    df.filter(F.col("timestamp") < cut1).coalesce(1).write.parquet(f"{scratch}/t/part=1")
-    df.filter((F.col("timestamp") >= cut1) & (F.col("timestamp") < cut2)).coalesce(1).write.parquet(f"{scratch}/t/part=2")
-    df.filter(F.col("timestamp") >= cut2).coalesce(1).write.parquet(f"{scratch}/t/part=3")
+    parts = [
+        df.filter(F.col("timestamp") < cut1),
+        df.filter((F.col("timestamp") >= cut1) & (F.col("timestamp") < cut2)),
+        df.filter(F.col("timestamp") >= cut2),
+    ]
+    if arrival == "reversed":
+        parts.reverse()
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch}/t/part={i}")
     src = topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true",
                                   maxFilesPerTrigger=1)
-    kept = dedup.drop_retries(src, buckets=4)
-    q = (kept.writeStream.format("parquet").option("path", f"{scratch}/o")
+    decisions = dedup.drop_retries(src, buckets=4, lateness="1 day")
+    q = (decisions.writeStream.format("parquet").option("path", f"{scratch}/o")
          .option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start())
     q.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/o").select("topic", "partition", "offset")
+    out = spark.read.parquet(f"{scratch}/o")
+    kept = out.filter(F.col("kind") == dedup.KEEP).select("topic", "partition", "offset")
+    gone = out.filter(F.col("kind") == dedup.RETRACT).select("topic", "partition", "offset")
+    got = kept.join(gone, ["topic", "partition", "offset"], "left_anti")
     want = brute_retries(spark, df)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == 7

@@ -654,7 +654,7 @@ def stream_dedup_retries(spark: SparkSession, tables_dir: str, topic: str = topi
     """Stream a topic into an archive without producer retries."""
     _, out, ckpt = _stream_dirs(spark, "stream-dedup")
     dedup.stream_without_retries(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
-    return spark.read.schema(archive.INCREMENTAL_SCHEMA).parquet(out)
+    return dedup.read_without_retries(spark, out)
 
 
 def stream_index_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event"):

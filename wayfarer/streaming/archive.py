@@ -99,6 +99,8 @@ def stream_quarantine(
     """Stream a topic: decodable events to the archive, the other records
     (status, payload hex) to a quarantine. One query and one checkpoint feed
     both folders; each batch is written to both at most once."""
+    for folder in (archive_dir, quarantine_dir):
+        check_pairing(records.sparkSession, folder, checkpoint)
     decoded = split_payloads(topics.topic_records(records, topic))
 
     def sink(df: DataFrame, batch_id: int) -> None:

@@ -74,8 +74,17 @@ class StreamCounter(StreamingQueryListener):
 
 
 def check_pairing(spark: SparkSession, output: str, checkpoint: str) -> None:
-    """Refuse an output folder with committed batches under a new checkpoint."""
-    has_output = session.exists(spark, f"{output.rstrip('/')}/_spark_metadata")
+    """Refuse an output folder with committed batches under a new checkpoint.
+
+    Batches are recognised by a file sink's ``_spark_metadata`` or by the
+    per-batch folders (``batch=`` or ``part=``) that ``foreachBatch`` sinks
+    here write: a new checkpoint restarts batch ids, so such a folder would
+    silently skip or mix batches.
+    """
+    out = output.rstrip("/")
+    has_output = session.exists(spark, f"{out}/_spark_metadata") or any(
+        d.startswith(("batch=", "part=")) for d in session.list_dirs(spark, out)
+    )
     has_checkpoint = session.exists(spark, f"{checkpoint.rstrip('/')}/commits")
     if has_output and not has_checkpoint:
         raise ValueError(

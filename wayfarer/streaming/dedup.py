@@ -13,8 +13,13 @@ disjoint intervals (with the position that starts each); an interval whose
 end is behind the watermark can cover nothing still to come and is dropped.
 A payload repeated without pause, however hot, holds one interval. Records
 behind the watermark (``lateness`` behind the latest record time) are dropped
-by Spark. Decisions are final when a payload's copies arrive in time order,
-as producer retries do.
+by Spark.
+
+The records kept for a payload are exactly the starts of its intervals. When
+a copy arrives late but earlier in (timestamp, partition, offset) order and
+covers such a start, that record turns out to be a retry: it was already
+emitted, so a retraction of its position is emitted. The archive is the kept
+records minus the retracted ones, whatever the order of arrival.
 """
 
 from __future__ import annotations
@@ -28,18 +33,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wayfarer import session
 from wayfarer.functions.avro import decode_events
 from wayfarer.sources import topics
-from wayfarer.streaming.common import check_pairing, finish, with_trigger
+from wayfarer.streaming.common import check_pairing, finish, with_trigger, write_batch_once
 
 _OUT = T.StructType(
     [
+        T.StructField("kind", T.StringType(), True),
         T.StructField("topic", T.StringType(), True),
         T.StructField("partition", T.IntegerType(), True),
         T.StructField("offset", T.LongType(), True),
         T.StructField("value", T.BinaryType(), True),
     ]
 )
+KEEP, RETRACT = "keep", "retract"
 _STATE = T.StructType(
     [
         T.StructField("value", T.ArrayType(T.BinaryType()), True),
@@ -74,6 +82,9 @@ def _retry_filter(window_ms: int):
         before = covered.groupby(items["value"], sort=False).shift(1)
         retry = before.notna() & (before >= items["ts"])
         kept_rows = items.loc[(items["row"] >= 0) & ~retry, "row"].to_numpy()
+        # Interval starts held from earlier batches were emitted as kept; a
+        # copy that arrived now and covers one makes it a retry after all.
+        retracted = items[(items["row"] < 0) & retry]
         # Merge the coverages into disjoint intervals and drop finished ones.
         starts = (before.isna() | (before < items["ts"])).cumsum()
         merged = items.groupby(starts, sort=False).agg(
@@ -90,14 +101,26 @@ def _retry_filter(window_ms: int):
         else:
             state.remove()
         if len(kept_rows):
-            yield new.iloc[sorted(kept_rows)][["topic", "partition", "offset", "value"]]
+            out = new.iloc[sorted(kept_rows)][["topic", "partition", "offset", "value"]]
+            yield out.assign(kind=KEEP)[["kind", "topic", "partition", "offset", "value"]]
+        if len(retracted):
+            yield pd.DataFrame({
+                "kind": RETRACT,
+                "topic": new["topic"].iloc[0],
+                "partition": retracted["partition"].astype("int32").to_numpy(),
+                "offset": retracted["offset"].to_numpy(),
+                "value": None,
+            })
 
     return step
 
 
 def drop_retries(records: DataFrame, window_ms: int = 3_600_000, lateness: str = "2 hours",
                  buckets: int = 256) -> DataFrame:
-    """Records of a stream (or table) that are not retries, in append mode."""
+    """Decisions on the records of a stream (or table) of one topic, in append
+    mode: ``keep`` rows for records that are not retries (with their payload)
+    and ``retract`` rows for records kept earlier that turned out to be
+    retries."""
     prepared = records.withWatermark("timestamp", lateness).select(
         "topic", "partition", "offset", "value", "timestamp",
         (F.unix_micros("timestamp") / F.lit(1000)).cast("bigint").alias("ts"),
@@ -115,17 +138,41 @@ def drop_retries(records: DataFrame, window_ms: int = 3_600_000, lateness: str =
 def stream_without_retries(records: DataFrame, output: str, checkpoint: str,
                            topic: str = topics.MAIN_TOPIC, trigger: str | None = None,
                            wait: bool = True) -> StreamingQuery:
-    """Archive a topic stream without producer retries: positions plus the 24 fields."""
-    check_pairing(records.sparkSession, output, checkpoint)
-    kept = drop_retries(topics.topic_records(records, topic))
-    events = decode_events(kept, keep=["topic", "partition", "offset"])
-    w = (
-        events.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Archive a topic stream without producer retries: positions plus the 24 fields.
+
+    Each micro-batch appends the kept events to ``output/archive`` and the
+    retracted positions to ``output/retracted`` (each batch written once);
+    :func:`read_without_retries` gives the archive minus the retractions.
+    """
+    spark = records.sparkSession
+    check_pairing(spark, f"{output}/archive", checkpoint)
+    check_pairing(spark, f"{output}/retracted", checkpoint)
+    decisions = drop_retries(topics.topic_records(records, topic))
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            kept = decode_events(df.filter(F.col("kind") == KEEP), keep=["topic", "partition", "offset"])
+            gone = df.filter(F.col("kind") == RETRACT).select("topic", "partition", "offset")
+            write_batch_once(kept, f"{output}/archive", batch_id)
+            write_batch_once(gone, f"{output}/retracted", batch_id)
+        finally:
+            df.unpersist()
+
+    w = decisions.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     query = with_trigger(w, trigger).start()
     if wait:
         finish(records.sparkSession, query)
     return query
+
+
+def read_without_retries(spark, output: str) -> DataFrame:
+    """The deduplicated archive: kept events whose position was not retracted."""
+    from wayfarer.plans.archive import INCREMENTAL_SCHEMA
+
+    kept = spark.read.schema(INCREMENTAL_SCHEMA).parquet(f"{output}/archive")
+    positions = T.StructType(INCREMENTAL_SCHEMA.fields[:3])
+    if not session.exists(spark, f"{output}/retracted"):
+        return kept
+    gone = spark.read.schema(positions).parquet(f"{output}/retracted")
+    return kept.join(gone, ["topic", "partition", "offset"], "left_anti")

@@ -9,6 +9,8 @@ checkpoint, overwrites the same documents.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from wayfarer.functions.avro import decode_events
 from wayfarer.functions.documents import index_documents
 from wayfarer.plans.index import ensure_index, write_documents
 from wayfarer.sources import topics
-from wayfarer.streaming.common import StreamCounter, finish, observe_count, run_counted, with_trigger
+from wayfarer.streaming.common import StreamCounter, check_pairing, finish, observe_count, run_counted, with_trigger
 
 
 def position_id() -> F.Column:
@@ -40,6 +42,12 @@ def stream_index(
     indexed is summed over batches.
     """
     spark = records.sparkSession
+    if not with_ids:
+        # Without ids a new checkpoint would index everything again.
+        check_pairing(spark, f"{index_root.rstrip('/')}/docs", checkpoint)
+    # Batch ids restart with a new checkpoint; the checkpoint's token keeps
+    # the parts of different checkpoints apart.
+    token = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:8]
     ensure_index(spark, index_root, index)
     recs = topics.topic_records(records, topic)
     keep = ["topic", "partition", "offset"] if with_ids else []
@@ -49,7 +57,7 @@ def stream_index(
     id_column = "id" if with_ids else None
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_documents(df, index_root, index, id_column=id_column, part=f"{batch_id:012d}")
+        write_documents(df, index_root, index, id_column=id_column, part=f"{batch_id:012d}-{token}")
 
     def start():
         w = docs.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

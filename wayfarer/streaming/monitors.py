@@ -49,6 +49,7 @@ LAG_SCHEMA = T.StructType(
 
 def _start_updates(agg: DataFrame, output: str, checkpoint: str, trigger: str | None,
                    wait: bool) -> StreamingQuery:
+    check_pairing(agg.sparkSession, output, checkpoint)
     w = (
         agg.writeStream.outputMode("update")
         .foreachBatch(snapshot_sink(output))
