@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfarer.functions.avro import encode_events
 from wayfarer.functions.generate import event_columns
 from wayfarer.operators.messages import address, as_topic_records
-from wayfarer.streaming.common import batch_folder, write_batch_once
+from wayfarer.streaming.common import batch_folder, check_pairing, write_batch_once
 
 
 def rate_limited_events(spark: SparkSession, n: int, per_batch: int, seed: int, anchor_ms: int,
@@ -54,6 +54,7 @@ def run_rate_limited(
     Rows go to ``output/batch=<id>``: the events, or with ``topic`` set, the
     encoded messages addressed round-robin like the producer's.
     """
+    check_pairing(spark, output, checkpoint)
     events = rate_limited_events(spark, n, per_batch, seed, anchor_ms)
     done = threading.Event()
     written = {"rows": 0}
