@@ -397,3 +397,11 @@ def test_live_counters_over_several_batches_equal_batch_reports(spark, sf001, sc
     want_l = topic_reports.event_lag_report(recs)
     for got, want in ((got_h, want_h), (got_l, want_l)):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_batch_folders_refuse_a_new_checkpoint(spark, sf0001, scratch):
+    src = lambda: topics.read_topic_table(spark, jobs.topic_path(sf0001), streaming=True)
+    monitors.hourly_counts(src(), f"{scratch}/h", f"{scratch}/c1", trigger="available_now")
+    monitors.hourly_counts(src(), f"{scratch}/h", f"{scratch}/c1", trigger="available_now")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        monitors.hourly_counts(src(), f"{scratch}/h", f"{scratch}/c2", trigger="available_now")
