@@ -405,3 +405,14 @@ def test_batch_folders_refuse_a_new_checkpoint(spark, sf0001, scratch):
     monitors.hourly_counts(src(), f"{scratch}/h", f"{scratch}/c1", trigger="available_now")
     with pytest.raises(ValueError, match="another checkpoint"):
         monitors.hourly_counts(src(), f"{scratch}/h", f"{scratch}/c2", trigger="available_now")
+
+
+def test_stream_event_count_sums_over_batches(spark, sf001, scratch):
+    recs = topics.topic_records(records(spark, sf001))
+    for i in range(3):
+        recs.filter(F.pmod(F.col("offset"), F.lit(3)) == i).coalesce(1).write.parquet(f"{scratch}/t/part={i}")
+    src = topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true",
+                                  maxFilesPerTrigger=1)
+    run = stream_archive.stream_archive(src, f"{scratch}/o", f"{scratch}/c", trigger="available_now")
+    assert len(run.counter._seen) >= 3
+    assert run.events == recs.count() == archive.read_archive(spark, f"{scratch}/o").count()
