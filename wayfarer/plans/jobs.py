@@ -63,118 +63,118 @@ def _records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> D
 # Reports over the archive ----------------------------------------------------
 
 
-def events_per_hour(spark: SparkSession, tables_dir: str):
+def events_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per UTC hour of event time; hours without events have no row."""
     return reports.events_per_hour(_events(spark, tables_dir))
 
 
-def events_per_hour_for_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-04"):
+def events_per_hour_for_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-04") -> DataFrame:
     """The 24 hourly event counts of one UTC day, zero where none fell."""
     return reports.events_per_hour_for_day(_events(spark, tables_dir), day)
 
 
-def current_hour_count(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-05T14:25:00+00:00"):
+def current_hour_count(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-05T14:25:00+00:00") -> DataFrame:
     """Events from the start of the UTC hour holding ``as_of`` up to ``as_of``."""
     return reports.current_hour_count(_events(spark, tables_dir), as_of)
 
 
-def hourly_counts_by_type(spark: SparkSession, tables_dir: str):
+def hourly_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly events split into bookings and searches, mobile and package."""
     return reports.hourly_counts_by_type(_events(spark, tables_dir))
 
 
-def daily_site_summary(spark: SparkSession, tables_dir: str):
+def daily_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and site: events, bookings, distinct users and booking rate."""
     return reports.daily_site_summary(_events(spark, tables_dir))
 
 
-def booking_conversion_by_channel(spark: SparkSession, tables_dir: str):
+def booking_conversion_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of events that are bookings per marketing channel and device."""
     return reports.booking_conversion_by_channel(_events(spark, tables_dir))
 
 
-def user_activity_summary(spark: SparkSession, tables_dir: str):
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: events, bookings, destinations, first and last seen, mobile share."""
     return reports.user_activity_summary(_events(spark, tables_dir))
 
 
-def heavy_users(spark: SparkSession, tables_dir: str, share: float = 0.01):
+def heavy_users(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Users with at least ``share`` of all events, such as crawler accounts."""
     return reports.heavy_users(_events(spark, tables_dir), share)
 
 
-def approx_heavy_users(spark: SparkSession, tables_dir: str, share: float = 0.01):
+def approx_heavy_users(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Heavy users found in one bounded-memory pass (Misra-Gries), with upper-bound counts."""
     return sketches.heavy_hitters(_events(spark, tables_dir), "userId", share)
 
 
-def top_destinations_per_day(spark: SparkSession, tables_dir: str, k: int = 10):
+def top_destinations_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most searched destinations of each UTC day."""
     return reports.top_destinations_per_day(_events(spark, tables_dir), k)
 
 
-def hotel_cluster_popularity(spark: SparkSession, tables_dir: str, k: int = 5):
+def hotel_cluster_popularity(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per destination, the ``k`` hotel clusters with most events."""
     return reports.hotel_cluster_popularity(_events(spark, tables_dir), k)
 
 
-def destination_demand_by_checkin_week(spark: SparkSession, tables_dir: str):
+def destination_demand_by_checkin_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches, bookings and booked room nights per destination and check-in week."""
     return reports.destination_demand_by_checkin_week(_events(spark, tables_dir))
 
 
-def stay_length_distribution(spark: SparkSession, tables_dir: str):
+def stay_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and bookings per requested stay length in nights."""
     return reports.stay_length_distribution(_events(spark, tables_dir))
 
 
-def invalid_search_report(spark: SparkSession, tables_dir: str):
+def invalid_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events with implausible search values, counted per kind."""
     return reports.invalid_search_report(_events(spark, tables_dir))
 
 
-def duplicate_events_report(spark: SparkSession, tables_dir: str):
+def duplicate_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events present more than once with all 24 fields bitwise equal."""
     return reports.duplicate_events_report(_events(spark, tables_dir))
 
 
-def dedup_events(spark: SparkSession, tables_dir: str):
+def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive with exact duplicate events removed."""
     return reports.dedup_events(_events(spark, tables_dir))
 
 
-def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str):
+def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact events and approximate distinct users per UTC hour."""
     return reports.approx_distinct_users_per_hour(_events(spark, tables_dir))
 
 
-def distance_quantiles_approx(spark: SparkSession, tables_dir: str):
+def distance_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of finite distances per hotel continent."""
     return reports.distance_quantiles_approx(_events(spark, tables_dir))
 
 
-def sessionize_user_events(spark: SparkSession, tables_dir: str, gap_minutes: int = 30):
+def sessionize_user_events(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """User sessions split by gaps of inactivity longer than ``gap_minutes``."""
     return sessions.sessionize(_events(spark, tables_dir), gap_seconds=gap_minutes * 60)
 
 
-def booking_lead_time(spark: SparkSession, tables_dir: str):
+def booking_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, bookings and booking rate per day count from event date to check-in."""
     return reports.booking_lead_time(_events(spark, tables_dir))
 
 
-def destination_conversion_ranking(spark: SparkSession, tables_dir: str, k: int = 10, min_events: int = 20):
+def destination_conversion_ranking(spark: SparkSession, tables_dir: str, k: int = 10, min_events: int = 20) -> DataFrame:
     """Per week, the destinations that convert searches to bookings least."""
     return reports.destination_conversion_ranking(_events(spark, tables_dir), k, min_events)
 
 
-def session_conversion_by_day(spark: SparkSession, tables_dir: str, gap_minutes: int = 30):
+def session_conversion_by_day(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions per UTC day of their start and the share that include a booking."""
     events = _events(spark, tables_dir)
     return sessions.session_conversion_by_day(sessions.sessionize(events, gap_seconds=gap_minutes * 60))
 
 
-def legacy_vs_archive_overlap(spark: SparkSession, tables_dir: str):
+def legacy_vs_archive_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events found only in the archive, only in the legacy export, or in both."""
     typed = schema.from_text_dates(_legacy(spark, tables_dir))
     complete = F.lit(True)
@@ -187,40 +187,40 @@ def legacy_vs_archive_overlap(spark: SparkSession, tables_dir: str):
 # Record shapes ---------------------------------------------------------------
 
 
-def typed_events(spark: SparkSession, tables_dir: str):
+def typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive read with its columns in reverse order, put back in shape."""
     events = _events(spark, tables_dir)
     return schema.typed_events(events.select(*reversed(events.columns)))
 
 
-def snake_case_columns(spark: SparkSession, tables_dir: str):
+def snake_case_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive with snake-case column names."""
     return schema.snake_case(_events(spark, tables_dir))
 
 
-def text_date_export(spark: SparkSession, tables_dir: str):
+def text_date_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive in the text-date variant: string times and dates, double distance."""
     return schema.to_text_dates(_events(spark, tables_dir))
 
 
-def text_date_import(spark: SparkSession, tables_dir: str):
+def text_date_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy export typed back to events; unparseable times and dates become null."""
     return schema.from_text_dates(_legacy(spark, tables_dir))
 
 
-def index_documents(spark: SparkSession, tables_dir: str):
+def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents as written in bulk and parsed back."""
     docs = documents.index_documents(_events(spark, tables_dir))
     text = docs.select(F.to_json(F.struct(*docs.columns)).alias("doc"))
     return text.select(F.from_json("doc", documents.DOCUMENT_SCHEMA).alias("d")).select("d.*")
 
 
-def avro_encode(spark: SparkSession, tables_dir: str):
+def avro_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each archived event with its bare Avro datum."""
     return avro.with_payload(_events(spark, tables_dir).select(*schema.EVENT_COLUMNS))
 
 
-def avro_round_trip(spark: SparkSession, tables_dir: str):
+def avro_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode the archive; any row that differs fails the job."""
     events = _events(spark, tables_dir).select(*schema.EVENT_COLUMNS)
     encoded = avro.encode_events(events, keep=schema.EVENT_COLUMNS)
@@ -244,14 +244,14 @@ def avro_round_trip(spark: SparkSession, tables_dir: str):
     return checked.filter(F.col("_ok")).select(*schema.EVENT_COLUMNS)
 
 
-def message_envelope_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, partitions: int = 3):
+def message_envelope_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, partitions: int = 3) -> DataFrame:
     """Archived events encoded and addressed round-robin to a topic's partitions."""
     return message_envelope(_events(spark, tables_dir).select(*schema.EVENT_COLUMNS), topic, partitions).select(
         "topic", "key", "partition", "offset", "value"
     )
 
 
-def generate_events(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123):
+def generate_events(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123) -> DataFrame:
     """As many generated events as the archive holds, shaped like its rows."""
     n = _event_shape(spark, tables_dir).count()
     return publish.generate_events(spark, n, seed, anchor_ms)
@@ -260,7 +260,7 @@ def generate_events(spark: SparkSession, tables_dir: str, seed: int = 42, anchor
 # Topic records -----------------------------------------------------------------
 
 
-def topic_batch_scan(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def topic_batch_scan(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """All records of one topic, every partition, the seven record columns."""
     return topics.topic_records(_records(spark, tables_dir), topic)
 
@@ -271,7 +271,7 @@ def topic_starting_offsets(spark: SparkSession, tables_dir: str, topic: str = to
     return topics.read_from_offsets(topics.topic_records(_records(spark, tables_dir), topic), starting)
 
 
-def topic_end_offsets(spark: SparkSession, tables_dir: str):
+def topic_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First offset, end offset and record count per topic partition."""
     return topics.end_offsets(_records(spark, tables_dir)).select(
         "topic", "partition", "first_offset", "end_offset", "records"
@@ -285,27 +285,27 @@ def topic_consumer_lag(spark: SparkSession, tables_dir: str, topic: str = topics
     return topics.consumer_lag(topics.topic_records(_records(spark, tables_dir), topic), positions)
 
 
-def partition_payload_stats(spark: SparkSession, tables_dir: str):
+def partition_payload_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, null values, payload bytes, lengths and time range per topic partition."""
     return topic_reports.partition_payload_stats(_records(spark, tables_dir))
 
 
-def offset_gap_check(spark: SparkSession, tables_dir: str):
+def offset_gap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing offset ranges and repeated offsets per topic partition."""
     return topic_reports.offset_gap_check(_records(spark, tables_dir))
 
 
-def duplicate_payloads(spark: SparkSession, tables_dir: str):
+def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads sent more than once within a topic, with where each first appeared."""
     return topic_reports.duplicate_payloads(_records(spark, tables_dir))
 
 
-def payload_projection(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def payload_projection(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """The payload bytes of one topic's records, named ``event``."""
     return topics.payload_projection(topics.topic_records(_records(spark, tables_dir), topic))
 
 
-def payload_validation(spark: SparkSession, tables_dir: str):
+def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's payload classified as decodable or broken, with the fault."""
     recs = _records(spark, tables_dir)
     return recs.select(
@@ -315,25 +315,25 @@ def payload_validation(spark: SparkSession, tables_dir: str):
     )
 
 
-def avro_decode(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def avro_decode(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """The main topic's payloads decoded into the 24 event fields, with record positions."""
     recs = topics.topic_records(_records(spark, tables_dir), topic)
     return avro.decode_events(recs, keep=["topic", "partition", "offset"])
 
 
-def event_lag_report(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def event_lag_report(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Delay between event time and record time per UTC hour of record time."""
     return topic_reports.event_lag_report(topics.topic_records(_records(spark, tables_dir), topic))
 
 
-def throughput_per_interval(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, interval_seconds: int = 1):
+def throughput_per_interval(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, interval_seconds: int = 1) -> DataFrame:
     """Records per epoch-aligned window of record time and records per second."""
     return topic_reports.throughput_per_interval(
         topics.topic_records(_records(spark, tables_dir), topic), interval_seconds
     )
 
 
-def retry_dedup_archive(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def retry_dedup_archive(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Decoded events keeping one record per distinct payload (the first copy)."""
     return topic_reports.retry_dedup(topics.topic_records(_records(spark, tables_dir), topic))
 
@@ -349,13 +349,13 @@ def batch_archive_job(spark: SparkSession, tables_dir: str, topic: str = topics.
     return archive.read_archive(spark, output)
 
 
-def events_count(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def events_count(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """The number of events the batch archive wrote, observed during its write."""
     result = archive.archive_topic(_records(spark, tables_dir), session.new_work_dir(spark, "archive"), topic)
     return spark.createDataFrame([(result.events,)], "events bigint")
 
 
-def archive_read_back_check(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def archive_read_back_check(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Archive a topic, read the folder back, and compare hourly counts with the topic."""
     output = session.new_work_dir(spark, "archive")
     records = _records(spark, tables_dir)
@@ -373,7 +373,7 @@ def archive_read_back_check(spark: SparkSession, tables_dir: str, topic: str = t
     )
 
 
-def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, topic: str = STAGING_TOPIC):
+def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, topic: str = STAGING_TOPIC) -> DataFrame:
     """Archive decodable records and return the quarantined ones with their fault."""
     work = session.new_work_dir(spark, "quarantine")
     recs = topics.topic_records(_records(spark, tables_dir), topic)
@@ -381,26 +381,26 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, topic: str = S
     return spark.read.parquet(f"{work}/quarantine").select(*archive.QUARANTINE_COLUMNS)
 
 
-def coalesce_partitions(spark: SparkSession, tables_dir: str, n: int = 2):
+def coalesce_partitions(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Write the archive in at most ``n`` files without a shuffle and read it back."""
     output = session.new_work_dir(spark, "coalesced")
     archive.write_archive(_events(spark, tables_dir), output, files=n)
     return archive.read_archive(spark, output)
 
 
-def archive_partitioned_by_day(spark: SparkSession, tables_dir: str):
+def archive_partitioned_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the archive with one folder per UTC event date and read it back."""
     return archive.archive_by_day(_events(spark, tables_dir), session.new_work_dir(spark, "by-day"))
 
 
-def legacy_import_job(spark: SparkSession, tables_dir: str):
+def legacy_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the text-date export into a typed archive, quarantining rows that do not type."""
     work = session.new_work_dir(spark, "legacy")
     archive.import_legacy(_legacy(spark, tables_dir), f"{work}/archive", f"{work}/quarantine")
     return archive.read_archive(spark, f"{work}/archive")
 
 
-def archive_to_index_backfill(spark: SparkSession, tables_dir: str, index_name: str = "events/event"):
+def archive_to_index_backfill(spark: SparkSession, tables_dir: str, index_name: str = "events/event") -> DataFrame:
     """Bulk-load the archive into an index folder and read the documents back."""
     root = session.new_work_dir(spark, "index")
     docs = documents.index_documents(_events(spark, tables_dir))
@@ -408,7 +408,7 @@ def archive_to_index_backfill(spark: SparkSession, tables_dir: str, index_name:
     return index.read_index(spark, root).drop("id")
 
 
-def archive_replay_to_topic(spark: SparkSession, tables_dir: str, topic: str = "hotel-events-replay", partitions: int = 3):
+def archive_replay_to_topic(spark: SparkSession, tables_dir: str, topic: str = "hotel-events-replay", partitions: int = 3) -> DataFrame:
     """Re-publish the archive to a new topic table and decode it back."""
     output = session.new_work_dir(spark, "replay")
     written = publish.replay_archive(_events(spark, tables_dir), topic, output, partitions)
@@ -450,7 +450,7 @@ BENCHMARK_SCHEMA = T.StructType(
 )
 
 
-def benchmark_archive_5m(spark: SparkSession, tables_dir: str, n: int = 5_000_000, partitions: int = 3, keep_files: bool = False):
+def benchmark_archive_5m(spark: SparkSession, tables_dir: str, n: int = 5_000_000, partitions: int = 3, keep_files: bool = False) -> DataFrame:
     """Publish ``n`` generated events shaped like the archive's rows to a
     3-partition topic, archive it in batch, and report counts, time and size.
 
@@ -474,14 +474,14 @@ def benchmark_archive_5m(spark: SparkSession, tables_dir: str, n: int = 5_000_00
 # Sources and sinks on their own ----------------------------------------------
 
 
-def parquet_batch_sink(spark: SparkSession, tables_dir: str, output: str | None = None):
+def parquet_batch_sink(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the archive as a new Parquet folder (an existing folder is an error) and read it back."""
     output = output or session.new_work_dir(spark, "sink")
     archive.write_archive(_events(spark, tables_dir), output)
     return archive.read_archive(spark, output)
 
 
-def topic_sink(spark: SparkSession, tables_dir: str, topic: str = "hotel-events-copy", partitions: int = 3):
+def topic_sink(spark: SparkSession, tables_dir: str, topic: str = "hotel-events-copy", partitions: int = 3) -> DataFrame:
     """Publish the archive's events as keyless messages to a new topic table; return its records."""
     output = session.new_work_dir(spark, "topic")
     events = _events(spark, tables_dir).select(*schema.EVENT_COLUMNS)
@@ -489,7 +489,7 @@ def topic_sink(spark: SparkSession, tables_dir: str, topic: str = "hotel-events-
     return publish.read_topic_path(spark, output)
 
 
-def _archive_stream(spark: SparkSession, tables_dir: str):
+def _archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         spark.readStream.schema(schema.EVENT_SCHEMA)
         .option("pathGlobFilter", "hotel_events.parquet")
@@ -497,7 +497,7 @@ def _archive_stream(spark: SparkSession, tables_dir: str):
     )
 
 
-def topic_stream_scan(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def topic_stream_scan(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Follow the topic as a stream from its beginning; return every record the stream delivered."""
     _, out, ckpt = _stream_dirs(spark, "topic-stream")
     stream_common.check_pairing(spark, out, ckpt)
@@ -507,7 +507,7 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str, topic: str = topics.
     return spark.read.schema(schema.TOPIC_SCHEMA).parquet(out)
 
 
-def parquet_stream_sink(spark: SparkSession, tables_dir: str, query_name: str = "archive_copy"):
+def parquet_stream_sink(spark: SparkSession, tables_dir: str, query_name: str = "archive_copy") -> DataFrame:
     """Append a stream of events to a Parquet folder under a named query; return the folder."""
     _, out, ckpt = _stream_dirs(spark, "stream-sink")
     stream_common.check_pairing(spark, out, ckpt)
@@ -519,7 +519,7 @@ def parquet_stream_sink(spark: SparkSession, tables_dir: str, query_name: str =
     return archive.read_archive(spark, out)
 
 
-def index_stream_sink(spark: SparkSession, tables_dir: str, index_name: str = "events/event"):
+def index_stream_sink(spark: SparkSession, tables_dir: str, index_name: str = "events/event") -> DataFrame:
     """Stream archived events into an index folder as documents; return the index."""
     work, _, ckpt = _stream_dirs(spark, "index-sink")
     root = f"{work}/index"
@@ -534,7 +534,7 @@ def index_stream_sink(spark: SparkSession, tables_dir: str, index_name: str = "e
     return index.read_index(spark, root).drop("id")
 
 
-def jittered_timestamps(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123):
+def jittered_timestamps(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123) -> DataFrame:
     """Event times drawn as the producer does, one per archived row."""
     from wayfarer.functions.generate import jittered_timestamp
 
@@ -542,7 +542,7 @@ def jittered_timestamps(spark: SparkSession, tables_dir: str, seed: int = 42, an
     return spark.range(n).select("id", jittered_timestamp(seed, 0, anchor_ms, F.col("id")).alias("dateTime"))
 
 
-def jittered_dates(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123):
+def jittered_dates(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123) -> DataFrame:
     """Check-in and check-out dates drawn separately as the producer does, one pair per archived row."""
     from wayfarer.functions.generate import jittered_date
 
@@ -559,7 +559,7 @@ def jittered_dates(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_
 # Models ----------------------------------------------------------------------
 
 
-def hotel_cluster_prediction(spark: SparkSession, tables_dir: str):
+def hotel_cluster_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the recommender on events before the split day, save it, and score
     later bookings by mean average precision at 5 against the popularity baseline."""
     events = _events(spark, tables_dir)
@@ -587,7 +587,7 @@ def hotel_cluster_prediction(spark: SparkSession, tables_dir: str):
     )
 
 
-def booking_propensity(spark: SparkSession, tables_dir: str):
+def booking_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the booking classifier on events before the split day, save it,
     and report exact ROC AUC on the later events."""
     events = _events(spark, tables_dir)
@@ -606,14 +606,14 @@ def _stream_dirs(spark, name):
     return work, f"{work}/out", f"{work}/checkpoint"
 
 
-def stream_archive_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def stream_archive_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Stream the topic from its beginning into a Parquet folder, then read it back."""
     _, out, ckpt = _stream_dirs(spark, "stream-archive")
     stream_archive.stream_archive(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return archive.read_archive(spark, out)
 
 
-def stream_quarantine_bad_payloads(spark: SparkSession, tables_dir: str, topic: str = STAGING_TOPIC):
+def stream_quarantine_bad_payloads(spark: SparkSession, tables_dir: str, topic: str = STAGING_TOPIC) -> DataFrame:
     """Stream a topic, quarantining undecodable records; return the quarantine."""
     work, _, ckpt = _stream_dirs(spark, "stream-quarantine")
     stream_archive.stream_quarantine(
@@ -622,49 +622,49 @@ def stream_quarantine_bad_payloads(spark: SparkSession, tables_dir: str, topic:
     return spark.read.parquet(f"{work}/quarantine").select(*archive.QUARANTINE_COLUMNS)
 
 
-def stream_events_per_hour(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def stream_events_per_hour(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Hourly event counts kept up to date by a stream over the topic."""
     _, out, ckpt = _stream_dirs(spark, "stream-hourly")
     monitors.hourly_counts(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return stream_common.read_latest_rows(spark, out, monitors.HOURLY_SCHEMA, ["hour"])
 
 
-def stream_events_per_hour_watermarked(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def stream_events_per_hour_watermarked(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Hourly counts finalised once per hour behind a two-hour watermark."""
     _, out, ckpt = _stream_dirs(spark, "stream-hourly-final")
     monitors.hourly_counts_watermarked(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return spark.read.schema(monitors.HOURLY_SCHEMA).parquet(out)
 
 
-def stream_throughput_per_second(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def stream_throughput_per_second(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Records per second of record time, kept by a stream."""
     _, out, ckpt = _stream_dirs(spark, "stream-throughput")
     monitors.throughput(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return stream_common.read_latest_rows(spark, out, monitors.THROUGHPUT_SCHEMA, ["window_start"])
 
 
-def stream_late_event_monitor(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def stream_late_event_monitor(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Late and early events per hour of arrival, kept by a stream."""
     _, out, ckpt = _stream_dirs(spark, "stream-lateness")
     monitors.late_events(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return stream_common.read_latest_rows(spark, out, monitors.LAG_SCHEMA, ["hour"])
 
 
-def stream_dedup_retries(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def stream_dedup_retries(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Stream a topic into an archive without producer retries."""
     _, out, ckpt = _stream_dirs(spark, "stream-dedup")
     dedup.stream_without_retries(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
     return dedup.read_without_retries(spark, out)
 
 
-def stream_index_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event"):
+def stream_index_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event") -> DataFrame:
     """Stream a topic into an index folder, one document per record."""
     work, _, ckpt = _stream_dirs(spark, "stream-index")
     stream_index.stream_index(_records(spark, tables_dir, streaming=True), f"{work}/index", ckpt, index_name, topic, trigger="available_now")
     return index.read_index(spark, f"{work}/index").drop("id")
 
 
-def stream_index_idempotent(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event"):
+def stream_index_idempotent(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event") -> DataFrame:
     """Stream a topic into an index folder with position ids, so replays overwrite."""
     work, _, ckpt = _stream_dirs(spark, "stream-index-ids")
     stream_index.stream_index(
@@ -673,7 +673,7 @@ def stream_index_idempotent(spark: SparkSession, tables_dir: str, topic: str = t
     return index.read_index(spark, f"{work}/index")
 
 
-def per_row_cluster_recommendations(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC):
+def per_row_cluster_recommendations(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Fit the recommender on the archive, then serve five clusters to every
     search event of the topic stream."""
     work, out, ckpt = _stream_dirs(spark, "stream-recommend")
@@ -683,7 +683,7 @@ def per_row_cluster_recommendations(spark: SparkSession, tables_dir: str, topic:
     return spark.read.schema(stream_recommend.RECOMMENDATION_SCHEMA).parquet(out)
 
 
-def rate_limited_stream(spark: SparkSession, tables_dir: str, batches: int = 4, interval: str = "2 seconds", seed: int = 42):
+def rate_limited_stream(spark: SparkSession, tables_dir: str, batches: int = 4, interval: str = "2 seconds", seed: int = 42) -> DataFrame:
     """Generate as many events as the archive holds in ``batches`` paced micro-batches."""
     n = _event_shape(spark, tables_dir).count()
     per_batch = max(1, -(-n // batches))
