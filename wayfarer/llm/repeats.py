@@ -32,7 +32,6 @@ from wayfarer.session import checkpointed
 
 WINDOW = 100
 GRAM = 36
-SPAN = 64  #: grams looked at in a window; the last one ends within the window
 SLICE = 1 << 18
 #: Pieces in a shard, on average. Grams that occur more often than this are spread window by window.
 SHARD_PIECES = 8_000
@@ -53,6 +52,7 @@ def _runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         return none, none, none, none.astype(np.uint64), none.astype(bool), sums
     grams = (sums[GRAM:] - sums[:-GRAM]) * _power_table(_INVERSE, n)[: n - GRAM + 1]
     least = grams
+    # Doubling gives the smallest of 64 grams, the last of which ends with the 99th byte of the window.
     for step in (1, 2, 4, 8, 16, 32):
         least = np.minimum(least[:-step], least[step:])
     least = least[: n - WINDOW + 1]
@@ -66,11 +66,10 @@ def _runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     row = np.searchsorted(at, start, "right") - 1
     keep = start + WINDOW <= at[row + 1]
     row, start, count = row[keep], start[keep], count[keep]
-    gram = least[start]
-    spans = np.lib.stride_tricks.sliding_window_view(grams, SPAN)
-    first = (spans[start] == gram[:, None]).argmax(axis=1)
-    last = SPAN - 1 - (spans[start + count - 1] == gram[:, None])[:, ::-1].argmax(axis=1)
-    return row, start, count, gram, first != last + count - 1, sums
+    # Windows that repeat within 64 bytes hold their smallest gram twice: the window after it has the same one.
+    twice = np.flatnonzero((grams[: len(least) - 1] == least[:-1]) & ~new[1:])
+    loops = np.searchsorted(twice, start) < np.searchsorted(twice, start + count)
+    return row, start, count, least[start], loops, sums
 
 
 def _signed(x: np.ndarray) -> pa.Array:

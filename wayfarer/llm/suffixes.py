@@ -15,8 +15,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Start positions in the order of the ``depth`` bytes that follow them (zeros after the end).
 
     Larsson and Sadakane's refinement: suffixes are first grouped by eight
-    bytes. Each round orders the members of a group by the group of the suffix
-    that begins where their known prefix ends, which doubles the known length.
+    bytes. Each round orders the members of a group by the group of the suffix that
+    begins where their known prefix ends, and then by the group one known
+    length further on, which triples the known length.
     Groups of one are in place and are not looked at again.
     """
     n = len(text)
@@ -27,13 +28,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     heads = np.flatnonzero(new)
     group = np.zeros(n + 1, np.int64)  # the place of a group's first member, from 1; 0 stands for the end of the text
     group[order] = np.repeat(heads, np.diff(np.append(heads, n))) + 1
-    known = 8
+    known, wide = 8, n < 1 << 21  # three places fit into one 64-bit key
     single = new & np.append(new[1:], True)
     open_places = np.flatnonzero(~single)
     while known < depth and len(open_places):
         members = order[open_places]
         own = group[members]
-        key = (own << 32) | group[np.minimum(members + known, n)]
+        key = (own << 21 if wide else own << 32) | group[np.minimum(members + known, n)]
+        if wide:
+            key = (key << 21) | group[np.minimum(members + 2 * known, n)]
         within = np.argsort(key)
         key, members = key[within], members[within]
         order[open_places] = members
@@ -42,7 +45,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         heads = np.flatnonzero(new)
         group[members] = np.repeat(open_places[heads], np.diff(np.append(heads, len(members)))) + 1
         open_places = open_places[~(new & np.append(new[1:], True))]
-        known *= 2
+        known *= 3 if wide else 2
     return order
 
 
@@ -59,31 +62,37 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         return np.zeros(n, np.int64)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    head = np.ones(n, bool)
-    head[1:] = (before[1:] != before[:-1] + 1) | (before[:-1] < 0) | (text[:-1] != text[np.maximum(before[:-1], 0)])
-    head |= before < 0
-    # A chain is compared anew after every `limit` bytes, as a length is only known up to twice the limit.
-    chain = np.flatnonzero(head)
-    offset = np.arange(n) - np.repeat(chain, np.diff(np.append(chain, n)))
-    head |= offset % limit == 0
-    start = np.flatnonzero(head & (before >= 0))
+    chained = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0)
+    chained &= text[:-1] == text[before[:-1]]
+    head = np.append(True, ~chained)
+    # A length is only known up to twice the limit, so a chain is compared anew after `limit` bytes.
+    start = np.flatnonzero(head)
+    size = np.diff(np.append(start, n))
+    long = np.flatnonzero(size > limit)
+    for chain in long:
+        head[start[chain] : start[chain] + size[chain] : limit] = True
+    if len(long):
+        start = np.flatnonzero(head)
+        size = np.diff(np.append(start, n))
     packed = _eight_bytes(text)
-    length = np.zeros(n, np.int64)
-    active = start
+    length = np.zeros(len(start), np.int64)
+    active = np.flatnonzero(before[start] >= 0)
     while len(active):
-        at = length[active]
-        a, b = active + at, before[active] + at
-        inside = np.maximum(a, b) < n
-        active, a, b = active[inside], a[inside], b[inside]
+        a = start[active] + length[active]
+        b = before[start[active]] + length[active]
+        furthest = np.maximum(a, b)
+        inside = furthest < n
+        active, a, b, furthest = active[inside], a[inside], b[inside], furthest[inside]
         differing = packed[a] ^ packed[b]
-        shared = np.zeros(len(a), np.int64)
-        for bits in range(0, 64, 8):
-            shared += differing >> np.uint64(bits) == 0
-        shared = np.minimum(shared, n - np.maximum(a, b))
+        whole = differing == 0
+        shared = np.full(len(a), 8)
+        part = np.flatnonzero(~whole)
+        lower = np.zeros(len(part), np.int64)
+        for bits in range(8, 64, 8):
+            lower += differing[part] >> np.uint64(bits) == 0
+        shared[part] = lower
+        shared = np.minimum(shared, n - furthest)
         length[active] += shared
-        active = active[(shared == 8) & (length[active] < 2 * limit)]
-    chain = np.flatnonzero(head)
-    offset = np.arange(n) - np.repeat(chain, np.diff(np.append(chain, n)))
-    length = np.maximum(length[np.arange(n) - offset] - offset, 0)
-    length[before < 0] = 0
-    return length[order]
+        active = active[whole & (length[active] < 2 * limit)]
+    lengths = np.repeat(length + start, size) - np.arange(n)
+    return np.maximum(lengths, 0)[order]
