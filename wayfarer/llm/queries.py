@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import decontamination, near_duplicates, packing, quality, repeats
+from wayfarer.llm import decontamination, licenses, near_duplicates, nearest, packing, quality, repeats, token_counts
 from wayfarer.session import table
 
 
@@ -50,3 +50,19 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without repeats, as a digest: (doc_id, n_bytes, n_removed, n_spans, kept_sha256)."""
     kept = repeats.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents: (doc_id, sentence, notice, license, saving, differences)."""
+    return licenses.license_notices(table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unigram tokens of every document: (doc_id, n_tokens)."""
+    return token_counts.token_counts(table(spark, tables_dir, "documents"), token_counts.read_vocabulary())
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for every id divisible by 50: (query_id, rank, vec_id, score)."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
