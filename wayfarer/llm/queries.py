@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import decontamination, licenses, near_duplicates, nearest, packing, quality, repeats, token_counts
+from wayfarer.llm import decontamination, licenses, main_text, maxent, near_duplicates, nearest, packing, quality, repeats, token_counts
 from wayfarer.session import table
 
 
@@ -66,3 +66,18 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every id divisible by 50: (query_id, rank, vec_id, score)."""
     vectors = table(spark, tables_dir, "embeddings")
     return nearest.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learnt from nine tenths of them.
+
+    Held out are the documents whose id, as text, has a CRC-32 divisible by ten.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return maxent.language_scores(docs.withColumn("held_out", held_out), "held_out")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page: (page_id, url, text, n_chars)."""
+    return main_text.main_texts(table(spark, tables_dir, "pages"), main_text.fit_page_model())

@@ -90,7 +90,12 @@ class Words:
 
 
 def words(column: pa.Array) -> Words:
-    data, at = buffers(column)
+    """The words of a text column."""
+    return words_in(*buffers(column))
+
+
+def words_in(data: np.ndarray, at: np.ndarray) -> Words:
+    """The words of texts given as one run of bytes and the n + 1 offsets of the texts in it."""
     inside = np.ones(len(data) + 2, bool)
     inside[0] = inside[-1] = False
     inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
