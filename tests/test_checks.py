@@ -50,11 +50,13 @@ def test_replay_decodes_back_to_the_archive(spark, odd):
 
 
 def test_generated_fields_follow_the_jitter_rules(spark, sf0001):
-    events = jobs.generate_events(spark, sf0001)
-    times = jobs.jittered_timestamps(spark, sf0001)
-    dates = jobs.jittered_dates(spark, sf0001)
-    assert same(events.select("id", "dateTime"), times)
-    assert same(events.select("id", "srchCi", "srchCo"), dates)
+    anchor = 1_772_755_200_123
+    events = jobs.generate_events(spark, sf0001, n=5000, anchor_ms=anchor)
+    shift = F.unix_millis("dateTime") - anchor
+    assert events.count() == 5000
+    assert events.where((shift % 1000 != 0) | ~shift.between(-3_600_000, 3_600_000)).count() == 0
+    days = [F.to_date(F.timestamp_millis(F.lit(anchor + d))) for d in (-3_600_000, 3_600_000)]
+    assert events.where(~F.col("srchCi").between(*days) | ~F.col("srchCo").between(*days)).count() == 0
 
 
 def test_exact_auc_matches_rank_formula(spark):

@@ -153,6 +153,39 @@ def test_stream_dedup_matches_brute_force(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_stream_dedup_loses_no_record_that_arrives_days_late(spark, sf001, scratch):
+    recs = topics.topic_records(records(spark, sf001)).orderBy("timestamp").limit(900)
+    hot = recs.limit(1).select("value").first()[0]
+    shifted = F.col("timestamp") - F.make_interval(days=F.col("offset") % 3)
+    mixed = recs.withColumn("timestamp", shifted).withColumn("value", F.when(F.col("offset") % 3 == 0, F.lit(hot)).otherwise(F.col("value")))
+    mixed = session.checkpointed(mixed.select(*topics.TOPIC_SCHEMA.fieldNames()))
+    for day, part in enumerate((2, 0, 1)):
+        mixed.filter(F.col("offset") % 3 == part).coalesce(1).write.parquet(f"{scratch}/t/part={day}")
+    src = topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true", maxFilesPerTrigger=1)
+    dedup.stream_without_retries(src, f"{scratch}/o", f"{scratch}/c", trigger="available_now")
+    got = dedup.read_without_retries(spark, f"{scratch}/o").select("topic", "partition", "offset")
+    want = brute_retries(spark, mixed)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_replayed_batch_replaces_what_a_dead_attempt_left(spark, scratch):
+    from wayfarer.functions.documents import index_documents
+    from wayfarer.plans import index
+    from wayfarer.streaming.common import batch_folder, write_batch_once
+
+    spark.range(10).write.parquet(batch_folder(scratch, 3))
+    fs, path = session._fs(spark, f"{batch_folder(scratch, 3)}/_SUCCESS")
+    fs.delete(path, False)
+    assert write_batch_once(spark.range(10), scratch, 3) and not write_batch_once(spark.range(10), scratch, 3)
+    assert spark.read.parquet(batch_folder(scratch, 3)).count() == 10
+    docs = index_documents(jobs.generate_events(spark, None, n=10).drop("id"))
+    index.write_documents(docs, f"{scratch}/i", "events/event", part="0")
+    fs, path = session._fs(spark, f"{scratch}/i/{index.DOCS}/part=0/_SUCCESS")
+    fs.delete(path, False)
+    index.write_documents(docs, f"{scratch}/i", "events/event", part="0")
+    assert index.read_index(spark, f"{scratch}/i").count() == 10
+
+
 def test_retry_dedup_archive_keeps_the_first_copy_of_each_payload(spark, sf001):
     recs = topics.topic_records(records(spark, sf001))
     kept = topic_reports.retry_dedup(recs).select("topic", "partition", "offset")
@@ -229,7 +262,9 @@ def test_paced_publish_respects_the_limit(spark, sf0001):
     from wayfarer.streaming import rate
 
     work = session.new_work_dir(spark, "paced")
-    rate.run_rate_limited(spark, f"{work}/d", f"{work}/c", 1000, 300, "1 second", topic="t")
+    pace = rate.Pace("2 seconds")
+    rate.run_rate_limited(spark, f"{work}/d", f"{work}/c", 1000, 300, "2 seconds", topic="t", pace=pace)
+    assert len(pace.starts) >= 4 and all(b - a >= 2 for a, b in zip(pace.starts, pace.starts[1:]))
     per_batch = sorted(tuple(r) for r in rate.batches_written(spark, f"{work}/d").collect())
     assert [n for _, n in per_batch] == [300, 300, 300, 100]
     written = rate.written_records(spark, f"{work}/d")
@@ -309,17 +344,15 @@ def test_retry_state_carries_across_batches(spark, scratch, arrival):
         parts.reverse()
     for i, part in enumerate(parts):
         part.coalesce(1).write.parquet(f"{scratch}/t/part={i}")
-    src = topics.read_topic_table(spark, f"{scratch}/t", streaming=True, recursiveFileLookup="true",
-                                  maxFilesPerTrigger=1)
-    decisions = dedup.drop_retries(src, buckets=4, lateness="1 day")
-    q = (decisions.writeStream.format("parquet").option("path", f"{scratch}/o")
-         .option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start())
-    q.awaitTermination()
-    out = spark.read.parquet(f"{scratch}/o")
-    kept = out.filter(F.col("kind") == dedup.KEEP).select("topic", "partition", "offset")
-    gone = out.filter(F.col("kind") == dedup.RETRACT).select("topic", "partition", "offset")
-    got = kept.join(gone, ["topic", "partition", "offset"], "left_anti")
-    want = brute_retries(spark, df)
+    kept = gone = None
+    for batch in range(3):
+        for _ in range(2):  # a batch that runs again decides the same
+            part = spark.read.schema(topics.TOPIC_SCHEMA).parquet(f"{scratch}/t/part={batch}")
+            keep, retract = dedup.split_retries(part, f"{scratch}/seen", batch)
+        kept = keep if kept is None else kept.union(keep)
+        gone = retract if gone is None else gone.union(retract)
+    got = kept.join(gone, ["partition", "offset"], "left_anti")
+    want = brute_retries(spark, df).select("partition", "offset")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == 7
 

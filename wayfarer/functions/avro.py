@@ -45,6 +45,8 @@ OK, EXTRA_BYTES, NULL, EMPTY, TRUNCATED, INVALID = range(6)
 STATUS_NAMES = ["ok", "extra_bytes", "null", "empty", "truncated", "invalid"]
 DECODABLE = ("ok", "extra_bytes")
 
+#: Furthest time from 1970 that fits a timestamp in microseconds.
+LAST_MILLIS = ((1 << 63) - 1) // 1000
 _ARROW_TYPES = {
     "long": pa.timestamp("us", tz="UTC"),
     "int": pa.int32(),
@@ -174,6 +176,8 @@ def _decoder(payload: str, keep: Sequence[str], permissive: bool):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fields, status = decode_arrays(batch.column(payload))
+            millis = fields["dateTime"]
+            status[(status < NULL) & ((millis > LAST_MILLIS) | (millis < -LAST_MILLIS))] = INVALID
             bad = status >= NULL
             if not permissive and bad.any():
                 row = int(np.argmax(bad))
@@ -201,7 +205,8 @@ def decode_events(
     Only ``keep`` columns survive besides the fields, so select the columns a
     query needs before calling this: filters and pruning stop at the Python
     step. By default a null, empty, truncated or invalid payload fails the
-    task, naming the record by its ``keep`` columns. With ``permissive`` the
+    task, naming the record by its ``keep`` columns, and so does an event time
+    beyond the range of Spark's timestamps, which counts as invalid here. With ``permissive`` the
     fields of such rows are null and a ``status`` column tells why.
     """
     keep = list(keep)

@@ -73,12 +73,27 @@ def _utc_fields_timestamp(c: Column) -> Column:
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit("UTC"))
 
 
+def _fitting(c: F.Column, name: str, source: T.DataType, dtype: T.DataType) -> F.Column:
+    """The value in the field's type; an error that names the field if the type cannot hold it."""
+    if source == dtype:
+        return c
+    typed = c.try_cast(dtype)
+    fits = typed.isNotNull()
+    if isinstance(source, T.NumericType):
+        if isinstance(dtype, T.FloatType):
+            fits &= (F.abs(typed) < float("inf")) | (F.abs(c.cast("double")) == float("inf")) | F.isnan(c.cast("double"))
+        else:
+            fits &= F.coalesce(typed.try_cast(source) == c, F.lit(False))
+    return F.when(fits, typed).otherwise(F.raise_error(F.lit(f"value does not fit event field {name}")))
+
+
 def typed_events(df: DataFrame) -> DataFrame:
     """Give a table the 24 event fields in wire order and type, failing on nulls.
 
     The input may hold the fields in any order, as wider or text types, and
-    with extra columns; extras are dropped. Casts run under the session's ANSI
-    setting, so a value that does not fit raises instead of changing. Text
+    with extra columns; extras are dropped. A value that does not fit its field,
+    such as 1.5 or 2**40 for an int, raises whatever the session's ANSI setting.
+    A double distance is rounded to a float, unless it is beyond a float's range. Text
     and zone-less times are read as UTC. A null in any field, or a text time
     that does not parse, raises an error that names the field.
     """
@@ -93,7 +108,7 @@ def typed_events(df: DataFrame) -> DataFrame:
         elif isinstance(dtype, T.TimestampType) and isinstance(source, T.TimestampNTZType):
             value = _utc_fields_timestamp(c)
         else:
-            value = c.cast(dtype)
+            value = _fitting(c, name, source, dtype)
         cols.append(
             F.when(c.isNull(), F.raise_error(F.lit(f"null value in event field {name}")))
             .otherwise(value)

@@ -236,25 +236,28 @@ def fit_propensity(train: DataFrame, iterations: int = 30, depth: int = 3, seed:
     return pipeline.fit(data)
 
 
-def propensity_scores(model: PipelineModel, events: DataFrame, digits: int = 6) -> DataFrame:
-    """Booking probability per event, rounded to ``digits`` (the model's score)."""
+def propensity_scores(model: PipelineModel, events: DataFrame) -> DataFrame:
+    """Booking probability per event."""
     scored = model.transform(propensity_features(events))
-    p = F.round(F.get(vector_to_array("probability"), 1), digits)
-    return scored.select("isBooking", p.alias("score"))
+    return scored.select("isBooking", F.get(vector_to_array("probability"), 1).alias("score"))
 
 
 def exact_auc(scored: DataFrame, score: str = "score", label: str = "isBooking") -> DataFrame:
-    """Area under the ROC curve with ties counting half.
+    """Area under the ROC curve of scores from 0 to 1, with ties counting half.
 
-    Scores are grouped first (at most ``10**digits`` distinct values), so the
-    ordered prefix sums run over a table whose size does not grow with the
-    data.
+    Negatives below a score are summed in two steps: over the slices of the
+    score range below its own, of which there are 10,001 whatever the data, and
+    within its slice.
     """
     per = scored.groupBy(score).agg(
         F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg")
-    )
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ).withColumn("slice", F.floor(F.col(score) * 10_000))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = per.groupBy("slice").agg(F.sum("neg").alias("in_slice"))
+    slices = slices.select("slice", F.coalesce(F.sum("in_slice").over(before), F.lit(0)).alias("slices_below"))
+    within = Window.partitionBy("slice").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per.withColumn("below", F.coalesce(F.sum("neg").over(within), F.lit(0))).join(slices, "slice")
+    ranked = ranked.withColumn("neg_below", F.col("below") + F.col("slices_below"))
     return ranked.agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),

@@ -62,14 +62,14 @@ def write_documents(docs: DataFrame, root: str, index: str, id_column: str | Non
 
     ``part`` names a sub-folder for one write (a stream's batch id); a part
     that already committed is skipped, so replaying a batch writes nothing
-    twice.
+    twice, and what an attempt that died left in the part is replaced.
     """
     spark = docs.sparkSession
     ensure_index(spark, root, index)
     target = f"{root.rstrip('/')}/{DOCS}" + (f"/part={part}" if part is not None else "")
     if part is not None and session.exists(spark, f"{target}/_SUCCESS"):
         return
-    _stored(docs, id_column).write.mode("append").json(target)
+    _stored(docs, id_column).write.mode("append" if part is None else "overwrite").json(target)
 
 
 def write_to_server(docs: DataFrame, index: str, nodes: str, id_column: str | None = None) -> None:

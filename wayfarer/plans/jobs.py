@@ -251,9 +251,10 @@ def message_envelope_job(spark: SparkSession, tables_dir: str, topic: str = topi
     )
 
 
-def generate_events(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123) -> DataFrame:
-    """As many generated events as the archive holds, shaped like its rows."""
-    n = _event_shape(spark, tables_dir).count()
+def generate_events(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 42,
+                    anchor_ms: int = 1_772_755_200_123) -> DataFrame:
+    """``n`` generated events shaped like the archive's rows; as many as it holds by default."""
+    n = _event_shape(spark, tables_dir).count() if n is None else n
     return publish.generate_events(spark, n, seed, anchor_ms)
 
 
@@ -416,15 +417,14 @@ def archive_replay_to_topic(spark: SparkSession, tables_dir: str, topic: str = "
     return decoded
 
 
-def publish_events_job(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123,
+def publish_events_job(spark: SparkSession, tables_dir: str, n: int = 5_000_000, seed: int = 42, anchor_ms: int = 1_772_755_200_123,
                        topic: str = "hotel-events-generated", partitions: int = 3,
                        per_interval: int | None = None, interval: str = "10 seconds"):
-    """Publish as many generated events as the archive holds to a new topic table.
+    """Publish ``n`` generated events to a new topic table.
 
     With ``per_interval`` set, at most that many events are published per
     ``interval``, through a paced stream; otherwise in one batch write.
     """
-    n = _event_shape(spark, tables_dir).count()
     output = session.new_work_dir(spark, "topic")
     if per_interval:
         rate.run_rate_limited(spark, f"{output}/data", f"{output}/checkpoint", n, per_interval, interval,
@@ -534,28 +534,6 @@ def index_stream_sink(spark: SparkSession, tables_dir: str, index_name: str = "e
     return index.read_index(spark, root).drop("id")
 
 
-def jittered_timestamps(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123) -> DataFrame:
-    """Event times drawn as the producer does, one per archived row."""
-    from wayfarer.functions.generate import jittered_timestamp
-
-    n = _events(spark, tables_dir).count()
-    return spark.range(n).select("id", jittered_timestamp(seed, 0, anchor_ms, F.col("id")).alias("dateTime"))
-
-
-def jittered_dates(spark: SparkSession, tables_dir: str, seed: int = 42, anchor_ms: int = 1_772_755_200_123) -> DataFrame:
-    """Check-in and check-out dates drawn separately as the producer does, one pair per archived row."""
-    from wayfarer.functions.generate import jittered_date
-
-    n = _events(spark, tables_dir).count()
-    ci = schema.EVENT_COLUMNS.index("srchCi")
-    co = schema.EVENT_COLUMNS.index("srchCo")
-    return spark.range(n).select(
-        "id",
-        jittered_date(seed, ci, anchor_ms, F.col("id")).alias("srchCi"),
-        jittered_date(seed, co, anchor_ms, F.col("id")).alias("srchCo"),
-    )
-
-
 # Models ----------------------------------------------------------------------
 
 
@@ -683,10 +661,14 @@ def per_row_cluster_recommendations(spark: SparkSession, tables_dir: str, topic:
     return spark.read.schema(stream_recommend.RECOMMENDATION_SCHEMA).parquet(out)
 
 
-def rate_limited_stream(spark: SparkSession, tables_dir: str, batches: int = 4, interval: str = "2 seconds", seed: int = 42) -> DataFrame:
-    """Generate as many events as the archive holds in ``batches`` paced micro-batches."""
-    n = _event_shape(spark, tables_dir).count()
-    per_batch = max(1, -(-n // batches))
+def rate_limited_stream(spark: SparkSession, tables_dir: str, n: int | None = None, per_interval: int | None = None,
+                        interval: str = "10 seconds", seed: int = 42) -> DataFrame:
+    """Generate ``n`` events, at most ``per_interval`` in each interval: (batch, rows).
+
+    By default as many events as the archive holds, a third of them at a time.
+    """
+    n = _event_shape(spark, tables_dir).count() if n is None else n
+    per_batch = per_interval or max(1, -(-n // 3))
     work, out, ckpt = _stream_dirs(spark, "rate")
     rate.run_rate_limited(spark, out, ckpt, n, per_batch, interval, seed)
     return rate.batches_written(spark, out)

@@ -30,32 +30,31 @@ class StreamCounter(StreamingQueryListener):
 
     Each batch id counts once, so a batch re-planned after a restart within
     the same run is not added twice; a batch with no new records adds zero.
+    Batches of other queries of the session are told apart by ``query_id``.
     """
 
     def __init__(self, metric: str = "events", column: str = "events"):
         self.metric = metric
         self.column = column
         self.query_id: str | None = None
-        self._seen: dict[int, int] = {}
+        self._seen: dict[tuple[str, int], int] = {}
         self._lock = threading.Lock()
 
     @property
     def total(self) -> int:
         with self._lock:
-            return sum(self._seen.values())
+            return sum(n for (query, _), n in self._seen.items() if query == self.query_id)
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
         p = event.progress
-        if self.query_id is not None and str(p.id) != self.query_id:
-            return
         row = p.observedMetrics.get(self.metric)
         if row is None:
             return
         with self._lock:
-            self._seen[int(p.batchId)] = int(row[self.column] or 0)
+            self._seen[str(p.id), int(p.batchId)] = int(row[self.column] or 0)
 
     def add_progress(self, progress: dict) -> None:
         """Take a batch's metric from a progress report (``query.recentProgress``)."""
@@ -64,7 +63,7 @@ class StreamCounter(StreamingQueryListener):
             return
         value = row[self.column] if not isinstance(row, dict) else row.get(self.column)
         with self._lock:
-            self._seen.setdefault(int(progress["batchId"]), int(value or 0))
+            self._seen.setdefault((str(progress["id"]), int(progress["batchId"])), int(value or 0))
 
     def onQueryIdle(self, event) -> None:
         pass
@@ -127,15 +126,16 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id: int, mode: str = "append") -> bool:
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
     """Write one micro-batch to ``path/batch=<id>`` unless that batch already
-    committed (a replay after a restart), giving exactly-once output.
+    committed (a replay after a restart), giving exactly-once output. What an
+    attempt that died left in the batch's own folder is replaced.
     Returns whether it wrote."""
     spark = df.sparkSession
     target = batch_folder(path, batch_id)
     if session.exists(spark, f"{target}/_SUCCESS"):
         return False
-    df.write.mode(mode).parquet(target)
+    df.write.mode("overwrite").parquet(target)
     return True
 
 

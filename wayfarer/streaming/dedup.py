@@ -2,171 +2,116 @@
 
 A record is a retry when another record of the topic carries a byte-identical
 payload, a record time at most ``window`` earlier (or equal), and a smaller
-(timestamp, partition, offset). Each record therefore *covers* the times
-[its time, its time + window] against later copies; a record is a retry when
-a copy earlier in (timestamp, partition, offset) order covers its time.
-
-State is keyed by a hash bucket of the payload, not by the payload itself, so
-each micro-batch calls Python once per busy bucket and works on whole pandas
-columns. Per payload the state keeps the union of the coverages seen, as
-disjoint intervals (with the position that starts each); an interval whose
-end is behind the watermark can cover nothing still to come and is dropped.
-A payload repeated without pause, however hot, holds one interval. Records
-behind the watermark (``lateness`` behind the latest record time) are dropped
-by Spark.
-
-The records kept for a payload are exactly the starts of its intervals. When
-a copy arrives late but earlier in (timestamp, partition, offset) order and
-covers such a start, that record turns out to be a retry: it was already
-emitted, so a retraction of its position is emitted. The archive is the kept
-records minus the retracted ones, whatever the order of arrival.
+(timestamp, partition, offset).
+
+Each micro-batch is reduced to *units*: the copies of one payload within one
+minute, of which only the first can be anything but a retry. The units of every
+batch are kept in a table by hour of record time. A new batch is compared with
+the units of the hours around its own records alone, so a record is never
+dropped for being late, and no state grows with the age of the stream. However
+hot a payload is, it has one unit for each minute and batch.
+
+When a copy arrives late but earlier in record time, a record that was kept
+before can turn out to be a retry. Its position is then written as retracted;
+the archive is the kept records minus the retracted ones, whatever the order of
+arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wayfarer import session
 from wayfarer.functions.avro import decode_events
 from wayfarer.sources import topics
 from wayfarer.streaming.common import check_pairing, finish, with_trigger, write_batch_once
 
-_OUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType(), True),
-        T.StructField("topic", T.StringType(), True),
-        T.StructField("partition", T.IntegerType(), True),
-        T.StructField("offset", T.LongType(), True),
-        T.StructField("value", T.BinaryType(), True),
-    ]
-)
-KEEP, RETRACT = "keep", "retract"
-_STATE = T.StructType(
-    [
-        T.StructField("value", T.ArrayType(T.BinaryType()), True),
-        T.StructField("ts", T.ArrayType(T.LongType()), True),
-        T.StructField("part", T.ArrayType(T.LongType()), True),
-        T.StructField("off", T.ArrayType(T.LongType()), True),
-        T.StructField("end", T.ArrayType(T.LongType()), True),
-    ]
-)
-
-
-def _retry_filter(window_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        new = pd.concat(list(batches), ignore_index=True)
-        items = pd.DataFrame(
-            {"value": new["value"].map(bytes), "ts": new["ts"].astype("int64"),
-             "partition": new["partition"].astype("int64"), "offset": new["offset"].astype("int64"),
-             "end": new["ts"].astype("int64") + window_ms, "row": range(len(new))}
-        )
-        if state.exists:
-            v, ts, part, off, end = state.get
-            held = pd.DataFrame({"value": [bytes(x) for x in v], "ts": list(ts), "partition": list(part),
-                                 "offset": list(off), "end": list(end), "row": -1})
-            items = pd.concat([held.astype({c: "int64" for c in ("ts", "partition", "offset", "end")}), items],
-                              ignore_index=True)
-        items = items.sort_values(["value", "ts", "partition", "offset"], kind="mergesort", ignore_index=True)
-        # Furthest time covered by the copies before each item, within its payload.
-        covered = items.groupby("value", sort=False)["end"].cummax()
-        before = covered.groupby(items["value"], sort=False).shift(1)
-        retry = before.notna() & (before >= items["ts"])
-        kept_rows = items.loc[(items["row"] >= 0) & ~retry, "row"].to_numpy()
-        # Interval starts held from earlier batches were emitted as kept; a
-        # copy that arrived now and covers one makes it a retry after all.
-        retracted = items[(items["row"] < 0) & retry]
-        # Merge the coverages into disjoint intervals and drop finished ones.
-        starts = (before.isna() | (before < items["ts"])).cumsum()
-        merged = items.groupby(starts, sort=False).agg(
-            value=("value", "first"), ts=("ts", "first"), partition=("partition", "first"),
-            offset=("offset", "first"), end=("end", "max"),
-        )
-        merged = merged[merged["end"] >= state.getCurrentWatermarkMs()]
-        if len(merged):
-            state.update(
-                (merged["value"].tolist(), merged["ts"].tolist(), merged["partition"].tolist(),
-                 merged["offset"].tolist(), merged["end"].tolist())
-            )
-            state.setTimeoutTimestamp(int(merged["end"].max()))
-        else:
-            state.remove()
-        if len(kept_rows):
-            out = new.iloc[sorted(kept_rows)][["topic", "partition", "offset", "value"]]
-            yield out.assign(kind=KEEP)[["kind", "topic", "partition", "offset", "value"]]
-        if len(retracted):
-            yield pd.DataFrame({
-                "kind": RETRACT,
-                "topic": new["topic"].iloc[0],
-                "partition": retracted["partition"].astype("int32").to_numpy(),
-                "offset": retracted["offset"].to_numpy(),
-                "value": None,
-            })
-
-    return step
-
-
-def drop_retries(records: DataFrame, window_ms: int = 3_600_000, lateness: str = "2 hours",
-                 buckets: int = 256) -> DataFrame:
-    """Decisions on the records of a stream (or table) of one topic, in append
-    mode: ``keep`` rows for records that are not retries (with their payload)
-    and ``retract`` rows for records kept earlier that turned out to be
-    retries."""
-    prepared = records.withWatermark("timestamp", lateness).select(
-        "topic", "partition", "offset", "value", "timestamp",
-        (F.unix_micros("timestamp") / F.lit(1000)).cast("bigint").alias("ts"),
-        F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"),
+HOUR_MS = 3_600_000
+POSITION = ["partition", "offset"]
+_UNITS = "digest binary, first struct<ts: bigint, partition: int, offset: bigint>, last bigint, kept boolean, hour bigint, batch bigint"
+
+
+def payload_units(records: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
+    """Copies of a payload within one minute (or the window, if shorter): (digest, first, last, hour).
+
+    ``first`` is the earliest copy's time and position, ``last`` the latest time.
+    The digest is SHA-256, so equal digests mean equal payloads.
+    """
+    ts = F.unix_millis("timestamp")
+    chunk = min(60_000, max(window_ms, 1))
+    return (
+        records.select(F.unhex(F.sha2("value", 256)).alias("digest"), ts.alias("ts"), *POSITION)
+        .groupBy("digest", F.floor(F.col("ts") / chunk).alias("chunk"))
+        .agg(F.min(F.struct("ts", *POSITION)).alias("first"), F.max("ts").alias("last"))
+        .select("digest", "first", "last", F.floor(F.col("first.ts") / HOUR_MS).alias("hour"))
     )
-    return prepared.groupBy("bucket").applyInPandasWithState(
-        _retry_filter(window_ms),
-        _OUT,
-        _STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+
+
+def _units_around(spark: SparkSession, seen: str, hours: list[int], reach: int, before_batch: int) -> DataFrame:
+    """Units of earlier batches in the given hours and up to ``reach`` hours around them."""
+    wanted = sorted({h + d for h in hours for d in range(-reach, reach + 1)})
+    present = set(session.list_dirs(spark, seen))
+    paths = [f"{seen}/hour={h}" for h in wanted if f"hour={h}" in present]
+    if not paths:
+        return spark.createDataFrame([], _UNITS)
+    return spark.read.schema(_UNITS).option("basePath", seen).parquet(*paths).where(F.col("batch") < before_batch)
+
+
+def split_retries(records: DataFrame, seen: str, batch_id: int, window_ms: int = HOUR_MS) -> tuple[DataFrame, DataFrame]:
+    """Positions to keep of a micro-batch, and positions kept earlier that it turns into retries.
+
+    ``seen`` is the folder of the units of all batches; those of this batch are
+    added. A batch that is run again finds the same and replaces its own units.
+    """
+    spark = records.sparkSession
+    fresh = session.checkpointed(payload_units(records, window_ms))
+    hours = [r.hour for r in fresh.select("hour").distinct().collect()]
+    reach = -(-window_ms // HOUR_MS)
+    known = _units_around(spark, seen, hours, reach, batch_id)
+    both = fresh.select("digest", "first", "last", F.lit(False).alias("kept"), "hour", F.lit(batch_id).cast("bigint").alias("batch"))
+    both = both.unionByName(known)
+    earlier = Window.partitionBy("digest").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("last").over(earlier) >= F.col("first.ts") - window_ms, F.lit(False))
+    decided = session.checkpointed(both.withColumn("retry", covered & F.col("digest").isNotNull()))
+    own = F.col("batch") == batch_id
+    (
+        decided.where(own).withColumn("kept", ~F.col("retry")).select("digest", "first", "last", "kept", "hour", "batch")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(seen)
     )
+    position = [F.col(f"first.{c}").alias(c) for c in POSITION]
+    return decided.where(own & ~F.col("retry")).select(*position), decided.where(~own & F.col("kept") & F.col("retry")).select(*position)
 
 
 def stream_without_retries(records: DataFrame, output: str, checkpoint: str,
                            topic: str = topics.MAIN_TOPIC, trigger: str | None = None,
-                           wait: bool = True) -> StreamingQuery:
+                           wait: bool = True, window_ms: int = HOUR_MS) -> StreamingQuery:
     """Archive a topic stream without producer retries: positions plus the 24 fields.
 
-    Each micro-batch appends the kept events to ``output/archive`` and the
+    Each micro-batch writes the kept events to ``output/archive`` and the
     retracted positions to ``output/retracted`` (each batch written once);
     :func:`read_without_retries` gives the archive minus the retractions.
     """
     spark = records.sparkSession
     check_pairing(spark, f"{output}/archive", checkpoint)
     check_pairing(spark, f"{output}/retracted", checkpoint)
-    decisions = drop_retries(topics.topic_records(records, topic))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            kept = decode_events(df.filter(F.col("kind") == KEEP), keep=["topic", "partition", "offset"])
-            gone = df.filter(F.col("kind") == RETRACT).select("topic", "partition", "offset")
-            write_batch_once(kept, f"{output}/archive", batch_id)
-            write_batch_once(gone, f"{output}/retracted", batch_id)
-        finally:
-            df.unpersist()
-
-    w = decisions.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        kept, retracted = split_retries(df, f"{output}/seen", batch_id, window_ms)
+        events = decode_events(df.join(kept, POSITION, "left_semi"), keep=["topic", *POSITION])
+        write_batch_once(events, f"{output}/archive", batch_id)
+        write_batch_once(retracted.select(F.lit(topic).alias("topic"), *POSITION), f"{output}/retracted", batch_id)
+
+    w = topics.topic_records(records, topic).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     query = with_trigger(w, trigger).start()
     if wait:
-        finish(records.sparkSession, query)
+        finish(spark, query)
     return query
 
 
-def read_without_retries(spark, output: str) -> DataFrame:
+def read_without_retries(spark: SparkSession, output: str) -> DataFrame:
     """The deduplicated archive: kept events whose position was not retracted."""
     from wayfarer.plans.archive import INCREMENTAL_SCHEMA
 

@@ -1,8 +1,9 @@
 """A bounded stream of generated events at a fixed pace.
 
 Spark's ``rate-micro-batch`` source emits exactly ``rows_per_batch``
-consecutive ids per micro-batch; a processing-time trigger starts batches one
-interval apart. Ids at or above ``n`` are filtered out and the query is
+consecutive ids per micro-batch. Spark aligns triggers to the clock, so a batch
+may come early after a slow one; each batch therefore also waits until one
+interval after the start of the last. Ids at or above ``n`` are filtered out and the query is
 stopped once a batch brings the total to ``n``, so batches hold ``E`` rows,
 the last the remainder. Each batch is written (at most once) with its batch
 number, and the result is read back from what was written.
@@ -11,6 +12,7 @@ number, and the result is read back from what was written.
 from __future__ import annotations
 
 import threading
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,12 @@ from wayfarer.streaming.common import batch_folder, check_pairing, write_batch_o
 
 
 def rate_limited_events(spark: SparkSession, n: int, per_batch: int, seed: int, anchor_ms: int,
-                        tasks: int = 4) -> DataFrame:
+                        tasks: int | None = None) -> DataFrame:
     """The stream of generated events with id below ``n``, ``per_batch`` ids per batch."""
     ids = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", per_batch)
-        .option("numPartitions", tasks)
+        .option("numPartitions", tasks or spark.sparkContext.defaultParallelism)
         .option("startTimestamp", 0)
         .load()
         .select(F.col("value").alias("id"))
@@ -37,6 +39,21 @@ def rate_limited_events(spark: SparkSession, n: int, per_batch: int, seed: int,
     return ids.select("id", *event_columns(seed, anchor_ms))
 
 
+class Pace:
+    """Lets batches start one interval apart, and keeps when they did."""
+
+    def __init__(self, interval: str):
+        unit = {"second": 1, "minute": 60, "hour": 3600, "millisecond": 0.001}
+        number, name = interval.split()
+        self.seconds = float(number) * unit[name.rstrip("s")]
+        self.starts: list[float] = []
+
+    def wait(self) -> None:
+        if self.starts:
+            time.sleep(max(0.0, self.starts[-1] + self.seconds - time.monotonic()))
+        self.starts.append(time.monotonic())
+
+
 def run_rate_limited(
     spark: SparkSession,
     output: str,
@@ -48,18 +65,22 @@ def run_rate_limited(
     anchor_ms: int = 1_772_409_600_000,
     topic: str | None = None,
     partitions: int = 3,
+    pace: Pace | None = None,
 ) -> StreamingQuery:
     """Generate ``n`` events, ``per_batch`` per interval, and stop after the last.
 
     Rows go to ``output/batch=<id>``: the events, or with ``topic`` set, the
-    encoded messages addressed round-robin like the producer's.
+    encoded messages addressed round-robin like the producer's. ``interval`` is
+    a number and a unit; ``pace`` receives the start times of the batches.
     """
+    pace = pace or Pace(interval)
     check_pairing(spark, output, checkpoint)
     events = rate_limited_events(spark, n, per_batch, seed, anchor_ms)
     done = threading.Event()
     written = {"rows": 0}
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        pace.wait()
         if topic is not None:
             messages = address(encode_events(df, keep=["id"]).withColumnRenamed("id", "seq"), topic, partitions)
             df = as_topic_records(messages, F.current_timestamp())
