@@ -35,38 +35,40 @@ def _first_record():
     return F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
 
 
+def _payload_digest() -> F.Column:
+    """SHA-256 of the payload: equal digests mean equal payloads, at 32 bytes each."""
+    return F.unhex(F.sha2("value", 256)).alias("digest")
+
+
 def duplicate_payloads(records: DataFrame) -> DataFrame:
     """Payloads sent two or more times within a topic, with where each first appeared.
 
-    Grouped by the payload bytes with partial aggregation, so a payload
+    Grouped by a digest of the payload with partial aggregation, so a payload
     repeated in a large share of the topic still costs one partial row per
-    task. The distinct-partition count is a second, equally partial level.
+    task, and payloads are fetched for the repeated ones alone.
     """
     present = records.filter(F.col("value").isNotNull() & (F.length("value") > 0))
-    grouped = present.groupBy("topic", "value").agg(
+    grouped = present.groupBy("topic", _payload_digest()).agg(
         F.count(F.lit(1)).alias("copies"),
         _first_record(),
         F.count_distinct("partition").cast("int").alias("partitions"),
     )
-    return grouped.filter(F.col("copies") > 1).select(
-        "topic",
-        F.lower(F.hex("value")).alias("value_hex"),
-        "copies",
-        F.col("_first.partition").alias("first_partition"),
-        F.col("_first.offset").alias("first_offset"),
-        "partitions",
+    repeated = grouped.filter(F.col("copies") > 1).select(
+        "topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"), "copies", "partitions"
+    )
+    values = present.select("topic", "partition", "offset", F.lower(F.hex("value")).alias("value_hex"))
+    return repeated.join(values, ["topic", "partition", "offset"]).select(
+        "topic", "value_hex", "copies", F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"), "partitions"
     )
 
 
 def first_copies(records: DataFrame) -> DataFrame:
     """One record per distinct payload of a topic: the smallest (timestamp, partition, offset)."""
-    grouped = records.groupBy("topic", "value").agg(_first_record())
-    return grouped.select(
-        "topic",
-        F.col("_first.partition").alias("partition"),
-        F.col("_first.offset").alias("offset"),
-        F.col("_first.timestamp").alias("timestamp"),
-        "value",
+    digest = F.coalesce(_payload_digest(), F.lit(b"")).alias("digest")
+    grouped = records.groupBy("topic", digest).agg(_first_record())
+    first = grouped.select("topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"))
+    return records.join(first, ["topic", "partition", "offset"], "left_semi").select(
+        "topic", "partition", "offset", "timestamp", "value"
     )
 
 

@@ -13,7 +13,6 @@ import math
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,11 +80,13 @@ def archive_topic(
 def archive_by_day(events: DataFrame, output: str) -> DataFrame:
     """Write events with one folder per UTC event date (``eventDate=YYYY-MM-DD``).
 
-    Each task writes its rows straight to their date folders, so no shuffle
-    gathers a whole day into one task. Day queries then read only their
-    folder through partition pruning.
+    Rows are rebalanced by date before the write: adaptive execution gives a
+    large day several tasks and small days one together, so the number of files
+    follows the size of the days, not tasks times days. Day queries then read
+    only their folder through partition pruning.
     """
-    events.withColumn("eventDate", utc_date(F.col("dateTime"))).write.mode("errorifexists").partitionBy(
+    dated = events.withColumn("eventDate", utc_date(F.col("dateTime")))
+    dated.hint("rebalance", F.col("eventDate")).write.mode("errorifexists").partitionBy(
         "eventDate"
     ).parquet(output)
     return read_by_day(events.sparkSession, output)
@@ -251,20 +252,21 @@ def split_payloads(records: DataFrame) -> DataFrame:
 def archive_with_quarantine(records: DataFrame, archive_dir: str, quarantine_dir: str) -> tuple[int, int]:
     """Archive decodable records (first datum) and set the others aside with their fault.
 
-    The payloads are decoded once; the decoded rows are kept (memory, then
-    disk) for the two writes.
+    Each write is one narrow pass over the records, so nothing is held on the
+    executors. The quarantine comes first: an archive never stands without it.
     """
-    decoded = split_payloads(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = decoded.filter(F.col("status").isin(*DECODABLE)).select(*EVENT_COLUMNS)
-        bad = decoded.filter(~F.col("status").isin(*DECODABLE)).select(*QUARANTINE_COLUMNS)
-        good, obs_good = count_while_writing(good)
-        write_archive(good, archive_dir)
-        bad, obs_bad = count_while_writing(bad)
-        bad.write.mode("errorifexists").parquet(quarantine_dir)
-        return int(obs_good.get.get("events", 0)), int(obs_bad.get.get("events", 0))
-    finally:
-        decoded.unpersist()
+    decoded = split_payloads(records)
+    good = decoded.filter(F.col("status").isin(*DECODABLE)).select(*EVENT_COLUMNS)
+    bad = decoded.filter(~F.col("status").isin(*DECODABLE)).select(*QUARANTINE_COLUMNS)
+    return _write_both(good, archive_dir, bad, quarantine_dir)
+
+
+def _write_both(good: DataFrame, archive_dir: str, bad: DataFrame, quarantine_dir: str) -> tuple[int, int]:
+    bad, obs_bad = count_while_writing(bad)
+    bad.write.mode("errorifexists").parquet(quarantine_dir)
+    good, obs_good = count_while_writing(good)
+    write_archive(good, archive_dir)
+    return int(obs_good.get.get("events", 0)), int(obs_bad.get.get("events", 0))
 
 
 # Legacy import ------------------------------------------------------------
@@ -296,16 +298,7 @@ def type_legacy(legacy: DataFrame) -> DataFrame:
 def import_legacy(legacy: DataFrame, archive_dir: str, quarantine_dir: str) -> tuple[int, int]:
     """Type the text-date export into the archive; rows that cannot be typed go,
     unchanged and with the reason, to a quarantine folder."""
-    typed = type_legacy(legacy).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = typed.filter(F.col("reason").isNull()).select(
-            *[F.col(f"_t_{c}").alias(c) for c in EVENT_COLUMNS]
-        )
-        bad = typed.filter(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
-        good, obs_good = count_while_writing(good)
-        write_archive(good, archive_dir)
-        bad, obs_bad = count_while_writing(bad)
-        bad.write.mode("errorifexists").parquet(quarantine_dir)
-        return int(obs_good.get.get("events", 0)), int(obs_bad.get.get("events", 0))
-    finally:
-        typed.unpersist()
+    typed = type_legacy(legacy)
+    good = typed.filter(F.col("reason").isNull()).select(*[F.col(f"_t_{c}").alias(c) for c in EVENT_COLUMNS])
+    bad = typed.filter(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
+    return _write_both(good, archive_dir, bad, quarantine_dir)
