@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,6 +188,8 @@ def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _resolve(shard: pa.Table) -> pa.Table:
     """The repeated windows among the pieces of a shard, as runs (key, start, windows)."""
+    settled = shard.filter(shard["repeated"]).select(["key", "start", "windows"])
+    shard = shard.filter(pc.invert(shard["repeated"]))
     column = {name: shard[name].to_numpy() for name in ("gram", "digest", "doc", "key", "start", "windows", "loops")}
     order = np.lexsort((column["start"], column["key"], column["doc"], column["digest"]))
     column = {name: values[order] for name, values in column.items()}
@@ -194,6 +197,7 @@ def _resolve(shard: pa.Table) -> pa.Table:
     lead = np.searchsorted(column["digest"], column["digest"])
     again = (column["key"] != column["key"][lead]) | (column["start"] != column["start"][lead])
     runs = [np.stack([column["key"][again], column["start"][again], column["windows"][again]])]
+    runs.append(np.stack([c.to_numpy() for c in settled.columns]))
     # Different pieces around the same gram: their suffixes tell which windows they share.
     first = np.flatnonzero(lead == np.arange(len(lead)))
     _, which, variants = np.unique(column["gram"][first], return_inverse=True, return_counts=True)
@@ -251,24 +255,23 @@ def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict(columns)
 
 
-def repeated_runs(texts: DataFrame) -> DataFrame:
-    """Runs of windows that repeat an earlier one: (key, start, windows), from ``texts(doc, key, text)``."""
-    grams = texts.select("key", "text").mapInArrow(_gram_batches, "gram long, key long, loops boolean")
+def repeated_runs(keyed: DataFrame, id_col: str) -> DataFrame:
+    """Runs of windows that repeat an earlier one: (key, start, windows), from ``keyed(<id_col>, _text, _key)``."""
+    key, text = F.col("_key").alias("key"), F.col("_text").alias("text")
+    grams = keyed.select(key, text).mapInArrow(_gram_batches, "gram long, key long, loops boolean")
     counts = grams.groupBy("gram").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
     counts = checkpointed(counts.select("gram", "n", (F.col("n") > HOT).alias("hot")))
     shards = 1 + (counts.agg(F.sum("n")).first()[0] or 0) // SHARD_PIECES
     wanted = (
         spread_join(grams.select("gram", "key"), counts.select("gram", "hot"), "gram")
-        .groupBy("key").agg(F.collect_list(F.struct("gram", "hot")).alias("grams"))
+        .groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("gram", "hot")).alias("grams"))
     )
-    pieces = texts.join(wanted, "key").select("doc", "key", "text", "grams").mapInArrow(_piece_batches, PIECE_SCHEMA)
-    pieces = checkpointed(pieces)
-    whole = pieces.where("repeated").select("key", "start", F.col("windows").cast("long").alias("windows"))
-    parts = (
-        pieces.where("not repeated").groupBy(F.pmod(F.xxhash64("gram"), F.lit(shards)).alias("shard"))
-        .applyInArrow(_resolve, "key long, start long, windows long")
-    )
-    return whole.unionByName(parts)
+    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc")
+    # The texts enter with the columns that without_repeats joins, so that Spark shuffles them once for both.
+    pieces = keyed.join(wanted, "_key").select(doc, key, text, "grams").mapInArrow(_piece_batches, PIECE_SCHEMA)
+    # What a task has already found to repeat only passes through, so it is spread by document.
+    dealt = F.when(F.col("repeated"), F.xxhash64("key", "start")).otherwise(F.xxhash64("gram"))
+    return pieces.groupBy(F.pmod(dealt, F.lit(shards)).alias("shard")).applyInArrow(_resolve, "key long, start long, windows long")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -287,8 +290,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     row is the same document and has the same result, once for each row.
     """
     keyed = docs.withColumn("_text", F.coalesce(text_col, F.lit(""))).withColumn("_key", F.xxhash64(id_col, "_text"))
-    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc")
-    runs = repeated_runs(keyed.select(doc, F.col("_key").alias("key"), F.col("_text").alias("text")))
+    runs = repeated_runs(keyed, id_col)
     runs = runs.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     others = [f for f in docs.schema.fields if f.name not in (text_col, "text", "runs", "n_bytes", "n_removed", "n_spans", "kept")]
     added = T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
