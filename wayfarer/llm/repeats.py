@@ -2,7 +2,7 @@
 
 A byte goes if a string of 100 bytes around it begins earlier somewhere in the
 corpus. Most text occurs once, so the first step finds what can repeat at all:
-each 100-byte window is represented by the smallest hash of the 36-byte strings
+each 100-byte window is represented by the smallest hash of the 20-byte strings
 in it, and equal windows have the same one. Windows whose hash turns up once are
 unique. The rest is cut into pieces, runs of windows with the same hash, and
 dealt out by it, so that equal windows meet in one shard.
@@ -26,17 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfarer.llm.skew import spread_join
 from wayfarer.llm.suffixes import common_prefixes, suffix_array
 from wayfarer.llm.text import _BASE, _BYTE_CODES, _INVERSE, _power_table, buffers, mix, sliced
 from wayfarer.session import checkpointed
 
 WINDOW = 100
-GRAM = 36
+GRAM = 20
 SLICE = 1 << 18
 #: Pieces in a shard, on average. Grams that occur more often than this are spread window by window.
 SHARD_PIECES = 8_000
-HOT = 2_000
+HOT = 20_000
 
 
 def _runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -53,8 +52,8 @@ def _runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         return none, none, none, none.astype(np.uint64), none.astype(bool), sums
     grams = (sums[GRAM:] - sums[:-GRAM]) * _power_table(_INVERSE, n)[: n - GRAM + 1]
     least = grams
-    # Doubling gives the smallest of 64 grams, the last of which ends with the 99th byte of the window.
-    for step in (1, 2, 4, 8, 16, 32):
+    # The smallest of 64 grams by doubling, then of 80; the last one ends with the 99th byte of the window.
+    for step in (1, 2, 4, 8, 16, 32, 16):
         least = np.minimum(least[:-step], least[step:])
     least = least[: n - WINDOW + 1]
     new = np.ones(len(least), bool)
@@ -67,7 +66,7 @@ def _runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     row = np.searchsorted(at, start, "right") - 1
     keep = start + WINDOW <= at[row + 1]
     row, start, count = row[keep], start[keep], count[keep]
-    # Windows that repeat within 64 bytes hold their smallest gram twice: the window after it has the same one.
+    # Windows that repeat within 80 bytes hold their smallest gram twice: the window after it has the same one.
     twice = np.flatnonzero((grams[: len(least) - 1] == least[:-1]) & ~new[1:])
     loops = np.searchsorted(twice, start) < np.searchsorted(twice, start + count)
     return row, start, count, least[start], loops, sums
@@ -177,10 +176,18 @@ def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         later = seen.later(digest, np.stack([doc, key, within]))
         length[n_cold:] = 0
         length[later] = 0
+        # Neighbouring windows that are settled go on as one run.
+        settled = n_cold + np.flatnonzero(later[n_cold:])
+        keep = np.ones(len(row), bool)
+        if len(settled):
+            head = np.append(True, (np.diff(start[settled]) != 1) | (np.diff(row[settled]) != 0))
+            count[settled[head]] = np.diff(np.append(np.flatnonzero(head), len(settled)))
+            keep[settled[~head]] = False
         yield pa.RecordBatch.from_arrays(
             [
-                _signed(gram), _signed(digest), pa.array(doc), pa.array(key), pa.array(within),
-                pa.array(count.astype(np.int32)), pa.array(loops), pa.array(later), _gathered(data, start, length),
+                _signed(gram[keep]), _signed(digest[keep]), pa.array(doc[keep]), pa.array(key[keep]), pa.array(within[keep]),
+                pa.array(count[keep].astype(np.int32)), pa.array(loops[keep]), pa.array(later[keep]),
+                _gathered(data, start[keep], length[keep]),
             ],
             ["gram", "digest", "doc", "key", "start", "windows", "loops", "repeated", "text"],
         )
@@ -262,8 +269,10 @@ def repeated_runs(keyed: DataFrame, id_col: str) -> DataFrame:
     counts = grams.groupBy("gram").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
     counts = checkpointed(counts.select("gram", "n", (F.col("n") > HOT).alias("hot")))
     shards = 1 + (counts.agg(F.sum("n")).first()[0] or 0) // SHARD_PIECES
+    # Joining on a hash of the gram makes Spark shuffle both sides for this join, so that it can split a hot gram.
     wanted = (
-        spread_join(grams.select("gram", "key"), counts.select("gram", "hot"), "gram")
+        grams.select(F.xxhash64("gram").alias("slot"), "key")
+        .join(counts.select(F.xxhash64("gram").alias("slot"), "gram", "hot"), "slot")
         .groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("gram", "hot")).alias("grams"))
     )
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc")
