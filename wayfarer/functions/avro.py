@@ -12,7 +12,7 @@ operations per payload byte; float bits have no direct conversion either.
 The codec therefore runs as ``mapInArrow`` / ``arrow_udf`` over whole Arrow
 record batches: NumPy loops over the 24 fields (and the at most ten bytes of
 a varint), never over rows, so one batch of rows costs a few hundred
-vectorised array operations (about 700,000 payloads per second per core).
+vectorised array operations.
 Spark partitions the work as usual and only the payload column crosses into
 Python.
 """
