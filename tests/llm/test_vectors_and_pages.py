@@ -34,6 +34,14 @@ def test_main_text_of_pages(spark):
     assert texts[2] == texts[3] == "" and all(r.n_chars == len(r.text) for r in found)
 
 
+def test_main_text_of_pages_without_end_of_head(spark):
+    article = "<article><h1>Title</h1><p>First paragraph, with some text.</p><p>Second one, with more.</p></article>"
+    head = "<html>\n<head>\n<meta charset=utf-8><title>T</title><script>var x = '<div>no text</div></head>';</script><style>p{}</style>\n"
+    pages = [(i, "u", head + middle + article) for i, middle in enumerate(["</head><body>", "<body>", ""])]
+    found = main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"), main_text.fit_page_model()).collect()
+    assert [r.text for r in found] == ["Title\nFirst paragraph, with some text.\nSecond one, with more."] * 3
+
+
 def test_page_model_on_unseen_example_pages():
     model, rng = main_text.fit_page_model(), np.random.default_rng(123)
     right = total = 0

@@ -31,7 +31,7 @@ _BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_NEVER_TEXT = {"script", "style", "template", "noscript", "head", "title", "textarea", "iframe", "svg", "select", "button"}
+_NEVER_TEXT = {"script", "style", "template", "noscript", "title", "textarea", "iframe", "svg", "select", "button"}
 _RAW = {"script", "style", "textarea", "title"}
 #: Elements that end when one of their kind begins.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -67,7 +67,8 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             runs.append((open_elements[-1], text))
 
     def add(text: str) -> None:
-        if text and hidden is None:
+        # A head needs no end tag. All it may hold is hidden by itself or is white space, which is no text of the page.
+        if hidden is None and (text if len(elements) > 1 else text.strip()):
             parts.append(text)
             own = elements[open_elements[-1]]
             own.characters += len(text)
