@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import decontamination, licenses, main_text, maxent, near_duplicates, nearest, packing, quality, repeats, token_counts
+from wayfarer.llm import (
+    decontamination, exact_copies, lexical_search, licenses, main_text, maxent, near_duplicates, nearest, packing,
+    quality, repeats, token_counts, word_runs,
+)
 from wayfarer.session import table
 
 
@@ -81,3 +84,36 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every page: (page_id, url, text, n_chars)."""
     return main_text.main_texts(table(spark, tables_dir, "pages"), main_text.fit_page_model())
+
+
+def document_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of equal documents stays: (doc_id, keep_id, group_size, kept, text_sha256)."""
+    return exact_copies.exact_copies(table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: (item_id, rank, doc_id, score)."""
+    return lexical_search.ranked_matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of words of every document, and digests of all runs and of the text without repeats.
+
+    (doc_id, n_runs, start, length, period, exponent_milli, runs_sha256, collapsed_sha256): of the longest runs the
+    first counts, then the one with the shortest period. ``runs_sha256`` covers a line ``start,length,period`` a run.
+    """
+    longest = F.expr(
+        "array_max(transform(runs, r -> struct(r.length as length, -r.start as start, -r.period as period)))"
+    )
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    found = word_runs.repeating_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.llm.suffixes import common_prefixes, suffix_array
-from wayfarer.llm.text import _BASE, _BYTE_CODES, _INVERSE, _power_table, buffers, mix, sliced
+from wayfarer.llm.text import _BASE, _BYTE_CODES, _INVERSE, power_table, buffers, mix, sliced
 from wayfarer.session import checkpointed
 
 WINDOW = 100
@@ -46,11 +46,11 @@ def _runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     n = len(data)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, n), out=sums[1:])
+    np.cumsum(_BYTE_CODES[data] * power_table(_BASE, n), out=sums[1:])
     none = np.zeros(0, np.int64)
     if n < WINDOW:
         return none, none, none, none.astype(np.uint64), none.astype(bool), sums
-    grams = (sums[GRAM:] - sums[:-GRAM]) * _power_table(_INVERSE, n)[: n - GRAM + 1]
+    grams = (sums[GRAM:] - sums[:-GRAM]) * power_table(_INVERSE, n)[: n - GRAM + 1]
     least = grams
     # The smallest of 64 grams by doubling, then of 80; the last one ends with the 99th byte of the window.
     for step in (1, 2, 4, 8, 16, 32, 16):
@@ -84,7 +84,7 @@ def _gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _string_hashes(sums: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    plain = (sums[start + length] - sums[start]) * _power_table(_INVERSE, len(sums))[start]
+    plain = (sums[start + length] - sums[start]) * power_table(_INVERSE, len(sums))[start]
     return mix(plain ^ mix(length.astype(np.uint64), 5), 6)
 
 
@@ -167,7 +167,7 @@ def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         start = np.concatenate([start[cold], single])
         count = np.concatenate([count[cold], np.ones(len(single), np.int64)])
         length = count + WINDOW - 1
-        digest = mix((sums[start + length] - sums[start]) * _power_table(_INVERSE, len(sums))[start] ^ mix(length.astype(np.uint64), 5))
+        digest = mix((sums[start + length] - sums[start]) * power_table(_INVERSE, len(sums))[start] ^ mix(length.astype(np.uint64), 5))
         gram = np.concatenate([gram[cold], digest[n_cold:]])
         loops = np.concatenate([loops[cold], np.zeros(len(single), bool)])
         doc = batch.column("doc").to_numpy(zero_copy_only=False)[row]

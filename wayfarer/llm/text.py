@@ -31,7 +31,7 @@ def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_table(base: np.uint64, n: int) -> np.ndarray:
+def power_table(base: np.uint64, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
     have = _powers.get(int(base))
     if have is None or len(have) < n:
@@ -85,8 +85,8 @@ class Words:
         """A 64-bit hash of each word's bytes."""
         n = len(self.data)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * _power_table(_BASE, n), out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _power_table(_INVERSE, n + 1)[self.starts])
+        np.cumsum(_BYTE_CODES[self.data] * power_table(_BASE, n), out=sums[1:])
+        return mix((sums[self.ends] - sums[self.starts]) * power_table(_INVERSE, n + 1)[self.starts])
 
 
 def words(column: pa.Array) -> Words:
@@ -94,11 +94,14 @@ def words(column: pa.Array) -> Words:
     return words_in(*buffers(column))
 
 
-def words_in(data: np.ndarray, at: np.ndarray) -> Words:
-    """The words of texts given as one run of bytes and the n + 1 offsets of the texts in it."""
+def words_in(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray | None = None) -> Words:
+    """The words of texts given as one run of bytes and the n + 1 offsets of the texts in it.
+
+    ``word_bytes`` tells for each of the 256 byte values whether words are made of it.
+    """
     inside = np.ones(len(data) + 2, bool)
     inside[0] = inside[-1] = False
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13)) if word_bytes is None else word_bytes[data]
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     edges = at[1:-1]
