@@ -26,3 +26,17 @@ def join_lookup(big: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     if lookup.count() <= max_rows:
         return big.join(F.broadcast(lookup), on, how)
     return big.join(lookup, on, how)
+
+
+def spread_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], spread_by: str | Sequence[str],
+                  how: str = "inner", salts: int = 256) -> DataFrame:
+    """Give each row the columns that ``lookup`` has for its key, once per key.
+
+    The rows of one key are dealt out over ``salts`` groups by a hash of
+    ``spread_by``, and the lookup row goes once to every group that exists, so
+    no task gets all rows of a hot key whatever Spark's skew settings are.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*([spread_by] if isinstance(spread_by, str) else spread_by)), F.lit(salts)))
+    entries = dealt.select(*keys, "_salt").distinct().join(lookup, keys)
+    return dealt.join(entries, [*keys, "_salt"], how).drop("_salt")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from wayfarer import session
 from wayfarer.functions import avro, documents, schema
-from wayfarer.operators import models, reports, sessions, sketches, topic_reports
+from wayfarer.operators import attribution, audiences, models, occupancy, reports, sessions, sketches, topic_reports
 from wayfarer.operators.joins import join_lookup
 from wayfarer.operators.messages import message_envelope
 from wayfarer.plans import archive, index, publish
@@ -339,6 +339,24 @@ def retry_dedup_archive(spark: SparkSession, tables_dir: str, topic: str = topic
     return topic_reports.retry_dedup(topics.topic_records(_records(spark, tables_dir), topic))
 
 
+# Reports on users and stays -----------------------------------------------------
+
+
+def destinations_searched_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per destination, the ``k`` others most alike by the users who search both."""
+    return audiences.destinations_searched_together(_events(spark, tables_dir), k)
+
+
+def booking_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings per channel, and how many each channel started, assisted and closed."""
+    return attribution.booking_attribution(_events(spark, tables_dir))
+
+
+def nightly_occupancy_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays, rooms and arriving rooms per hotel market and night."""
+    return occupancy.nightly_occupancy_by_market(_events(spark, tables_dir))
+
+
 # Archive jobs -------------------------------------------------------------------
 
 
@@ -962,6 +980,9 @@ FROM ranked WHERE rank <= 10
 """
 
 REFERENCE_SQL: dict[str, str] = {
+    "destinations_searched_together": audiences.DESTINATIONS_SEARCHED_TOGETHER_SQL,
+    "booking_attribution": attribution.BOOKING_ATTRIBUTION_SQL,
+    "nightly_occupancy_by_market": occupancy.NIGHTLY_OCCUPANCY_SQL,
     "destination_conversion_ranking": DESTINATION_CONVERSION_RANKING_SQL,
     "booking_lead_time": BOOKING_LEAD_TIME_SQL,
     "session_conversion_by_day": SESSION_CONVERSION_BY_DAY_SQL,
