@@ -18,8 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.skew import salted_lookup
-from wayfarer.operators.joins import join_lookup
+from wayfarer.operators.joins import join_lookup, spread_lookup
 from wayfarer.session import checkpointed
 
 #: At a billion documents one text in 17,000 shares its fingerprint with another by chance.
@@ -162,11 +161,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows with a null id are left out. Rows that repeat both id and text count
     in ``group_size`` and come out as one row. Other columns are not read.
     """
-    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    source = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).where("id is not null")
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    source = source.where("id is not null")
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ").alias("text")
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     owners = 1 + docs.count() // OWNED
-    sent = checkpointed(source.select("id", digest).mapInArrow(_send(owners), _SENT))
+    sent = checkpointed(source.select("id", spaced).select("id", digest).mapInArrow(_send(owners), _SENT))
     answers = (
         sent.select("chunk", "owner", "n", "rest_bits", "code")
         .groupBy("owner")
@@ -181,12 +181,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Grouping by the text itself is the comparison byte by byte; repeats meet before they are shuffled.
     groups = (
         join_lookup(source, suspects.select("id").distinct(), "id", "left_semi")
+        .select("id", spaced)
         .groupBy("text")
         .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
         .select(digest, "keep_id", "group_size")
     )
     unique = marked.where("not suspect").select("id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    return unique.unionByName(salted_lookup(suspects, groups, "digest", "id")).select(
+    return unique.unionByName(spread_lookup(suspects, groups, "digest", "id")).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",

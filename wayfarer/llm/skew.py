@@ -17,15 +17,3 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     slot = F.xxhash64(key)
     joined = left.withColumn("_slot", slot).join(right.withColumn("_slot", slot), ["_slot", key], how)
     return joined.drop("_slot")
-
-
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = 256) -> DataFrame:
-    """Give each row the columns that ``lookup`` has for its key, once per key.
-
-    The rows of one key are dealt out over ``salts`` groups by a hash of
-    ``spread_by``, and the lookup row goes once to every group that exists, so
-    that no task gets all rows of a hot key whatever Spark's skew settings are.
-    """
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    entries = dealt.select(key, "_salt").distinct().join(lookup, key)
-    return dealt.join(entries, [key, "_salt"]).drop("_salt")
