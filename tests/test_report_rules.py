@@ -4,7 +4,7 @@ import datetime as dt
 
 
 from wayfarer.functions.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from wayfarer.operators import reports
+from wayfarer.operators import models, reports
 
 UTC = dt.timezone.utc
 BASE = {
@@ -92,3 +92,9 @@ def test_negative_zero_and_nan_in_duplicates(spark):
     assert got == [("-0.0", 2), ("nan", 2)]
     distinct = sorted(str(r["origDestinationDistance"]) for r in reports.dedup_events(df).collect())
     assert distinct == ["-0.0", "0.0", "nan"]
+
+
+def test_auc_without_one_of_the_classes_is_null(spark):
+    scored = spark.createDataFrame([(0.5, True), (0.7, True)], "score double, isBooking boolean")
+    assert tuple(models.exact_auc(scored).first()) == (2, 2, None)
+    assert tuple(models.exact_auc(scored.limit(0)).first()) == (0, 0, None)

@@ -245,6 +245,8 @@ def propensity_scores(model: PipelineModel, events: DataFrame) -> DataFrame:
 def exact_auc(scored: DataFrame, score: str = "score", label: str = "isBooking") -> DataFrame:
     """Area under the ROC curve of scores from 0 to 1, with ties counting half.
 
+    Without positives or without negatives the area is null.
+
     Negatives below a score are summed in two steps: over the slices of the
     score range below its own, of which there are 10,001 whatever the data, and
     within its slice.
@@ -259,11 +261,11 @@ def exact_auc(scored: DataFrame, score: str = "score", label: str = "isBooking")
     ranked = per.withColumn("below", F.coalesce(F.sum("neg").over(within), F.lit(0))).join(slices, "slice")
     ranked = ranked.withColumn("neg_below", F.col("below") + F.col("slices_below"))
     return ranked.agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_wins"),
     ).select(
         (F.col("positives") + F.col("negatives")).alias("eval_rows"),
         "positives",
-        (F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+        F.try_divide("_wins", F.col("positives") * F.col("negatives")).alias("auc"),
     )

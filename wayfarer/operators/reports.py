@@ -32,14 +32,16 @@ def events_per_hour(events: DataFrame) -> DataFrame:
 def events_per_hour_for_day(events: DataFrame, day: dt.date | str) -> DataFrame:
     """The 24 hourly counts of one UTC day, zero where no event fell.
 
-    The day bounds become a range filter on ``dateTime`` that reaches the scan
-    (and the folders of a day-partitioned archive). The 24-row hour table is
-    generated, not read, so joining it costs nothing.
+    The day bounds become a range filter on ``dateTime`` that reaches the scan;
+    of an archive with day folders (``eventDate``) only the day's own is read.
+    The 24-row hour table is generated, not read, so joining it costs nothing.
     """
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     spark = events.sparkSession
+    if "eventDate" in events.columns:
+        events = events.filter(F.col("eventDate") == F.lit(day))
     counts = events.filter((F.col("dateTime") >= F.lit(start)) & (F.col("dateTime") < F.lit(end)))
     counts = events_per_hour(counts)
     start_us = int(start.timestamp()) * 1_000_000

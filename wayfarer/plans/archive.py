@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,9 +33,9 @@ class ArchiveResult:
     events: int
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read an event archive back with the event schema."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read an event archive, given as folders or files, back with the event schema."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(*paths)
 
 
 def write_archive(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
@@ -102,11 +103,16 @@ def read_by_day(spark: SparkSession, path: str) -> DataFrame:
 # Versioned archives -------------------------------------------------------
 
 POINTERS = "_versions"
+KEPT_FILES = "_kept_files"
 
 
-def write_version(df: DataFrame, root: str, files: int | None = None, repartition: int | None = None) -> str:
+def write_version(df: DataFrame, root: str, files: int | None = None, repartition: int | None = None,
+                  kept_files: Sequence[str] = ()) -> str:
     """Write a new version folder under ``root`` and make it current.
 
+    ``kept_files`` names data files of earlier versions, relative to ``root``,
+    that belong to the new version as they are.
+
     A version becomes current when a new numbered pointer file naming it is
     created in ``_versions``, after its data is committed. Pointer files are
     only ever created, never overwritten, so a reader resolving the highest
@@ -118,6 +124,8 @@ def write_version(df: DataFrame, root: str, files: int | None = None, repartitio
     if repartition is not None:
         df = df.repartition(repartition)
     write_archive(df, path, files=files)
+    if kept_files:
+        session.write_text(spark, f"{path}/{KEPT_FILES}", "\n".join(kept_files))
     pointers = session.list_files(spark, f"{root.rstrip('/')}/{POINTERS}")
     number = max((int(p) for p in pointers), default=0) + 1
     session.write_text(spark, f"{root.rstrip('/')}/{POINTERS}/{number:012d}", name)
@@ -133,8 +141,15 @@ def current_version(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{name.strip()}"
 
 
+def version_paths(spark: SparkSession, root: str) -> list[str]:
+    """The folder of the current version and the files of earlier ones that it kept."""
+    path = current_version(spark, root)
+    kept = session.read_text(spark, f"{path}/{KEPT_FILES}") or ""
+    return [path, *(f"{root.rstrip('/')}/{name}" for name in kept.splitlines())]
+
+
 def read_versioned(spark: SparkSession, root: str) -> DataFrame:
-    return read_archive(spark, current_version(spark, root))
+    return read_archive(spark, *version_paths(spark, root))
 
 
 def compact(spark: SparkSession, root: str, files: int | None = None,
@@ -146,11 +161,11 @@ def compact(spark: SparkSession, root: str, files: int | None = None,
     task concatenates whole input splits, so rows (NaN and -0.0 included)
     are copied as they are.
     """
-    src = current_version(spark, root)
+    src = version_paths(spark, root)
     if files is None:
-        size = sum(n for _, n in session.data_files(spark, src))
+        size = sum(n for path in src for _, n in session.data_files(spark, path))
         files = max(1, math.ceil(size / target_file_bytes))
-    return write_version(read_archive(spark, src), root, files=files)
+    return write_version(read_archive(spark, *src), root, files=files)
 
 
 # Incremental archive -------------------------------------------------------

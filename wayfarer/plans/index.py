@@ -77,6 +77,12 @@ def write_to_server(docs: DataFrame, index: str, nodes: str, id_column: str | No
     docs.write.format("es").options(**connector_options(index, nodes, id_column)).mode("append").save()
 
 
+def read_from_server(spark: SparkSession, index: str, nodes: str) -> DataFrame:
+    """All documents of an index on a search server, through its Spark connector."""
+    stored = spark.read.format("es").schema(DOCUMENT_SCHEMA).options(**connector_options(index, nodes))
+    return stored.load()
+
+
 def read_index(spark: SparkSession, root: str) -> DataFrame:
     """Documents of an index folder: per id the document of the latest write
     (parts sort in write order, as a server's overwrites would leave it), and

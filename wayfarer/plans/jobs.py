@@ -21,10 +21,10 @@ from wayfarer.functions import avro, documents, schema
 from wayfarer.operators import attribution, audiences, models, occupancy, reports, sessions, sketches, topic_reports
 from wayfarer.operators.joins import join_lookup
 from wayfarer.operators.messages import message_envelope
-from wayfarer.plans import archive, index, publish
+from wayfarer.plans import archive, erasure, history, index, publish, storage
 from wayfarer.sources import topics
+from wayfarer.streaming import active_sessions, dedup, monitors, rate
 from wayfarer.streaming import archive as stream_archive
-from wayfarer.streaming import dedup, monitors, rate
 from wayfarer.streaming import index as stream_index
 from wayfarer.streaming import common as stream_common
 from wayfarer.streaming import recommend as stream_recommend
@@ -412,6 +412,42 @@ def archive_partitioned_by_day(spark: SparkSession, tables_dir: str) -> DataFram
     return archive.archive_by_day(_events(spark, tables_dir), session.new_work_dir(spark, "by-day"))
 
 
+def archive_partition_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event date, over how many of the archive's files its events are spread."""
+    return storage.partition_drift(_events(spark, tables_dir))
+
+
+def archive_size_by_day(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Events, files and bytes per day folder of ``archive_dir``, or of the archive newly written by day."""
+    if archive_dir is None:
+        archive_dir = session.new_work_dir(spark, "by-day")
+        archive.archive_by_day(_events(spark, tables_dir), archive_dir)
+    return storage.size_by_day(spark, archive_dir)
+
+
+def user_erasure_job(spark: SparkSession, tables_dir: str, user_ids: tuple[int, ...] = (777777, 1000000),
+                     receipt: str | None = None) -> DataFrame:
+    """Copy the events into an archive without the given users and return it.
+
+    The number of rows removed per user is written to ``receipt``. To erase users
+    from an archive that exists already, call :func:`erasure.erase_users`.
+    """
+    root = session.new_work_dir(spark, "erasure")
+    archive.write_version(_events(spark, tables_dir), root)
+    erased = erasure.erase_users(spark, root, user_ids)
+    erased.receipt.write.mode("errorifexists").parquet(receipt or f"{root}-receipt")
+    for path in erased.replaced:  # written above, by this run
+        session.remove_own_folder(spark, path)
+    return archive.read_versioned(spark, root)
+
+
+def event_history_merge(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, output: str | None = None) -> DataFrame:
+    """Merge archive, topic and text-date export into one history by event date, each event once."""
+    records = topics.topic_records(_records(spark, tables_dir), topic)
+    output = output or session.new_work_dir(spark, "history")
+    return history.merge_history(_events(spark, tables_dir), records, _legacy(spark, tables_dir), output)
+
+
 def legacy_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the text-date export into a typed archive, quarantining rows that do not type."""
     work = session.new_work_dir(spark, "legacy")
@@ -437,7 +473,7 @@ def archive_replay_to_topic(spark: SparkSession, tables_dir: str, topic: str = "
 
 def publish_events_job(spark: SparkSession, tables_dir: str, n: int = 5_000_000, seed: int = 42, anchor_ms: int = 1_772_755_200_123,
                        topic: str = "hotel-events-generated", partitions: int = 3,
-                       per_interval: int | None = None, interval: str = "10 seconds"):
+                       per_interval: int | None = None, interval: str = "10 seconds") -> DataFrame:
     """Publish ``n`` generated events to a new topic table.
 
     With ``per_interval`` set, at most that many events are published per
@@ -537,19 +573,15 @@ def parquet_stream_sink(spark: SparkSession, tables_dir: str, query_name: str =
     return archive.read_archive(spark, out)
 
 
-def index_stream_sink(spark: SparkSession, tables_dir: str, index_name: str = "events/event") -> DataFrame:
-    """Stream archived events into an index folder as documents; return the index."""
+def index_stream_sink(spark: SparkSession, tables_dir: str, index_name: str = "events/event", nodes: str | None = None,
+                      checkpoint: str | None = None) -> DataFrame:
+    """Stream archived events as documents into an index folder, or to the search server at ``nodes``; return the index."""
     work, _, ckpt = _stream_dirs(spark, "index-sink")
-    root = f"{work}/index"
-    index.ensure_index(spark, root, index_name)
-    docs = documents.index_documents(_archive_stream(spark, tables_dir))
-
-    def sink(df, batch_id):
-        index.write_documents(df, root, index_name, part=f"{batch_id:012d}")
-
-    w = docs.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt)
-    stream_common.finish(spark, w.trigger(availableNow=True).start())
-    return index.read_index(spark, root).drop("id")
+    root = None if nodes else f"{work}/index"
+    stream_index.index_stream(
+        documents.index_documents(_archive_stream(spark, tables_dir)), checkpoint or ckpt, index_name, root, nodes, trigger="available_now"
+    )
+    return index.read_index(spark, root).drop("id") if root else index.read_from_server(spark, index_name, nodes)
 
 
 # Models ----------------------------------------------------------------------
@@ -602,11 +634,31 @@ def _stream_dirs(spark, name):
     return work, f"{work}/out", f"{work}/checkpoint"
 
 
-def stream_archive_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
-    """Stream the topic from its beginning into a Parquet folder, then read it back."""
+def _followed(spark: SparkSession, tables_dir: str, topic: str, brokers: str | None, starting_offsets: str | None) -> dict:
+    """A topic as a stream and where it starts: from Kafka at its latest position, from a topic table at its first."""
+    if brokers:
+        return {"records": topics.read_kafka(spark, brokers, topic, starting_offsets, streaming=True)}
+    return {
+        "records": _records(spark, tables_dir, streaming=True),
+        "snapshot": _records(spark, tables_dir),
+        "starting_offsets": starting_offsets or "earliest",
+    }
+
+
+def stream_archive_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, output: str | None = None,
+                       checkpoint: str | None = None, starting_offsets: str | None = None, brokers: str | None = None,
+                       trigger: str | None = "available_now") -> DataFrame:
+    """Follow a topic into a Parquet folder, then read the folder back.
+
+    With ``brokers`` the topic is read from Kafka, from latest by default;
+    otherwise from the topic table, which is complete, from its beginning. Give
+    ``output`` and ``checkpoint`` to go on where an earlier run stopped, and a
+    ``trigger`` such as "10 seconds" to keep following.
+    """
     _, out, ckpt = _stream_dirs(spark, "stream-archive")
-    stream_archive.stream_archive(_records(spark, tables_dir, streaming=True), out, ckpt, topic, trigger="available_now")
-    return archive.read_archive(spark, out)
+    source = _followed(spark, tables_dir, topic, brokers, starting_offsets)
+    stream_archive.stream_archive(output=output or out, checkpoint=checkpoint or ckpt, topic=topic, trigger=trigger, **source)
+    return archive.read_archive(spark, output or out)
 
 
 def stream_quarantine_bad_payloads(spark: SparkSession, tables_dir: str, topic: str = STAGING_TOPIC) -> DataFrame:
@@ -646,6 +698,14 @@ def stream_late_event_monitor(spark: SparkSession, tables_dir: str, topic: str =
     return stream_common.read_latest_rows(spark, out, monitors.LAG_SCHEMA, ["hour"])
 
 
+def stream_active_sessions(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, gap_seconds: int = 1800) -> DataFrame:
+    """Open user sessions per site at the end of the topic, kept current by a stream."""
+    _, out, ckpt = _stream_dirs(spark, "stream-sessions")
+    records = _records(spark, tables_dir, streaming=True)
+    active_sessions.active_sessions(records, out, ckpt, topic, gap_seconds, trigger="available_now")
+    return active_sessions.read_active_sessions(spark, out)
+
+
 def stream_dedup_retries(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
     """Stream a topic into an archive without producer retries."""
     _, out, ckpt = _stream_dirs(spark, "stream-dedup")
@@ -653,11 +713,22 @@ def stream_dedup_retries(spark: SparkSession, tables_dir: str, topic: str = topi
     return dedup.read_without_retries(spark, out)
 
 
-def stream_index_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event") -> DataFrame:
-    """Stream a topic into an index folder, one document per record."""
+def stream_index_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event",
+                     nodes: str | None = None, root: str | None = None, checkpoint: str | None = None,
+                     starting_offsets: str | None = None, brokers: str | None = None,
+                     trigger: str | None = "available_now") -> DataFrame:
+    """Stream a topic into the search index, one document per record, and return the index.
+
+    The index is on the search server at ``nodes`` or, without them, in a folder.
+    Source, position and checkpoint work as in :func:`stream_archive_job`.
+    """
     work, _, ckpt = _stream_dirs(spark, "stream-index")
-    stream_index.stream_index(_records(spark, tables_dir, streaming=True), f"{work}/index", ckpt, index_name, topic, trigger="available_now")
-    return index.read_index(spark, f"{work}/index").drop("id")
+    root = None if nodes else root or f"{work}/index"
+    source = _followed(spark, tables_dir, topic, brokers, starting_offsets)
+    stream_index.stream_index(
+        index_root=root, checkpoint=checkpoint or ckpt, index=index_name, topic=topic, nodes=nodes, trigger=trigger, **source
+    )
+    return index.read_index(spark, root).drop("id") if root else index.read_from_server(spark, index_name, nodes)
 
 
 def stream_index_idempotent(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, index_name: str = "events/event") -> DataFrame:

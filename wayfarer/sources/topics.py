@@ -222,3 +222,20 @@ def stream_start(spark: SparkSession, snapshot: DataFrame, checkpoint: str,
     if not positions:
         return None
     return offset_range_filter({p: (o, None) for p, o in positions.items()}) | ~F.col("partition").isin(list(positions))
+
+
+def topic_stream(records: DataFrame, topic: str, checkpoint: str, starting: str | Mapping = "latest",
+                 snapshot: DataFrame | None = None) -> DataFrame:
+    """The records of one topic of a stream, from a starting position on.
+
+    A Kafka source is positioned by its own ``startingOffsets``
+    (:func:`read_kafka`, latest by default) and needs no ``snapshot``. For a
+    stream over a topic table, ``snapshot`` is a batch read of the same table,
+    against which ``starting`` is resolved on the first run; without it the
+    stream starts at the beginning of the table.
+    """
+    recs = topic_records(records, topic)
+    if snapshot is None:
+        return recs
+    start = stream_start(records.sparkSession, topic_records(snapshot, topic), checkpoint, starting)
+    return recs if start is None else recs.filter(start)

@@ -48,26 +48,20 @@ def stream_archive(
     trigger: str | None = None,
     query_name: str | None = None,
     wait: bool = True,
-    starting_offsets: str | dict = "earliest",
+    starting_offsets: str | dict = "latest",
     snapshot: DataFrame | None = None,
 ) -> StreamRun:
     """Follow a topic stream and append its decoded events to a Parquet folder.
 
     Late and repeated events are all kept: no watermark, nothing dropped. A
     bad payload stops the query with its error, raised here when ``wait``.
-    The cumulative count of events written is ``StreamRun.events``. For a
-    topic table, ``starting_offsets`` other than earliest needs ``snapshot``,
-    a batch read of the same table (see :func:`topics.stream_start`).
+    The cumulative count of events written is ``StreamRun.events``.
+    ``starting_offsets`` and ``snapshot`` say where a stream over a topic table
+    begins on its first run (see :func:`topics.topic_stream`).
     """
     spark = records.sparkSession
     check_pairing(spark, output, checkpoint)
-    recs = topics.topic_records(records, topic)
-    if snapshot is not None:
-        start = topics.stream_start(spark, topics.topic_records(snapshot, topic), checkpoint, starting_offsets)
-        if start is not None:
-            recs = recs.filter(start)
-    elif starting_offsets != "earliest":
-        raise ValueError("starting offsets other than earliest need a snapshot of the topic table")
+    recs = topics.topic_stream(records, topic, checkpoint, starting_offsets, snapshot)
     events = observe_count(decode_events(recs.select("partition", "offset", "value"), keep=["partition", "offset"]))
     events = events.select(*EVENT_COLUMNS)
 

@@ -8,7 +8,7 @@ Each micro-batch is reduced to *units*: the copies of one payload within one
 minute, of which only the first can be anything but a retry. The units of every
 batch are kept in a table by hour of record time. A new batch is compared with
 the units of the hours around its own records alone, so a record is never
-dropped for being late, and no state grows with the age of the stream. However
+dropped for being late, and a batch costs the same however old the stream is. However
 hot a payload is, it has one unit for each minute and batch.
 
 When a copy arrives late but earlier in record time, a record that was kept

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfarer.functions.avro import decode_events
 from wayfarer.functions.documents import index_documents
-from wayfarer.plans.index import ensure_index, write_documents
+from wayfarer.plans.index import DOCS, ensure_index, write_documents, write_to_server
 from wayfarer.sources import topics
 from wayfarer.streaming.common import StreamCounter, check_pairing, finish, observe_count, run_counted, with_trigger
 
@@ -26,44 +26,73 @@ def position_id() -> F.Column:
     return F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
 
 
-def stream_index(
-    records: DataFrame,
-    index_root: str,
+def index_stream(
+    docs: DataFrame,
     checkpoint: str,
     index: str = "events/event",
-    topic: str = topics.MAIN_TOPIC,
-    with_ids: bool = False,
+    root: str | None = None,
+    nodes: str | None = None,
+    id_column: str | None = None,
     trigger: str | None = None,
     wait: bool = True,
 ) -> tuple[StreamingQuery, StreamCounter]:
-    """Index a topic stream: one document per record, with position ids if asked.
+    """Write a stream of documents in bulk, batch by batch, to a search server or an index folder.
 
-    The index (its mapping) is created when missing; the count of documents
-    indexed is summed over batches.
+    ``nodes`` names the server's nodes (``"es1:9200,es2:9200"``); it creates a
+    missing index itself. A batch that an interruption cut short is sent again,
+    so without ids some of its documents can occur twice. An index folder at
+    ``root`` skips batches that it holds already. The documents written are
+    counted over all batches.
     """
-    spark = records.sparkSession
-    if not with_ids:
-        # Without ids a new checkpoint would index everything again.
-        check_pairing(spark, f"{index_root.rstrip('/')}/docs", checkpoint)
+    if (root is None) == (nodes is None):
+        raise ValueError("give either the nodes of a search server or the root of an index folder")
+    spark = docs.sparkSession
     # Batch ids restart with a new checkpoint; the checkpoint's token keeps
     # the parts of different checkpoints apart.
     token = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:8]
-    ensure_index(spark, index_root, index)
-    recs = topics.topic_records(records, topic)
-    keep = ["topic", "partition", "offset"] if with_ids else []
-    events = decode_events(recs, keep=keep)
-    docs = index_documents(events, keep=[position_id().alias("id")] if with_ids else [])
-    docs = observe_count(docs)
-    id_column = "id" if with_ids else None
+    if root is not None:
+        if id_column is None:
+            # Without ids a new checkpoint would index everything again.
+            check_pairing(spark, f"{root.rstrip('/')}/{DOCS}", checkpoint)
+        ensure_index(spark, root, index)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_documents(df, index_root, index, id_column=id_column, part=f"{batch_id:012d}-{token}")
+        if nodes is not None:
+            write_to_server(df, index, nodes, id_column)
+        else:
+            write_documents(df, root, index, id_column=id_column, part=f"{batch_id:012d}-{token}")
 
     def start():
-        w = docs.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        w = observe_count(docs).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
         return with_trigger(w, trigger).start()
 
     query, counter = run_counted(spark, start)
     if wait:
         finish(spark, query, counter)
     return query, counter
+
+
+def stream_index(
+    records: DataFrame,
+    index_root: str | None,
+    checkpoint: str,
+    index: str = "events/event",
+    topic: str = topics.MAIN_TOPIC,
+    with_ids: bool = False,
+    trigger: str | None = None,
+    wait: bool = True,
+    nodes: str | None = None,
+    starting_offsets: str | dict = "latest",
+    snapshot: DataFrame | None = None,
+) -> tuple[StreamingQuery, StreamCounter]:
+    """Index a topic stream: one document per record, with position ids if asked.
+
+    The documents go to the search server at ``nodes``, or to the index folder
+    ``index_root`` (see :func:`index_stream`). ``starting_offsets`` and
+    ``snapshot`` say where a stream over a topic table begins on its first run
+    (see :func:`topics.topic_stream`).
+    """
+    recs = topics.topic_stream(records, topic, checkpoint, starting_offsets, snapshot)
+    keep = ["topic", "partition", "offset"] if with_ids else []
+    docs = index_documents(decode_events(recs, keep=keep), keep=[position_id().alias("id")] if with_ids else [])
+    return index_stream(docs, checkpoint, index, index_root, nodes, "id" if with_ids else None, trigger, wait)

@@ -5,10 +5,8 @@ only the buckets it changed (:func:`wayfarer.streaming.common.snapshot_sink`),
 and a reader keeps, per bucket, the row of the latest batch
 (:func:`wayfarer.streaming.common.read_latest_rows`). State holds one row per
 bucket (hour or second), so it grows with the time covered, not with the
-number of events. Event-time hourly counts keep every hour, because events
-days late must still count; counters over record time, which is nearly in
-order, expire buckets behind a watermark. The watermarked hourly variant
-finalises each hour once and appends it.
+number of events, and late records always count. The watermarked hourly
+variant finalises each hour once, appends it and forgets it.
 """
 
 from __future__ import annotations
@@ -96,14 +94,10 @@ def hourly_counts_watermarked(records: DataFrame, output: str, checkpoint: str,
 
 
 def throughput(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-               interval_seconds: int = 1, lateness: str = "1 day", trigger: str | None = None,
+               interval_seconds: int = 1, trigger: str | None = None,
                wait: bool = True) -> StreamingQuery:
-    """Records per epoch-aligned window of record time, and records per second.
-
-    Windows more than ``lateness`` behind the latest record time are final
-    and leave the state; records that far behind are dropped.
-    """
-    recs = topics.topic_records(records, topic).withWatermark("timestamp", lateness)
+    """Records per epoch-aligned window of record time, and records per second."""
+    recs = topics.topic_records(records, topic)
     start = F.window("timestamp", f"{interval_seconds} seconds").start
     agg = recs.groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("records")).select(
         "window_start",
@@ -115,13 +109,9 @@ def throughput(records: DataFrame, output: str, checkpoint: str, topic: str = to
 
 
 def late_events(records: DataFrame, output: str, checkpoint: str, topic: str = topics.MAIN_TOPIC,
-                lateness: str = "1 day", trigger: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Per UTC hour of arrival: records, late and early events, largest and smallest lag.
-
-    Hours of record time more than ``lateness`` behind the latest record are
-    final and leave the state.
-    """
-    recs = topics.topic_records(records, topic).withWatermark("timestamp", lateness)
+                trigger: str | None = None, wait: bool = True) -> StreamingQuery:
+    """Per UTC hour of arrival: records, late and early events, largest and smallest lag."""
+    recs = topics.topic_records(records, topic)
     decoded = decode_events(recs, keep=["timestamp"])
     agg = (
         decoded.groupBy(F.window("timestamp", "1 hour").start.alias("hour"))

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfarer.functions.avro import encode_events
 from wayfarer.functions.generate import event_columns
 from wayfarer.operators.messages import address, as_topic_records
+from wayfarer.plans import publish
 from wayfarer.streaming.common import batch_folder, check_pairing, write_batch_once
 
 
@@ -56,7 +57,7 @@ class Pace:
 
 def run_rate_limited(
     spark: SparkSession,
-    output: str,
+    output: str | None,
     checkpoint: str,
     n: int,
     per_batch: int,
@@ -66,15 +67,21 @@ def run_rate_limited(
     topic: str | None = None,
     partitions: int = 3,
     pace: Pace | None = None,
+    brokers: str | None = None,
 ) -> StreamingQuery:
     """Generate ``n`` events, ``per_batch`` per interval, and stop after the last.
 
     Rows go to ``output/batch=<id>``: the events, or with ``topic`` set, the
     encoded messages addressed round-robin like the producer's. ``interval`` is
     a number and a unit; ``pace`` receives the start times of the batches.
+    With ``brokers`` set, the messages go to the Kafka topic instead and
+    ``output`` is not used; a batch cut short by a failure is published again.
     """
     pace = pace or Pace(interval)
-    check_pairing(spark, output, checkpoint)
+    if brokers and topic is None:
+        raise ValueError("publishing to Kafka needs a topic")
+    if not brokers:
+        check_pairing(spark, output, checkpoint)
     events = rate_limited_events(spark, n, per_batch, seed, anchor_ms)
     done = threading.Event()
     written = {"rows": 0}
@@ -83,10 +90,14 @@ def run_rate_limited(
         pace.wait()
         if topic is not None:
             messages = address(encode_events(df, keep=["id"]).withColumnRenamed("id", "seq"), topic, partitions)
-            df = as_topic_records(messages, F.current_timestamp())
+            df = messages if brokers else as_topic_records(messages, F.current_timestamp())
         # Rows are counted while they are written, not in a second pass.
         obs = Observation(f"rows-{batch_id}")
-        if write_batch_once(df.observe(obs, F.count(F.lit(1)).alias("rows")), output, batch_id):
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if brokers:
+            publish.write_kafka(counted, brokers)
+            rows = int(obs.get.get("rows", 0))
+        elif write_batch_once(counted, output, batch_id):
             rows = int(obs.get.get("rows", 0))
         else:
             rows = spark.read.parquet(batch_folder(output, batch_id)).count()
