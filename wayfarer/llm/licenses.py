@@ -34,8 +34,13 @@ WORDINGS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "apache 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.", "apache 2.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted.", "redistribution binary"),
-    ("BSD-3-Clause", "Distributed under the BSD 3-Clause License.", "bsd license"),
+    ("BSD-3-Clause", "Distributed under the BSD 3-Clause License.", "3-clause bsd"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+     "from this software without specific prior written permission.", "endorse contributors neither"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "attribution 4.0 international"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.", "eclipse 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", "fee granted purpose"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "gnu general 2"),
     ("GPL-2.0", _GNU.format("General Public", "2"), "gnu general 2"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "gnu general 3"),
@@ -60,6 +65,9 @@ WORDINGS = [
 NAMES = [
     ("Apache-2.0", "Apache License, Version 2.0", "apache 2.0"), ("Apache-2.0", "Apache 2.0", "apache 2.0"), ("Apache-2.0", "Apache-2.0", "apache-2.0"),
     ("BSD-3-Clause", "BSD 3-Clause", "bsd 3-clause"), ("BSD-3-Clause", "BSD-3-Clause", "bsd-3-clause"), ("BSD-3-Clause", "BSD", "bsd"),
+    ("BSD-2-Clause", "BSD 2-Clause", "bsd 2-clause"), ("BSD-2-Clause", "BSD-2-Clause", "bsd-2-clause"), ("BSD-2-Clause", "Simplified BSD", "simplified bsd"),
+    ("EPL-2.0", "Eclipse Public License 2.0", "eclipse 2.0"), ("EPL-2.0", "EPL 2.0", "epl 2.0"), ("EPL-2.0", "EPL-2.0", "epl-2.0"),
+    ("ISC", "ISC", "ISC"), ("Unlicense", "the Unlicense", "unlicense"), ("Unlicense", "Unlicense", "unlicense"),
     ("CC-BY-4.0", "CC BY 4.0", "cc by 4.0"), ("CC-BY-4.0", "CC-BY 4.0", "cc-by 4.0"), ("CC-BY-4.0", "CC-BY-4.0", "cc-by-4.0"),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0", "attribution 4.0"),
     ("CC-BY-NC-4.0", "CC BY-NC 4.0", "by-nc 4.0"), ("CC-BY-NC-4.0", "CC-BY-NC-4.0", "cc-by-nc-4.0"),
@@ -76,18 +84,21 @@ STATEMENTS = ["Licensed under {}", "Released under {}", "Distributed under {}",
               "{} licensed", "SPDX-License-Identifier: {}"]
 CUE = (
     r"(?i:licen[cs]|all\s+rights\s+reserved|permission\s+is\s+hereby|redistribution\s+and\s+use|public\s+domain|\bcc0\b|\bcc[ -]by\b|creative\s+commons"
-    r"|\b[al]?gpl|\bapache\b|\bbsd\b|\bmozilla\b|\bmpl\b)|\bMIT\b"
+    r"|\b[al]?gpl|\bapache\b|\bbsd\b|\bmozilla\b|\bmpl\b|\beclipse\b|\bepl\b|unencumbered|permission\s+to\s+use)"
+    r"|\bMIT\b|\bISC\b"
 )
 #: Share of the words of a wording that a passage must hold, and share of the passage that they must make up.
 AGREEMENT = 0.6
 
 _SENTENCE_END = re.compile(r"\n+|(?<=[.!?])\s+(?=[^\W\d_])")
 _WORD = re.compile(r"[\w.+-]*\w")
+#: Right before a notice, these turn it into its opposite.
+_DENIALS = {"not", "never", "isn", "no", "longer"}
 
 
 def _word(word: str) -> str:
-    """A word as it is compared: in lower case, but for MIT, which is a common German word in lower case."""
-    return word if word == "MIT" else word.lower().replace("licenc", "licens")
+    """A word as it is compared: in lower case, but for short names such as MIT, which is a common German word in lower case."""
+    return word if word in ("MIT", "ISC") else word.lower().replace("licenc", "licens")
 
 
 def words_of(text: str) -> list[str]:
@@ -172,6 +183,8 @@ def notices(text: str) -> list[tuple[int, str, str, float, str]]:
             low = max(at - reach, 0)
             if (passage := _passage(wording, found[low : at + reach])) is not None:
                 a, b = low + passage[0], low + passage[1]
+                if _DENIALS.intersection(found[max(a - 2, 0) : a]):
+                    continue
                 raw = text[spans[a][0] : spans[b - 1][1]]
                 alone = _compressed(raw, "")
                 saved = alone - _compressed(raw, wording.text)
