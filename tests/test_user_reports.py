@@ -6,10 +6,17 @@ import pytest
 
 from tests.event_rows import START, event, random_events, write_events
 from tests.helpers import duckdb_rows, spark_rows
-from wayfarer.operators import attribution, audiences
+from wayfarer.operators import attribution, audiences, past
 from wayfarer.plans import jobs
 
-REPORTS = ["destinations_searched_together", "booking_attribution", "nightly_occupancy_by_market"]
+REPORTS = [
+    "destinations_searched_together",
+    "booking_attribution",
+    "nightly_occupancy_by_market",
+    "double_booked_stays_by_market",
+    "user_retention_by_first_day",
+    "booking_training_features",
+]
 
 
 @pytest.mark.parametrize("rows", [0, 1, 700])
@@ -46,3 +53,11 @@ def test_search_at_the_moment_of_the_booking_is_not_earlier(spark, scratch):
     rows = [event(rng, userId=1, srchDestinationId=1, dateTime=START, isBooking=b, channel=c) for b, c in ((False, 1), (True, 2))]
     found = jobs.booking_attribution(spark, write_events(rows, scratch))
     assert spark_rows(found) == [(1, 0, 0, 0, 0), (2, 1, 1, 1, 0)]
+
+
+def test_earlier_events_do_not_depend_on_chunks(spark, scratch):
+    folder = random_events(6, 300, scratch, userId=7)
+    events = spark.read.parquet(f"{folder}/hotel_events.parquet")
+    expected = duckdb_rows(past.BOOKING_TRAINING_FEATURES_SQL, folder, ["hotel_events"])
+    for seconds in (1, 10**6):
+        assert spark_rows(past.booking_training_features(events, seconds)) == expected

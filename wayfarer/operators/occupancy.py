@@ -1,4 +1,4 @@
-"""Rooms taken per night, from stays that are intervals.
+"""Rooms taken per night and stays booked twice, from stays that are intervals.
 
 A stay changes the occupancy of its market twice: its rooms are added on the
 night of arrival and leave on the day of departure. Summing these changes day
@@ -58,7 +58,49 @@ def nightly_occupancy_by_market(events: DataFrame) -> DataFrame:
     )
 
 
-#: The same in DuckDB, one row per stay and night.
+def double_booked_stays_by_market(events: DataFrame) -> DataFrame:
+    """Stays per market that share a night with another stay of their user: (hotelMarket, stays, double_booked, rooms_at_risk).
+
+    The other stay may be in any market. Leaving on the day the other begins is
+    no overlap. ``rooms_at_risk`` sums the rooms of the double-booked stays.
+    """
+    each = ["userId", "srchCi", "srchCo", "hotelMarket"]
+    stays = booked_stays(events).groupBy(*each).agg(F.count("*").alias("stays"), F.sum("srchRmCnt").alias("rooms"))
+    # One row per user and day of arrival: however active a user is, there are only so many days.
+    arrivals = stays.groupBy("userId", "srchCi").agg(F.sum("stays").alias("arriving"), F.max("srchCo").alias("last_leaves"))
+    by_day = Window.partitionBy("userId").orderBy("srchCi")
+    around = arrivals.select(
+        "userId",
+        "srchCi",
+        "arriving",
+        F.max("last_leaves").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("occupied_until"),
+        F.lead("srchCi").over(by_day).alias("next_arrival"),
+    )
+    shared = (F.col("arriving") > 1) | (F.col("occupied_until") > F.col("srchCi")) | (F.col("next_arrival") < F.col("srchCo"))
+    none = F.lit(0).cast("long")
+    return stays.join(around, ["userId", "srchCi"]).groupBy("hotelMarket").agg(
+        F.sum("stays").alias("stays"),
+        F.sum(F.when(shared, F.col("stays")).otherwise(none)).alias("double_booked"),
+        F.sum(F.when(shared, F.col("rooms")).otherwise(none)).alias("rooms_at_risk"),
+    )
+
+
+#: The same in DuckDB, stay against stay.
+DOUBLE_BOOKED_STAYS_SQL = """
+WITH stays AS (SELECT row_number() OVER () AS id, * FROM (
+  SELECT DISTINCT *, CAST(origDestinationDistance AS VARCHAR) AS distance FROM hotel_events
+  WHERE isBooking AND srchRmCnt > 0 AND srchCo > srchCi AND srchCi >= CAST(dateTime AT TIME ZONE 'UTC' AS DATE)
+)), marked AS (
+  SELECT hotelMarket, srchRmCnt, EXISTS (
+    SELECT 1 FROM stays o WHERE o.userId = s.userId AND o.id <> s.id AND o.srchCi < s.srchCo AND s.srchCi < o.srchCo) AS twice
+  FROM stays s
+)
+SELECT hotelMarket, count(*) AS stays, count(*) FILTER (WHERE twice) AS double_booked,
+       CAST(coalesce(sum(srchRmCnt) FILTER (WHERE twice), 0) AS BIGINT) AS rooms_at_risk
+FROM marked GROUP BY 1
+"""
+
+#: Nightly occupancy in DuckDB, one row per stay and night.
 NIGHTLY_OCCUPANCY_SQL = """
 WITH stays AS (
   SELECT DISTINCT *, CAST(origDestinationDistance AS VARCHAR) AS distance FROM hotel_events

@@ -11,6 +11,7 @@ back. All times are UTC.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from pyspark.sql import types as T
 
 from wayfarer import session
 from wayfarer.functions import avro, documents, schema
-from wayfarer.operators import attribution, audiences, models, occupancy, reports, sessions, sketches, topic_reports
+from wayfarer.operators import anonymise, attribution, audiences, models, occupancy, past, reports, retention, sessions, sketches, topic_reports
 from wayfarer.operators.joins import join_lookup
-from wayfarer.operators.messages import message_envelope
+from wayfarer.operators.messages import keyed_by_user, message_envelope
 from wayfarer.plans import archive, erasure, history, index, publish, storage
 from wayfarer.sources import topics
 from wayfarer.streaming import active_sessions, dedup, monitors, rate
@@ -357,9 +358,36 @@ def nightly_occupancy_by_market(spark: SparkSession, tables_dir: str) -> DataFra
     return occupancy.nightly_occupancy_by_market(_events(spark, tables_dir))
 
 
+def double_booked_stays_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays per hotel market that overlap another stay of the same user, and their rooms."""
+    return occupancy.double_booked_stays_by_market(_events(spark, tables_dir))
+
+
+def user_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who come back so many days after the day they first appeared."""
+    return retention.user_retention_by_first_day(_events(spark, tables_dir))
+
+
+def booking_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct event with what was known about its user and destination before it."""
+    return past.booking_training_features(_events(spark, tables_dir))
+
+
 # Archive jobs -------------------------------------------------------------------
 
 
+def anonymised_archive_export(spark: SparkSession, tables_dir: str, k: int = 5, secret: str | None = None,
+                              output: str | None = None) -> DataFrame:
+    """Write the archive for outside analysts, with tokens for user ids and homes that ``k`` users share.
+
+    Without a ``secret`` the run makes one up and forgets it, so the tokens of
+    two exports can't be matched.
+    """
+    output = output or session.new_work_dir(spark, "export")
+    archive.write_archive(anonymise.anonymised(_events(spark, tables_dir), secret or secrets.token_hex(32), k), output)
+    return spark.read.parquet(output)
+
+
 def batch_archive_job(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, output: str | None = None,
                       starting_offsets: str = "earliest"):
     """Archive every record of a topic as typed events in a new Parquet folder."""
@@ -471,6 +499,15 @@ def archive_replay_to_topic(spark: SparkSession, tables_dir: str, topic: str = "
     return decoded
 
 
+def topic_keyed_by_user(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC, target: str = "hotel-events-by-user",
+                        partitions: int = 6, output: str | None = None) -> DataFrame:
+    """Republish a topic keyed by user, each user's records in one partition and in order, and read it back."""
+    output = output or session.new_work_dir(spark, "keyed")
+    messages = keyed_by_user(topics.topic_records(_records(spark, tables_dir), topic), target, partitions)
+    messages.withColumn("timestampType", F.lit(0)).write.partitionBy("topic").parquet(output)
+    return spark.read.parquet(output).select(*messages.columns)
+
+
 def publish_events_job(spark: SparkSession, tables_dir: str, n: int = 5_000_000, seed: int = 42, anchor_ms: int = 1_772_755_200_123,
                        topic: str = "hotel-events-generated", partitions: int = 3,
                        per_interval: int | None = None, interval: str = "10 seconds") -> DataFrame:
@@ -1054,6 +1091,9 @@ REFERENCE_SQL: dict[str, str] = {
     "destinations_searched_together": audiences.DESTINATIONS_SEARCHED_TOGETHER_SQL,
     "booking_attribution": attribution.BOOKING_ATTRIBUTION_SQL,
     "nightly_occupancy_by_market": occupancy.NIGHTLY_OCCUPANCY_SQL,
+    "double_booked_stays_by_market": occupancy.DOUBLE_BOOKED_STAYS_SQL,
+    "user_retention_by_first_day": retention.USER_RETENTION_SQL,
+    "booking_training_features": past.BOOKING_TRAINING_FEATURES_SQL,
     "destination_conversion_ranking": DESTINATION_CONVERSION_RANKING_SQL,
     "booking_lead_time": BOOKING_LEAD_TIME_SQL,
     "session_conversion_by_day": SESSION_CONVERSION_BY_DAY_SQL,
