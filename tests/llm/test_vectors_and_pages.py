@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from wayfarer.llm import main_text, nearest
 
@@ -18,9 +19,26 @@ def test_top_matches_equal_brute_force(spark):
     for q, ranks in found.items():
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         assert [ranks[k] for k in range(1, 6)] == [(i, -s) for s, i in best]
+    blocks = nearest.top_matches(df, df.where("vec_id % 50 = 0"), query_block=2)
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in blocks.collect()} == {(q, k): v for q, ranks in found.items() for k, v in ranks.items()}
     assert nearest.top_matches(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_search_keeps_the_best_across_batches():
+    """However many batches its vectors come in, a task returns k rows a query; ids repeat and scores tie."""
+    rng = np.random.default_rng(3)
+    ids, vectors = rng.integers(0, 400, 600), rng.integers(-3, 4, (600, 4)) / 256
+    queries = np.arange(7), np.floor(rng.integers(-3, 4, (7, 4)).astype(float))
+    scores = {}
+    for i, v in zip(ids.tolist(), np.rint(vectors @ queries[1].T * 256).astype(int), strict=True):
+        scores[i] = np.maximum(scores.get(i, v), v)
+    expected = [(q, i, int(scores[i][q])) for q in range(7) for i in sorted(scores.keys() - {q}, key=lambda i: (-scores[i][q], i))[:5]]
+    for size in (600, 50, 1):
+        batches = [pa.record_batch([pa.array(ids[at : at + size]), pa.array(vectors[at : at + size].tolist())], ["id", "vector"]) for at in range(0, 600, size)]
+        (found,) = nearest._searcher([queries], 5)(iter(batches))
+        assert list(zip(*(c.to_pylist() for c in found.columns), strict=True)) == expected
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>Blog</a></li></ul></nav>"

@@ -5,7 +5,11 @@ inequality, the largest difference between the pivot distances of a query and a
 vector is a lower bound on their distance, and with their lengths this gives an
 upper bound on their inner product. Each task takes its vectors in the order of
 these bounds and stops when no remaining bound reaches the k-th best product
-found, so the result is exact.
+found, so the result is exact. What a task has found carries over from one batch
+of its vectors to the next: it sends off k rows for each query, once.
+
+Queries are answered in blocks, one pass over the vectors each, so that neither
+the driver nor a task ever holds more than a block of them.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfarer.session import new_work_dir
+
 PIVOTS = 24
 STEPS = 256
 #: Queries that one pass over the vectors answers; more queries take more passes.
@@ -70,10 +76,16 @@ def spread_pivots(vectors: np.ndarray, n: int) -> np.ndarray:
     return vectors[chosen]
 
 
-def best_matches(ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best vectors with other ids than the query's; ties to the smaller id."""
-    order = np.argsort(-bounds)
-    taken, scores, at, step = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 16 * k
+Found = tuple[np.ndarray, np.ndarray]
+NONE: Found = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def best_matches(ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, query_id: int, query: np.ndarray, k: int, found: Found = NONE) -> Found:
+    """Ids and scores of the k best among ``found`` and the vectors with other ids than the query's; ties to the smaller id."""
+    taken, scores = found
+    possible = np.flatnonzero(bounds >= scores[-1]) if len(taken) == k else np.arange(len(bounds))
+    order = possible[np.argsort(-bounds[possible])]
+    at, step = 0, 16 * k
     while at < len(order) and not (len(taken) == k and bounds[order[at]] < scores[-1]):
         part = order[at : at + step]
         part = part[ids[part] != query_id]
@@ -87,38 +99,48 @@ def best_matches(ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, query
     return taken, scores
 
 
+class _Block:
+    """Queries of one vector length, with the best matches found for each so far."""
+
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray, k: int) -> None:
+        self.ids, self.matrix, self.k = ids, matrix, k
+        self.pivots = spread_pivots(matrix[:4096], PIVOTS)
+        self.distances = pivot_distances(matrix, self.pivots)
+        self.squares = (matrix**2).sum(axis=1)
+        self.found = [NONE] * len(ids)
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        own, squares = pivot_distances(vectors, self.pivots).T.copy(), (vectors**2).sum(axis=1)
+        for i, query in enumerate(self.matrix):
+            nearest = np.zeros(len(vectors))
+            for to_vectors, to_query in zip(own, self.distances[i], strict=True):
+                np.maximum(nearest, np.abs(to_vectors - to_query), out=nearest)
+            total = squares + self.squares[i]
+            # Rounding must not hide a vector, so the bound is widened by far more than it can err.
+            bounds = (total - nearest**2) / 2 + 1 + 1e-9 * total
+            self.found[i] = best_matches(ids, vectors, bounds, self.ids[i], query, self.k, self.found[i])
+
+
 def _searcher(queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {}
-        for query_ids, matrix in queries:
-            pivots = spread_pivots(matrix[:4096], PIVOTS)
-            tables[matrix.shape[1]] = query_ids, matrix, pivots, pivot_distances(matrix, pivots)
+        blocks = {}
         for batch in batches:
+            blocks = blocks or {matrix.shape[1]: _Block(ids, matrix, k) for ids, matrix in queries}
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, vectors in quantised(batch.column(1)):
-                if vectors.shape[1] not in tables:
-                    continue
-                query_ids, matrix, pivots, distances = tables[vectors.shape[1]]
-                own = pivot_distances(vectors, pivots)
-                squares = (vectors**2).sum(axis=1)
-                found = []
-                for query_id, query, distance in zip(query_ids, matrix, distances, strict=True):
-                    nearest = np.zeros(len(vectors))
-                    for p in range(len(pivots)):
-                        np.maximum(nearest, np.abs(own[:, p] - distance[p]), out=nearest)
-                    total = squares + query @ query
-                    # Rounding must not hide a vector, so the bound is widened by far more than it can err.
-                    bounds = (total - nearest**2) / 2 + 1 + 1e-9 * total
-                    best, scores = best_matches(ids[rows], vectors, bounds, query_id, query, k)
-                    found.append((np.full(len(best), query_id), best, scores))
-                if found:
-                    columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                if vectors.shape[1] in blocks:
+                    blocks[vectors.shape[1]].search(ids[rows], vectors)
+        for block in blocks.values():
+            query_ids = np.repeat(block.ids, [len(taken) for taken, _ in block.found])
+            columns = [query_ids, *(np.concatenate(c) for c in zip(*block.found, strict=True))]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["query_id", "vec_id", "score"])
 
     return search
 
 
-def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def top_matches(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", query_block: int = QUERY_BLOCK
+) -> DataFrame:
     """The k vectors with the greatest inner product for each query: (query_id, rank, vec_id, score).
 
     Components are turned into floor(256 x) first. Ranks count from 1; equal
@@ -126,23 +148,23 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     all. Candidates are all rows with another id and a vector of the same
     length. Vectors that are null or empty, or hold a null or a component that
     is not finite, take no part, nor do rows with a null id. Repeated ids count
-    once, with their best score.
+    once, with their best score. ``query_block`` queries or so share a pass over
+    the vectors; it shapes the work, never the result.
     """
     vectors = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("id is not null")
     queries = queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("id is not null")
-    passes = 1 + queries.count() // QUERY_BLOCK
-    schema, results = "query_id long, vec_id long, score long", []
+    spark, folder = vectors.sparkSession, new_work_dir(vectors.sparkSession, "matches")
+    passes = 1 + queries.count() // query_block
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    written = []
     for part in range(passes):
         block = queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == part).toArrow()
         ids, column = block["id"].to_numpy(), block["vector"].combine_chunks()
         blocks = [(ids[rows], matrix) for rows, matrix in quantised(column)] if len(ids) else []
         if blocks:
-            results.append(vectors.mapInArrow(_searcher(blocks, k), schema))
-    if not results:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    found = results[0]
-    for more in results[1:]:
-        found = found.unionByName(more)
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            found = vectors.mapInArrow(_searcher(blocks, k), "query_id long, vec_id long, score long")
+            best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(ranked))
+            written.append(f"{folder}/{part}")
+            best.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").write.parquet(written[-1])
+    schema = "query_id long, rank int, vec_id long, score long"
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
