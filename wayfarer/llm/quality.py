@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.llm.text import buffers, lowered, mix, sliced, words
+from wayfarer.operators.joins import join_lookup
 from wayfarer.session import checkpointed
 
 #: Labelled documents that the evidence model is fitted on at most, drawn by a hash of the id.
@@ -158,20 +159,28 @@ def with_evidence(docs: DataFrame, weights: np.ndarray, text_col: str = "text")
     return docs.mapInArrow(_scorer(weights, text_col), schema)
 
 
-def prior_strength(groups: DataFrame, mean: float) -> float:
+def prior_strength(groups: DataFrame, parent: list[str]) -> float:
     """How many documents a parent's average counts for, by the method of moments.
 
     ``groups(n, good)`` holds the size and the expected number of good
-    documents of each site. Sites that differ no more than chance explains give
-    a strength so great that all take over the parent's average.
+    documents of each site; sites with the same ``parent`` columns are compared
+    with their common average. Sites that differ no more than chance explains
+    give a strength so great that all take over the parent's average.
     """
-    spread = F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - mean, 2))
-    total, squares, k, seen = groups.agg(F.sum("n"), F.sum(F.pow("n", F.lit(2.0))), F.count("*"), spread).first()
+    rate = F.col("good") / F.col("n")
+    families = groups.groupBy(*parent).agg(
+        F.sum("n").alias("size"), F.sum("good").alias("sum"), F.count("*").alias("k"),
+        F.sum(F.pow("n", F.lit(2.0))).alias("squares"), F.sum(F.col("good") * rate).alias("spread"),
+    ).where("size > 0")
+    mean = F.col("sum") / F.col("size")
     noise = mean * (1 - mean)
-    if not total or total * total <= squares or noise <= 0:
+    total, chance, seen, weight = families.agg(
+        F.sum(F.col("size") * noise) / F.sum("size"), F.sum((F.col("k") - 1) * noise),
+        F.sum(F.col("spread") - F.col("sum") * mean), F.sum(F.col("size") - F.col("squares") / F.col("size")),
+    ).first()
+    if not total or total <= 0 or weight <= 0 or seen <= chance:
         return 1e12
-    between = (seen - (k - 1) * noise) / (total - squares / total)
-    return max(noise / between - 1, 1.0) if between > 0 else 1e12
+    return min(max(total * weight / (seen - chance) - 1, 1.0), 1e12)
 
 
 def _log_odds(rate: Column) -> Column:
@@ -199,13 +208,14 @@ def quality_scores(
     hosts = paths.groupBy("_host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total, good = hosts.agg(F.sum("n"), F.sum("good")).first()
     mean = min(max((good or 0.5) / (total or 1), 1e-6), 1 - 1e-6)
-    m_host, m_path = prior_strength(hosts, mean), prior_strength(paths, mean)
+    m_host, m_path = prior_strength(hosts, []), prior_strength(paths, ["_host"])
     hosts = hosts.select("_host", ((F.col("good") + m_host * mean) / (F.col("n") + m_host)).alias("_host_rate"))
     shrunk = (F.col("good") + m_path * F.col("_host_rate")) / (F.col("n") + m_path)
     rates = paths.join(hosts, "_host").select("_host", "_path", "_host_rate", shrunk.alias("_path_rate"))
     logit = F.col("_evidence") + _log_odds(F.col("_path_rate")) - _log_odds(F.lit(mean))
     out = [c for c in docs.columns if c not in ("evidence", "host_rate", "path_rate", "score", "accepted")]
-    return with_evidence(keyed, weights, text_col).join(rates, ["_host", "_path"]).select(
+    # Sites are few beside documents, so their rates go to the texts, not the texts to them.
+    return join_lookup(with_evidence(keyed, weights, text_col), rates, ["_host", "_path"]).select(
         *out,
         F.col("_evidence").alias("evidence"),
         F.col("_host_rate").alias("host_rate"),
