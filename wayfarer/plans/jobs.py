@@ -581,11 +581,7 @@ def topic_sink(spark: SparkSession, tables_dir: str, topic: str = "hotel-events-
 
 
 def _archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (
-        spark.readStream.schema(schema.EVENT_SCHEMA)
-        .option("pathGlobFilter", "hotel_events.parquet")
-        .parquet(tables_dir)
-    )
+    return session.table_stream(spark, f"{tables_dir.rstrip('/')}/hotel_events.parquet", schema.EVENT_SCHEMA)
 
 
 def topic_stream_scan(spark: SparkSession, tables_dir: str, topic: str = topics.MAIN_TOPIC) -> DataFrame:
