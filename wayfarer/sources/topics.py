@@ -23,26 +23,14 @@ EARLIEST = -2
 LATEST = -1
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """A folder of topic files, or one file read through its folder."""
-    path = path.rstrip("/")
-    if path.endswith(".parquet"):
-        folder, _, name = path.rpartition("/")
-        return folder, name
-    return path, None
-
-
 def read_topic_table(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
     """Read a topic table (a Parquet file or folder) as a table or a stream."""
-    folder, name = _split(path)
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(TOPIC_SCHEMA)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
-    for k, v in options.items():
-        reader = reader.option(k, v)
+    if streaming:
+        records = session.table_stream(spark, path, TOPIC_SCHEMA, **options)
+    else:
+        records = spark.read.schema(TOPIC_SCHEMA).options(**options).parquet(path)
     # A table partitioned by topic yields that column last; restore the order.
-    return reader.parquet(folder).select(*TOPIC_COLUMNS)
+    return records.select(*TOPIC_COLUMNS)
 
 
 def kafka_options(brokers: str, topic: str, starting_offsets: str = "earliest") -> dict[str, str]:
