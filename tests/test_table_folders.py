@@ -19,6 +19,7 @@ def folders(spark, sf0001):
     jobs.index_stream_sink,
     jobs.stream_dedup_retries,
     jobs.stream_index_idempotent,
+    jobs.stream_index_job,
 ])
 def test_folder_gives_the_rows_of_the_file(spark, sf0001, folders, job):
     found = spark_rows(job(spark, folders))
