@@ -21,6 +21,7 @@ def folders(spark, sf0001):
     jobs.stream_index_idempotent,
     jobs.stream_index_job,
     jobs.stream_quarantine_bad_payloads,
+    jobs.topic_keyed_by_user,
 ])
 def test_folder_gives_the_rows_of_the_file(spark, sf0001, folders, job):
     found = spark_rows(job(spark, folders))
