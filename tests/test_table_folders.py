@@ -22,6 +22,7 @@ def folders(spark, sf0001):
     jobs.stream_index_job,
     jobs.stream_quarantine_bad_payloads,
     jobs.topic_keyed_by_user,
+    jobs.topic_starting_offsets,
 ])
 def test_folder_gives_the_rows_of_the_file(spark, sf0001, folders, job):
     found = spark_rows(job(spark, folders))
