@@ -58,3 +58,14 @@ def test_no_link_is_lost(spark, made):
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(4)
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert found == classes_by_all_pairs(texts)
+
+
+def test_pair_is_found_among_many_fragments_of_what_it_shares(spark):
+    """Two texts share one notice, of which many short fragments have fewer words of their own (all made up)."""
+    rng = random.Random(3)
+    notice = [word(rng) for _ in range(250)]
+    texts = [" ".join(notice[k : k + 54] + [word(rng) for _ in range(4)]) for k in range(0, 250, 50) for _ in range(20)]
+    texts += [" ".join(notice + [word(rng) for _ in range(25)]) for _ in range(2)]
+    docs = spark.createDataFrame([*enumerate(texts)], "id long, text string")
+    links = near_duplicates._links_by_rare_runs(docs, docs.selectExpr("id", "id AS class"), 0.8)
+    assert (100, 101) in {(r.a, r.b) for r in links.collect()}

@@ -40,6 +40,7 @@ BANDS = 32
 BAND_SIZE = 4
 FREQUENCY_SLOTS = 1 << 17
 FEW = 16
+PARITY_BITS = 512
 
 
 def weighted_elements(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,22 +198,39 @@ def _rare_runs(frequency: np.ndarray, threshold: float):
     return select
 
 
-def _pairs_by_rare_runs(texts: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of texts from different classes that can reach the threshold.
+def _parity_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of 512 slots, whether a text has an odd number of runs in it, as eight longs.
 
-    Each text meets all others with one of its rarest runs, as long as there are
-    few. A run that many have is common ground, like the original of edited
-    copies. What two copies share beyond that brings them together by a rarer run;
-    if they share no more, both are at least as similar to the copies with the
-    fewest edits, so through its two rarest such runs each text meets those alone.
+    Two texts differ in at least as many runs as they do in slots.
     """
+    for batch in sliced(batches, "text"):
+        rows, runs = _counted_runs(batch.column("text"))
+        slot = rows * PARITY_BITS + (mix(runs, 8) % np.uint64(PARITY_BITS)).astype(np.int64)
+        odd = np.bincount(slot, minlength=batch.num_rows * PARITY_BITS) % 2
+        longs = np.packbits(odd.astype(np.uint8)).view(np.int64)
+        offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * (PARITY_BITS // 64)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(offsets, pa.array(longs))], ["id", "parity"])
+
+
+def _shared_rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The rarest runs of each text, as far as another text has them too."""
     # A table of fixed size: a slot shared by several runs makes them seem more frequent, which costs work, not results.
     counted = texts.mapInArrow(_run_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
     frequency[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
     rare = texts.mapInArrow(_rare_runs(frequency, threshold), "id long, size long, run long, place long, short boolean")
     shared = rare.groupBy("run").agg(F.count("*").alias("n"), F.count_if("short").alias("n_short")).where("n > 1 and n_short > 0")
-    rare = checkpointed(spread_join(rare, shared, "run").join(classes, "id"))
+    return checkpointed(spread_join(rare, shared, "run"))
+
+
+def _likely_pairs(rare: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts from different classes that are the most likely to connect them.
+
+    A run that many have is common ground, like the original of edited copies.
+    Most copies are at least as similar to those with the fewest edits as to each
+    other, so through its two rarest such runs each text meets those alone.
+    """
+    rare = rare.join(classes, "id")
     rarest = F.row_number().over(Window.partitionBy("id", F.col("n_short") > FEW).orderBy("place"))
     meeting = rare.withColumn("turn", rarest).where((F.col("n_short") <= FEW) | (F.col("turn") <= 2))
     left = meeting.select("run", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a"))
@@ -224,6 +242,53 @@ def _pairs_by_rare_runs(texts: DataFrame, classes: DataFrame, threshold: float)
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _remaining_pairs(rare: DataFrame, classes: DataFrame, parities: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of texts from different classes that can reach the threshold.
+
+    One text of such a pair is outside the class that most texts with the run are
+    in, so texts of that class never meet each other. Pairs whose parities already
+    differ in more slots than the threshold allows runs are left out.
+    """
+    rare = rare.join(classes, "id")
+    held = rare.groupBy("run", "class").agg(F.count("*").alias("n"))
+    bulk = held.groupBy("run").agg(F.max_by("class", F.struct("n", "class")).alias("bulk"), F.count("*").alias("classes"))
+    met = checkpointed(spread_join(rare, bulk.where("classes > 1"), "run").join(parities, "id"))
+    columns = ("id", "size", "class", "short", "place", "parity")
+    left, right = (met.select("run", "bulk", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    both = F.col("size_a") + F.col("size_b")
+    # The runs before the first one that two texts share are in one of them only.
+    possible = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    differing = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_BITS // 64))
+    pairs = spread_join(left.where("class_a <> bulk").drop("bulk"), right.drop("bulk"), "run").where(
+        (F.col("class_a") != F.col("class_b"))
+        & F.when(F.col("size_b") <= F.col("size_a"), F.col("short_b")).otherwise(F.col("short_a"))
+        & (possible >= threshold / (1 + threshold) * both - 1e-6)
+        & (differing <= (1 - threshold) / (1 + threshold) * both + 1e-6)
+    )
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (id, class) after the links (a, b) have joined some of them."""
+    ends = [classes.select(F.col("id").alias(side), F.col("class").alias(f"class_{side}")) for side in "ab"]
+    between = links.join(ends[0], "a").join(ends[1], "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    joined = connected_components(between.distinct()).withColumnRenamed("node", "class")
+    return checkpointed(spread_join(classes, joined, "class", "left").select("id", F.coalesce("component", "class").alias("class")))
+
+
+def _links_by_rare_runs(texts: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect all classes between which there is a pair above the threshold.
+
+    The likely pairs come first. They join most classes that belong together, so
+    that few pairs remain to be compared.
+    """
+    rare = _shared_rare_runs(texts, threshold)
+    likely = _linked(_likely_pairs(rare, classes, threshold), texts, threshold)
+    parities = texts.mapInArrow(_parity_batches, "id long, parity array<long>")
+    rest = _remaining_pairs(rare, _merged(classes, likely), parities, threshold)
+    return likely.unionByName(_linked(rest, texts, threshold))
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY
 ) -> DataFrame:
@@ -261,8 +326,7 @@ def near_duplicate_classes(
     known = known.select("id", "bucket", F.coalesce("component", "id").alias("class"))
     still_open = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     waiting = checkpointed(spread_join(known, still_open.select("bucket"), "bucket").select("id", "class").distinct())
-    further = _pairs_by_rare_runs(texts.join(waiting.select("id"), "id", "left_semi"), waiting, threshold)
-    more = _linked(further, texts, threshold)
+    more = _links_by_rare_runs(texts.join(waiting.select("id"), "id", "left_semi"), waiting, threshold)
     if not more.isEmpty():
         links = checkpointed(links.unionByName(more))
         classes = connected_components(links)
