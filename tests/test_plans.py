@@ -47,3 +47,8 @@ def test_hourly_counts_aggregate_partially_before_shuffling(spark, sf001):
     events = spark.read.parquet(f"{sf001}/hotel_events.parquet")
     plan = plan_of(reports.events_per_hour(events))
     assert "partial_count" in plan
+
+
+def test_training_features_join_each_history_once(spark, sf0001):
+    plan = jobs.booking_training_features(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Join" in line for line in plan.splitlines()) == 3
