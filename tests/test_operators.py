@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tests.event_rows import random_events
 
 from wayfarer.functions.schema import EVENT_COLUMNS
-from wayfarer.operators import reports, sequence, sessions, sketches
+from wayfarer.operators import models, reports, sequence, sessions, sketches
 from wayfarer.operators.messages import message_envelope
 from wayfarer.plans import publish
 from wayfarer.sources import topics
@@ -152,3 +153,12 @@ def test_generated_events_do_not_depend_on_task_count(spark):
     assert a.filter((F.col("dateTime") < F.lit(lo)) | (F.col("dateTime") > F.lit(hi))).count() == 0
     assert a.filter(F.unix_millis("dateTime") % 1000 != 123).count() == 0
     assert a.select(*EVENT_COLUMNS).dropna(how="any").count() + a.filter(F.isnan("origDestinationDistance")).count() >= 500
+
+
+def test_training_rows_are_dealt_out_to_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    events = spark.read.parquet(f"{random_events(5, 1000, scratch)}/hotel_events.parquet")
+    rows = models.training_rows(events)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) <= 110
+    assert Counter(rows.select("f_channel").collect()) == Counter(events.selectExpr("double(channel)").collect())

@@ -18,6 +18,7 @@ per-score counts of positives and negatives.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -208,6 +209,7 @@ def average_precision(clusters: Column, truth: Column) -> Column:
 # Location ids, site and distance carried no booking signal on the archive and
 # only let the trees overfit when training data is small.
 PROPENSITY_INPUTS = ["channel", "srchAdultsCnt", "srchChildrenCnt", "srchRmCnt"]
+TASK_ROWS = 500_000  # about 150 MB of training data in memory
 FEATURES = ["f_mobile", "f_package", "f_nights", "f_ahead"] + [f"f_{c}" for c in PROPENSITY_INPUTS]
 
 
@@ -224,16 +226,26 @@ def propensity_features(events: DataFrame) -> DataFrame:
     )
 
 
+def training_rows(train: DataFrame) -> DataFrame:
+    """The features and ``label`` of each event.
+
+    Every round of boosting reads these rows from memory, where they take far more
+    room than in files, so large inputs are dealt out to tasks of ``TASK_ROWS`` rows.
+    """
+    data = propensity_features(train).select(*FEATURES, F.col("isBooking").cast("double").alias("label"))
+    tasks = math.ceil(train.count() / TASK_ROWS)
+    return data.repartition(tasks) if tasks > data.rdd.getNumPartitions() else data
+
+
 def fit_propensity(train: DataFrame, iterations: int = 30, depth: int = 3, seed: int = 7) -> PipelineModel:
     """Gradient-boosted trees on the search features, label ``isBooking``."""
-    data = propensity_features(train).withColumn("label", F.col("isBooking").cast("double"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
             GBTClassifier(maxIter=iterations, maxDepth=depth, seed=seed, maxBins=64, stepSize=0.1),
         ]
     )
-    return pipeline.fit(data)
+    return pipeline.fit(training_rows(train))
 
 
 def propensity_scores(model: PipelineModel, events: DataFrame) -> DataFrame:
