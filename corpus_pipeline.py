@@ -47,7 +47,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
-    return packing.pack_sequences(packing.word_lengths(docs))
+    return packing.pack_texts(docs)
 
 
 STAGES = [

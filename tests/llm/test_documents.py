@@ -129,6 +129,12 @@ def test_packing_places_every_token_once(docs, rows, no_docs):
     assert packing.pack_sequences(packing.word_lengths(no_docs)).count() == 0
 
 
+def test_texts_are_measured_and_packed_in_one_python_step(docs):
+    packed = packing.pack_texts(docs)
+    assert packed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert packed.collect() == packing.pack_sequences(packing.word_lengths(docs)).collect()
+
+
 def test_license_notices(spark):
     texts = ["Some words. Released under the MIT License. More", "Licensed under CC BY-NC 4.0.\nText", "This work is licensed under the GNU General Public License, version 2.",
              "A driving license is needed here.", "", None, "Licensed under the Apache License, Version 2.0, as ever."]

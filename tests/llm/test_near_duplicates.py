@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from wayfarer.llm import near_duplicates
+from wayfarer.llm import components, near_duplicates
 
 
 def classes_by_all_pairs(texts, threshold=0.8):
@@ -69,3 +69,14 @@ def test_pair_is_found_among_many_fragments_of_what_it_shares(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "id long, text string")
     links = near_duplicates._links_by_rare_runs(docs, docs.selectExpr("id", "id AS class"), 0.8)
     assert (100, 101) in {(r.a, r.b) for r in links.collect()}
+
+
+def test_few_links_go_through_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "FEW_TASKS", 2)
+    links = spark.createDataFrame([(k, k + 1) for k in range(30) if k % 10 != 9], "a long, b long").repartition(12)
+    found = components.connected_components(links)
+    assert found.rdd.getNumPartitions() <= 2
+    expected = {k: k // 10 * 10 for k in range(30)}
+    assert dict(found.collect()) == expected
+    monkeypatch.setattr(components, "FEW_LINKS", 0)
+    assert dict(components.connected_components(links).collect()) == expected

@@ -100,7 +100,7 @@ def dart_signatures(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray,
 
 def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = BANDS * BAND_SIZE
-    for batch in sliced(batches, "text"):
+    for batch in sliced(batches, "text", 1 << 20):  # throwing darts has a cost per slice
         found = shingles(words(lowered(batch.column(1))), SHINGLE_WORDS)
         darts = dart_signatures(*weighted_elements(found.hashes, found.rows()), batch.num_rows, size)
         bands = np.zeros((batch.num_rows, BANDS), np.uint64)

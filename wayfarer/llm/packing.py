@@ -122,6 +122,19 @@ def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words(batch.column(1)).counts() + 1)], ["doc_id", "n_tokens"])
 
 
+def pack_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacities: tuple[int, ...] = CAPACITIES
+) -> DataFrame:
+    """The sequences of :func:`pack_sequences` for texts measured by :func:`word_lengths`.
+
+    One Python worker per task measures and packs; as two steps they would hold two.
+    """
+    pack = _packer(capacities)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
+        lambda batches: pack(_lengths(batches)), SCHEMA
+    )
+
+
 def word_lengths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens): the words of each text and one end token; a null text has the end token alone."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(

@@ -39,7 +39,7 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences, measured in words and one end token each."""
-    return packing.pack_sequences(packing.word_lengths(table(spark, tables_dir, "documents")))
+    return packing.pack_texts(table(spark, tables_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
