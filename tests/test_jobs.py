@@ -313,6 +313,17 @@ def test_coalesced_archive_has_at_most_n_files(spark, sf001, scratch):
     assert same_multiset(archive.read_archive(spark, f"{scratch}/c"), events)
 
 
+def test_coalesced_files_share_the_rows_evenly(spark, sf001, scratch):
+    events = spark.read.parquet(f"{sf001}/hotel_events.parquet")
+    table = f"{scratch}/t/hotel_events.parquet"
+    for rows in (4000, 4000, 4000, 4000, 10, 10, 10, 10):
+        events.limit(rows).coalesce(1).write.mode("append").parquet(table)
+    merged = jobs.coalesce_partitions(spark, f"{scratch}/t")
+    sizes = [r["count"] for r in merged.groupBy("_metadata.file_path").count().collect()]
+    assert sizes == [8020, 8020]
+    assert same_multiset(merged, spark.read.parquet(table))
+
+
 @pytest.mark.parametrize("arrival", ["in_time_order", "reversed"])
 def test_retry_state_carries_across_batches(spark, scratch, arrival):
     import datetime as dt

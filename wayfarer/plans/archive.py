@@ -13,6 +13,7 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,31 @@ def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(*paths)
 
 
+#: More parts than this are not read one by one, as each needs planning of its own.
+MOST_PARTS = 100
+
+
+def read_in_even_parts(spark: SparkSession, path: str, parts: int) -> DataFrame:
+    """Read a Parquet table so that coalescing it to ``parts`` tasks gives them about equal shares.
+
+    Coalescing joins neighbouring splits, which Spark sorts by size, so one
+    task can get nearly all rows. Here whole files are dealt out in turn, the
+    largest first, and read part by part. The table is read as it is for more
+    than ``MOST_PARTS`` parts, where a few large files can't be dealt out
+    evenly, and where Spark reads other files than those listed.
+    """
+    table = spark.read.parquet(path)
+    if not 1 < parts <= MOST_PARTS:
+        return table
+    files = sorted(session.data_files(spark, path), key=lambda file: file[1], reverse=True)
+    share = sum(size for _, size in files) / parts
+    if sum(size for _, size in files[::parts]) > 1.5 * share or len(files) != len(table.inputFiles()):
+        return table
+    reader = spark.read.schema(table.schema).option("basePath", path)
+    dealt = [[name for name, _ in files[i::parts]] for i in range(min(parts, len(files)))]
+    return reduce(DataFrame.unionAll, [reader.parquet(*names) for names in dealt])
+
+
 def write_archive(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
     """Write events as Parquet. ``files`` caps the data files by coalescing
     tasks (no shuffle); leave it unset for large outputs, as it also caps the

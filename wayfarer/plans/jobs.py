@@ -431,7 +431,8 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, topic: str = S
 def coalesce_partitions(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Write the archive in at most ``n`` files without a shuffle and read it back."""
     output = session.new_work_dir(spark, "coalesced")
-    archive.write_archive(_events(spark, tables_dir), output, files=n)
+    events = archive.read_in_even_parts(spark, f"{tables_dir.rstrip('/')}/hotel_events.parquet", n)
+    archive.write_archive(events, output, files=n)
     return archive.read_archive(spark, output)
 
 
