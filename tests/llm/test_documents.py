@@ -8,6 +8,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,17 @@ def test_repeats_keep_rows_without_id_and_other_columns(docs, rows, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_shards_of_repeats_are_shared_out_evenly(docs, monkeypatch):
+    def one_row(shard):
+        return pa.table({"key": [0], "start": [0], "windows": [shard.num_rows]})
+
+    monkeypatch.setattr(repeats, "_resolve", one_row)
+    monkeypatch.setattr(repeats, "SHARD_PIECES", 25)
+    keyed = docs.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_key", F.xxhash64("doc_id", "_text"))
+    shards = repeats.repeated_runs(keyed, "doc_id").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(shards) == 8 and len({r["count"] for r in shards}) == 1 and shards[0]["count"] > 1
+
+
 def test_near_duplicate_classes(docs, no_docs):
     found = {r.doc_id: r for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert {found[i].class_id for i in range(48, 54)} == {48}

@@ -280,7 +280,11 @@ def repeated_runs(keyed: DataFrame, id_col: str) -> DataFrame:
     pieces = keyed.join(wanted, "_key").select(doc, key, text, "grams").mapInArrow(_piece_batches, PIECE_SCHEMA)
     # What a task has already found to repeat only passes through, so it is spread by document.
     dealt = F.when(F.col("repeated"), F.xxhash64("key", "start")).otherwise(F.xxhash64("gram"))
-    return pieces.groupBy(F.pmod(dealt, F.lit(shards)).alias("shard")).applyInArrow(_resolve, "key long, start long, windows long")
+    # Every task gets as many shards as the others; a hash of the shard's number would leave some tasks with twice the usual work.
+    tasks = min(shards, int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = -(-shards // tasks) * tasks
+    pieces = pieces.withColumn("shard", F.pmod(dealt, F.lit(shards))).withColumn("task", F.pmod("shard", F.lit(tasks)).cast("int"))
+    return pieces.repartitionById(tasks, "task").groupBy("task", "shard").applyInArrow(_resolve, "key long, start long, windows long")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
