@@ -112,6 +112,17 @@ def test_index_backfill_and_ids(spark, sf0001, scratch):
     assert index.read_index(spark, f"{scratch}/j").count() == events.count()
 
 
+def test_index_backfill_reads_the_index_once(spark, sf0001, scratch):
+    from wayfarer.functions.documents import index_documents
+
+    events = spark.read.parquet(f"{sf0001}/hotel_events.parquet").limit(5)
+    nothing = events.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema.fields])
+    events.union(events).union(nothing).write.parquet(f"{scratch}/hotel_events.parquet")
+    back = jobs.archive_to_index_backfill(spark, scratch)
+    assert back._jdf.queryExecution().executedPlan().toString().count("FileScan json") == 1
+    assert same_multiset(back, index_documents(spark.read.parquet(f"{scratch}/hotel_events.parquet")))
+
+
 def test_stream_archive_equals_batch_and_resumes(spark, sf001, scratch):
     recs = topics.topic_records(records(spark, sf001))
     end = F.max("offset").over(Window.partitionBy("partition")) + 1

archive_to_index_backfill: read the new index back in one pass

Symptom: Reading the index back after the backfill takes twice the scans that the result needs.
Evidence: read_index scans the folder once for documents with an id, to keep the latest of each, and once for those without; the backfill writes no ids. Over 2,000,000 events it read 6,000,000 rows in 4 stages, with one exchange, and took 649 CPU seconds a GB.
Fix: read_index can return the documents without an id alone, in a single scan, and the backfill asks for these.
Effect: at 1 GB of input CPU 639 -> 465 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.03 -> 10.30 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2605 -> 1768 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 120.21 -> 61.82 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 604 -> 493 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.02 -> 10.29 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -83,20 +83,26 @@ def read_from_server(spark: SparkSession, index: str, nodes: str) -> DataFrame:
     return stored.load()
 
 
-def read_index(spark: SparkSession, root: str) -> DataFrame:
+def read_index(spark: SparkSession, root: str, with_ids: bool = True) -> DataFrame:
     """Documents of an index folder: per id the document of the latest write
     (parts sort in write order, as a server's overwrites would leave it), and
-    every document without an id."""
+    every document without an id.
+
+    With ``with_ids=False`` only the documents without an id, in one pass over
+    the files; an index written without ids holds no others.
+    """
     fields = [f.name for f in DOCUMENT_SCHEMA.fields]
     with_part = T.StructType(STORED_SCHEMA.fields + [T.StructField("part", T.StringType(), True)])
     stored = spark.read.schema(with_part).json(f"{root.rstrip('/')}/{DOCS}")
+    without = stored.filter(F.col("_id").isNull()).select(F.col("_id").alias("id"), *fields)
+    if not with_ids:
+        return without
     with_id = (
         stored.filter(F.col("_id").isNotNull())
         .groupBy("_id")
         .agg(F.max_by(F.struct(*fields), F.coalesce(F.col("part"), F.lit(""))).alias("d"))
         .select(F.col("_id").alias("id"), "d.*")
     )
-    without = stored.filter(F.col("_id").isNull()).select(F.col("_id").alias("id"), *fields)
     return with_id.unionByName(without)
 
 

@@ -489,7 +489,7 @@ def archive_to_index_backfill(spark: SparkSession, tables_dir: str, index_name:
     root = session.new_work_dir(spark, "index")
     docs = documents.index_documents(_events(spark, tables_dir))
     index.write_documents(docs, root, index_name)
-    return index.read_index(spark, root).drop("id")
+    return index.read_index(spark, root, with_ids=False).drop("id")
 
 
 def archive_replay_to_topic(spark: SparkSession, tables_dir: str, topic: str = "hotel-events-replay", partitions: int = 3) -> DataFrame:
