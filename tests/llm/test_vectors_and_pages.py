@@ -39,6 +39,32 @@ def test_search_keeps_the_best_across_batches():
         assert list(zip(*(c.to_pylist() for c in found.columns), strict=True)) == expected
 
 
+def test_queries_meet_groups_of_vectors_together_and_leave_out_far_ones(monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = np.concatenate([np.eye(4), -np.eye(4)])
+    vectors = np.floor(256 * (9 * np.repeat(centres, 256, axis=0) + rng.normal(size=(2048, 4))))
+    ids, asked, compared = np.arange(2048), np.arange(0, 2048, 8), []
+    plain = nearest.inner_products
+    monkeypatch.setattr(nearest, "inner_products", lambda v, q: compared.append(v.size * q.size // 16) or plain(v, q))
+    batch = pa.record_batch([pa.array(ids), pa.array((vectors / 256).tolist())], ["id", "vector"])
+    (found,) = nearest._searcher([(asked, vectors[asked])], 5)(iter([batch]))
+    products = (vectors[asked] @ vectors.T).astype(int)
+    best = [(q, i, products[row, i]) for row, q in enumerate(asked) for i in np.lexsort((ids, -products[row])) if i != q]
+    expected = [x for at in range(0, len(best), 2047) for x in best[at : at + 5]]
+    assert list(zip(*(c.to_pylist() for c in found.columns), strict=True)) == expected
+    assert len(compared) < len(asked) and sum(compared) < len(asked) * len(ids) / 2
+
+
+def test_scores_of_very_long_vectors_are_exact_or_the_limit():
+    vectors = np.array([[1.0, 2.0], [3.0, -1.0], [2.0**40, 3.0], [-(2.0**40), 5.0], [2.0**30, 2.0**22 + 1]])
+    batch = pa.record_batch([pa.array(range(5)), pa.array((vectors / 256).tolist())], ["id", "vector"])
+    (found,) = nearest._searcher([(np.arange(5), vectors)], 9)(iter([batch]))
+    exact = [[sum(int(a) * int(b) for a, b in zip(v, q, strict=True)) for v in vectors] for q in vectors]
+    scores = [[max(min(x, (1 << 63) - 1), -(1 << 63)) for x in row] for row in exact]
+    expected = [(q, i, scores[q][i]) for q in range(5) for i in sorted(set(range(5)) - {q}, key=lambda i: (-scores[q][i], i))]
+    assert list(zip(*(c.to_pylist() for c in found.columns), strict=True)) == expected
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>Blog</a></li></ul></nav>"

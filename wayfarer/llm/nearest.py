nearest_embeddings: compare many queries with many vectors at once

Symptom: Searching 51,282 vectors for the matches of 1,026 queries takes 1,526 CPU seconds a GB of input, 1,429 of them in Python.
Evidence: Each query sorted the bounds of all vectors for itself and fetched, compared and ranked them in pieces, although the bounds left out only 5 % of them here. That sorting and fetching took most of the time, not the inner products.
Fix: Vectors near each other form groups of 256. The table of pivot distances now rules out whole groups, and all queries that still need a group are compared with it in one matrix product. Only products that reach a query's k-th best are ranked.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 186 -> 96 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 7258 -> 457 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 608 -> 31 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 147 -> 109 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -1,12 +1,14 @@
 """Exact top-k search by inner product with a table of pivot distances.
 
-For every vector the distances to a set of pivots are known. By the triangle
-inequality, the largest difference between the pivot distances of a query and a
-vector is a lower bound on their distance, and with their lengths this gives an
-upper bound on their inner product. Each task takes its vectors in the order of
-these bounds and stops when no remaining bound reaches the k-th best product
-found, so the result is exact. What a task has found carries over from one batch
-of its vectors to the next: it sends off k rows for each query, once.
+For every vector the distances to a set of pivots are known. Vectors that lie
+near each other form a group. By the triangle inequality, the largest gap
+between the pivot distances of a query and those of a group is a lower bound on
+their distance, and with their lengths this gives an upper bound on their inner
+products. A query first meets the group with the greatest bound and then only
+those whose bound reaches the k-th best product found, so the result is exact.
+The queries that meet a group are compared with it in one matrix product. What a
+task has found carries over from one batch of its vectors to the next: it sends
+off k rows for each query, once.
 
 Queries are answered in blocks, one pass over the vectors each, so that neither
 the driver nor a task ever holds more than a block of them.
@@ -27,6 +29,9 @@ PIVOTS = 24
 STEPS = 256
 #: Queries that one pass over the vectors answers; more queries take more passes.
 QUERY_BLOCK = 32_768
+#: Vectors in a group, and queries that are compared with one at a time.
+GROUP = 256
+QUERY_STEP = 256
 SCORE_LIMIT = (1 << 63) - 1
 
 
@@ -52,14 +57,17 @@ def quantised(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield row[own], values[first[own][:, None] + np.arange(length)]
 
 
-def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; those beyond the range of a long become its limit."""
-    reach = np.abs(vectors).max(initial=0) * np.abs(query).max(initial=0) * max(len(query), 1)
-    if reach < 1 << 53:
-        return (vectors @ query).astype(np.int64)
-    q = [int(x) for x in query]
-    exact = (sum(int(a) * b for a, b in zip(v, q, strict=True)) for v in vectors)
-    return np.array([max(min(x, SCORE_LIMIT), -SCORE_LIMIT - 1) for x in exact], np.int64)
+def inner_products(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Exact integer inner products, a row for each query; those beyond the range of a long become its limit."""
+    reach = np.abs(vectors).max(initial=0) * np.abs(queries).max(axis=1, initial=0) * max(vectors.shape[1], 1)
+    plain = reach < 1 << 53
+    products = np.empty((len(queries), len(vectors)), np.int64)
+    products[plain] = queries[plain] @ vectors.T
+    for row in np.flatnonzero(~plain):
+        q = [int(x) for x in queries[row]]
+        exact = (sum(int(a) * b for a, b in zip(v, q, strict=True)) for v in vectors)
+        products[row] = [max(min(x, SCORE_LIMIT), -SCORE_LIMIT - 1) for x in exact]
+    return products
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -76,49 +84,75 @@ def spread_pivots(vectors: np.ndarray, n: int) -> np.ndarray:
     return vectors[chosen]
 
 
-Found = tuple[np.ndarray, np.ndarray]
-NONE: Found = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+def best_matches(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The k best matches of each row, best first: (row, rank from 0, id, score).
 
-
-def best_matches(ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, query_id: int, query: np.ndarray, k: int, found: Found = NONE) -> Found:
-    """Ids and scores of the k best among ``found`` and the vectors with other ids than the query's; ties to the smaller id."""
-    taken, scores = found
-    possible = np.flatnonzero(bounds >= scores[-1]) if len(taken) == k else np.arange(len(bounds))
-    order = possible[np.argsort(-bounds[possible])]
-    at, step = 0, 16 * k
-    while at < len(order) and not (len(taken) == k and bounds[order[at]] < scores[-1]):
-        part = order[at : at + step]
-        part = part[ids[part] != query_id]
-        all_ids = np.concatenate([taken, ids[part]])
-        all_scores = np.concatenate([scores, inner_products(vectors[part], query)])
-        best = np.lexsort((all_ids, ~all_scores))
-        _, once = np.unique(all_ids[best], return_index=True)
-        best = best[np.sort(once)][:k]
-        taken, scores = all_ids[best], all_scores[best]
-        at, step = at + step, 4 * step
-    return taken, scores
+    Ties go to the smaller id, and an id that a row has more than once counts once, with its best score.
+    """
+    order = np.lexsort((ids, ~scores, rows))
+    rows, ids, scores = rows[order], ids[order], scores[order]
+    by_id = np.lexsort((ids, rows))
+    new = np.ones(len(rows), bool)
+    new[1:] = (np.diff(rows[by_id]) != 0) | (np.diff(ids[by_id]) != 0)
+    once = np.sort(by_id[new])
+    rank = np.arange(len(once)) - np.searchsorted(rows[once], rows[once])
+    best, rank = once[rank < k], rank[rank < k]
+    return rows[best], rank, ids[best], scores[best]
 
 
 class _Block:
     """Queries of one vector length, with the best matches found for each so far."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray, k: int) -> None:
-        self.ids, self.matrix, self.k = ids, matrix, k
+        self.ids, self.matrix = ids, matrix
         self.pivots = spread_pivots(matrix[:4096], PIVOTS)
         self.distances = pivot_distances(matrix, self.pivots)
         self.squares = (matrix**2).sum(axis=1)
-        self.found = [NONE] * len(ids)
+        self.count = np.zeros(len(ids), np.int64)
+        self.taken = np.zeros((len(ids), k), np.int64)
+        self.scores = np.full((len(ids), k), -SCORE_LIMIT - 1)
+
+    def found(self) -> tuple[np.ndarray, ...]:
+        """The matches so far: (query id, id, score)."""
+        known = np.arange(self.taken.shape[1]) < self.count[:, None]
+        return np.repeat(self.ids, self.count), self.taken[known], self.scores[known]
 
     def search(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        own, squares = pivot_distances(vectors, self.pivots).T.copy(), (vectors**2).sum(axis=1)
-        for i, query in enumerate(self.matrix):
-            nearest = np.zeros(len(vectors))
-            for to_vectors, to_query in zip(own, self.distances[i], strict=True):
-                np.maximum(nearest, np.abs(to_vectors - to_query), out=nearest)
-            total = squares + self.squares[i]
-            # Rounding must not hide a vector, so the bound is widened by far more than it can err.
-            bounds = (total - nearest**2) / 2 + 1 + 1e-9 * total
-            self.found[i] = best_matches(ids, vectors, bounds, self.ids[i], query, self.k, self.found[i])
+        own, squares = pivot_distances(vectors, self.pivots), (vectors**2).sum(axis=1)
+        order = np.lexsort((own.min(axis=1), own.argmin(axis=1)))
+        start = np.arange(0, len(order), GROUP)
+        low, high = np.minimum.reduceat(own[order], start), np.maximum.reduceat(own[order], start)
+        longest = np.maximum.reduceat(squares[order], start)
+        groups = np.split(order, start[1:])
+        for at in range(0, len(self.ids), QUERY_STEP):
+            queries = np.arange(at, min(at + QUERY_STEP, len(self.ids)))
+            bounds = self._bounds(queries, low, high, longest)
+            likeliest = bounds.argmax(axis=1)
+            for g, group in enumerate(groups):
+                self._compare(queries[likeliest == g], ids[group], vectors[group])
+            for g, group in enumerate(groups):
+                least = np.where(self.count[queries] == self.scores.shape[1], self.scores[queries, -1], -np.inf)
+                self._compare(queries[(likeliest != g) & (bounds[:, g] >= least)], ids[group], vectors[group])
+
+    def _bounds(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray, longest: np.ndarray) -> np.ndarray:
+        """What the inner products of each query with the vectors of each group cannot exceed."""
+        nearest = np.zeros((len(queries), len(longest)))
+        for to_query, least, most in zip(self.distances[queries].T, low.T, high.T, strict=True):
+            np.maximum(nearest, np.maximum(least - to_query[:, None], to_query[:, None] - most), out=nearest)
+        total = self.squares[queries, None] + longest
+        # Rounding must not hide a vector, so the bound is widened by far more than it can err.
+        return (total - nearest**2) / 2 + 1 + 1e-9 * total
+
+    def _compare(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        products = inner_products(vectors, self.matrix[queries])
+        row, column = np.nonzero((products >= self.scores[queries, -1:]) & (ids != self.ids[queries, None]))
+        if len(row):
+            before, place = np.nonzero(np.arange(self.taken.shape[1]) < self.count[queries, None])
+            all_ids = np.concatenate([self.taken[queries[before], place], ids[column]])
+            all_scores = np.concatenate([self.scores[queries[before], place], products[row, column]])
+            row, rank, best, score = best_matches(np.concatenate([before, row]), all_ids, all_scores, self.taken.shape[1])
+            self.taken[queries[row], rank], self.scores[queries[row], rank] = best, score
+            self.count[queries] = np.bincount(row, minlength=len(queries))
 
 
 def _searcher(queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -131,9 +165,7 @@ def _searcher(queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Callable[
                 if vectors.shape[1] in blocks:
                     blocks[vectors.shape[1]].search(ids[rows], vectors)
         for block in blocks.values():
-            query_ids = np.repeat(block.ids, [len(taken) for taken, _ in block.found])
-            columns = [query_ids, *(np.concatenate(c) for c in zip(*block.found, strict=True))]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["query_id", "vec_id", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in block.found()], ["query_id", "vec_id", "score"])
 
     return search
 
