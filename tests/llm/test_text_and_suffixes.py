@@ -37,3 +37,11 @@ def test_suffix_array_and_prefixes_match_brute_force():
             a, b = text[order[k - 1] :], text[order[k] :]
             shared = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
             assert length == shared or (length >= 16 and shared >= 16)
+
+
+def test_equal_suffixes_stand_in_the_order_of_the_text():
+    """In text that repeats, they then move on together, which saves comparing almost every one of them."""
+    line = b"The same line, over and over. "
+    order = suffix_array(np.frombuffer(line * 200, np.uint8), 100)
+    places = order[order < len(line) * 186].reshape(len(line), -1)
+    assert (np.diff(places, axis=1) == len(line)).all()

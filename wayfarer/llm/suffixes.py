@@ -46,6 +46,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         group[members] = np.repeat(open_places[heads], np.diff(np.append(heads, len(members)))) + 1
         open_places = open_places[~(new & np.append(new[1:], True))]
         known *= 3 if wide else 2
+    # Ties stand in the order of the text, so that in repeating text neighbours move on together.
+    members = order[open_places]
+    order[open_places] = members[np.argsort(group[members] << 32 | members)]
     return order
 
 
